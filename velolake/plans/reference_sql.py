@@ -1,0 +1,8 @@
+"""Plain-SQL statements of what some queries return, for cross-checking.
+
+Each statement runs in DuckDB over the input tables registered as views
+under their names. They restate the queries' definitions independently of
+the Spark code and are used by the test suite as oracles.
+"""
+
+REFERENCE_SQL: dict = {}
