@@ -46,8 +46,8 @@ def _key(row):
 
 
 def assert_same_rows(actual: list, expected: list, label: str = ""):
-    a = sorted(actual, key=_key)
-    e = sorted(expected, key=_key)
+    a = sorted((tuple(_norm(x) for x in r) for r in actual), key=_key)
+    e = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
     if a != e:
         missing = [r for r in e if r not in a][:5]
         extra = [r for r in a if r not in e][:5]
