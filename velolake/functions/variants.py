@@ -34,6 +34,21 @@ def parse_document(body: Column) -> Column:
     return F.when(F.array_size(items) == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def materialize(df, **columns):
+    """Add computed columns that later filters cannot copy.
+
+    Spark pushes a filter on a computed column below the projection that
+    computes it, substituting the whole expression into the filter (and a
+    filter is inferred from every ``explode``), so an expensive value such
+    as a parsed document or its contract verdict would be evaluated twice.
+    Producing the values from a one-row generator makes them generator
+    outputs, which no predicate can be pushed beneath; the cost is one
+    small array per row.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline_outer(F.array(row)))
+
+
 def get(v: Column, path: str, type_: str | None = None) -> Column:
     """The value at a JSONPath below ``v``; NULL when absent or not castable."""
     return F.try_variant_get(v, path, type_ or "variant")

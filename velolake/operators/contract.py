@@ -153,15 +153,50 @@ def _none() -> Column:
     return F.array().cast(VIOLATION_TYPE)
 
 
-def _one(path: Column, rule: str) -> Column:
-    return F.array(_violation(path, rule)).cast(VIOLATION_TYPE)
-
-
 def _search(text: Column, pattern: str) -> Column:
     return text.rlike("(?d)" + pattern)
 
 
-def _leaf_value_ok(v: Column, spec: Field) -> list:
+@dataclass(frozen=True)
+class _Node:
+    """A value below a scope root, reached without crossing an array."""
+
+    key: str
+    rel: str
+    spec: Field
+    parents: tuple
+
+
+def _nodes(spec: Field, key: str = "r", rel: str = "", parents: tuple = ()) -> list:
+    """The scope root and every object field below it, parents first."""
+    node = _Node(key, rel, spec, parents)
+    out = [node]
+    if spec.json_type == V.OBJECT:
+        for f in spec.fields:
+            out += _nodes(f, f"{key}_{f.name}", f"{rel}.{f.name}", parents + (key,))
+    return out
+
+
+def _value_exprs(scope: Column, nodes: list) -> list:
+    """Stage 1: each node's value, looked up once from the scope root."""
+    return [(scope if not n.rel else V.get(scope, "$" + n.rel)).alias("v_" + n.key) for n in nodes]
+
+
+def _type_exprs(get, nodes: list) -> list:
+    """Stage 2: per node, whether it has its declared type (and helpers)."""
+    out = []
+    for n in nodes:
+        v = get("v_" + n.key)
+        if n.spec.json_type == V.OBJECT:
+            out.append(V.is_object(v).alias("ok_" + n.key))
+        elif n.spec.json_type == V.ARRAY:
+            out.append(V.as_array(v).alias("a_" + n.key))
+        else:
+            out.append(V.json_kind(v).alias("k_" + n.key))
+    return out
+
+
+def _leaf_failures(v: Column, spec: Field) -> list:
     """(condition that holds when a rule fails, rule) for a typed leaf."""
     failures = []
     if spec.json_type == V.NUMBER:
@@ -179,87 +214,114 @@ def _leaf_value_ok(v: Column, spec: Field) -> list:
     return failures
 
 
-def _alternative_holds(v: Column, kind: Column, alt: Field) -> Column:
-    holds = kind == alt.json_type
-    for failed, _ in _leaf_value_ok(v, alt):
-        holds = holds & ~failed
-    return holds
+def _type_ok(get, n: _Node) -> Column:
+    if n.spec.json_type == V.OBJECT:
+        return get("ok_" + n.key)
+    if n.spec.json_type == V.ARRAY:
+        return get("a_" + n.key).isNotNull()
+    return get("k_" + n.key) == n.spec.json_type
 
 
-def _check_value(v: Column, path: Column, spec: Field) -> Column:
-    """Violations of a present value ``v`` against ``spec``."""
-    if spec.any_of:
-        kind = V.json_kind(v)
-        holds = F.lit(False)
-        for alt in spec.any_of:
-            holds = holds | _alternative_holds(v, kind, alt)
-        return F.when(holds, _none()).otherwise(_one(path, ANY_OF))
-    if spec.json_type == V.OBJECT:
-        return F.when(V.is_object(v), _check_object(v, path, spec.fields)).otherwise(
-            _one(path, TYPE)
-        )
-    if spec.json_type == V.ARRAY:
-        items = V.as_array(v)
-        parts = []
-        if spec.min_items is not None:
-            parts.append(
-                F.when(F.array_size(items) < spec.min_items, _one(path, MIN_ITEMS)).otherwise(
-                    _none()
-                )
-            )
-        if spec.items is not None:
-            parts.append(
-                F.flatten(
-                    F.transform(
-                        items,
-                        lambda e, i: _check_value(
-                            e, F.concat(path, F.lit("["), i.cast("string"), F.lit("]")), spec.items
-                        ),
-                    )
-                )
+def _check_exprs(get, nodes: list, base_path: Column, items_of) -> list:
+    """Stage 3: violation arrays of all nodes of one scope.
+
+    ``get(name)`` reads a stage-1/2 column; ``items_of(node, array, path)``
+    returns the violations of an array node's elements.
+    """
+    singles, arrays = [], []
+    for n in nodes:
+        v = get("v_" + n.key)
+        path = F.concat(base_path, F.lit(n.rel)) if n.rel else base_path
+        gate = F.lit(True)
+        for p in n.parents:
+            gate = gate & get("ok_" + p)
+        present = gate & v.isNotNull()
+        if n.spec.required:
+            singles.append(F.when(gate & v.isNull(), _violation(path, REQUIRED)))
+        if n.spec.any_of:
+            kind = get("k_" + n.key)
+            holds = F.lit(False)
+            for alt in n.spec.any_of:
+                alt_ok = kind == alt.json_type
+                for failed, _ in _leaf_failures(v, alt):
+                    alt_ok = alt_ok & ~failed
+                holds = holds | alt_ok
+            singles.append(F.when(present & ~holds, _violation(path, ANY_OF)))
+            continue
+        ok = _type_ok(get, n)
+        singles.append(F.when(present & ~ok, _violation(path, TYPE)))
+        typed = present & ok
+        for failed, rule in _leaf_failures(v, n.spec):
+            singles.append(F.when(typed & failed, _violation(path, rule)))
+        if n.spec.json_type == V.ARRAY:
+            arr = get("a_" + n.key)
+            if n.spec.min_items is not None:
+                singles.append(F.when(typed & (F.array_size(arr) < n.spec.min_items), _violation(path, MIN_ITEMS)))
+            if n.spec.items is not None:
+                arrays.append(F.when(typed, items_of(n, arr, path)).otherwise(_none()))
+    parts = [F.array_compact(F.array(*singles)).cast(VIOLATION_TYPE)] + arrays
+    return parts
+
+
+def _element_path(path: Column, i: Column) -> Column:
+    return F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))
+
+
+def _items(node: _Node, arr: Column, path: Column) -> Column:
+    """Violations of every element of an array, each at its own path.
+
+    Object elements are checked in three chained ``transform`` passes over
+    structs (values, then types, then rules), so every lookup happens once
+    per element.
+    """
+    item = node.spec.items
+    if item.json_type != V.OBJECT:
+        return F.array_compact(
+            F.transform(
+                arr,
+                lambda e, i: F.when(
+                    V.json_kind(e) != item.json_type, _violation(_element_path(path, i), TYPE)
+                ),
             )
-        checks = F.concat(*parts) if len(parts) > 1 else (parts[0] if parts else _none())
-        return F.when(items.isNotNull(), checks).otherwise(_one(path, TYPE))
-    kind = V.json_kind(v)
-    value_failures = [
-        F.when(failed, _violation(path, rule)) for failed, rule in _leaf_value_ok(v, spec)
-    ]
-    checks = (
-        F.array_compact(F.array(*value_failures)).cast(VIOLATION_TYPE)
-        if value_failures
-        else _none()
-    )
-    return F.when(kind != spec.json_type, _one(path, TYPE)).otherwise(checks)
+        ).cast(VIOLATION_TYPE)
+    nodes = _nodes(item)
+    values = F.transform(arr, lambda e, i: F.struct(i.alias("i"), *_value_exprs(e, nodes)))
+
+    def with_types(s):
+        fields = [s[f].alias(f) for f in ["i"] + ["v_" + n.key for n in nodes]]
+        return F.struct(*fields, *_type_exprs(lambda c: s[c], nodes))
 
+    typed = F.transform(values, with_types)
 
-def _check_object(obj: Column, path: Column, fields: tuple) -> Column:
-    parts = []
-    for f in fields:
-        value = V.get(obj, "$." + f.name)
-        field_path = F.concat(path, F.lit("." + f.name))
-        absent = _one(field_path, REQUIRED) if f.required else _none()
-        parts.append(F.when(value.isNull(), absent).otherwise(_check_value(value, field_path, f)))
-    if not parts:
-        return _none()
-    return F.concat(*parts) if len(parts) > 1 else parts[0]
+    def checks(s):
+        parts = _check_exprs(lambda c: s[c], nodes, _element_path(path, s["i"]), _items)
+        return F.concat(*parts) if len(parts) > 1 else parts[0]
 
+    return F.flatten(F.transform(typed, checks))
 
-def violations(doc: Column, contract: FeedContract) -> Column:
-    """All violations of a parsed document: ``array<struct<path, rule>>``.
 
-    ``doc`` is the output of :func:`velolake.functions.variants.parse_document`;
-    NULL (text that is not one JSON document) gives a single ``malformed``.
+def with_violations(parsed: DataFrame, contract: FeedContract, doc: str = "doc") -> DataFrame:
+    """Add ``violations`` (``array<struct<path, rule>>``) for a parsed ``doc``.
+
+    Evaluated in three projections (node values, node types, rules) so each
+    JSON lookup happens once per document; a NULL ``doc`` (text that is not
+    one JSON document) gives a single ``malformed``.
     """
-    root = F.lit("$")
-    return F.when(doc.isNull(), _one(root, MALFORMED)).otherwise(
-        _check_value(doc, root, contract.document())
-    )
+    nodes = _nodes(contract.document())
+    cols = parsed.columns
+    stage1 = parsed.select(*cols, *_value_exprs(F.col(doc), nodes))
+    stage2 = stage1.select("*", *_type_exprs(F.col, nodes))
+    parts = _check_exprs(F.col, nodes, F.lit("$"), _items)
+    found = F.concat(*parts) if len(parts) > 1 else parts[0]
+    malformed = F.array(_violation(F.lit("$"), MALFORMED)).cast(VIOLATION_TYPE)
+    verdict = F.when(F.col(doc).isNull(), malformed).otherwise(found)
+    return V.materialize(stage2, violations=verdict).select(*cols, "violations")
 
 
 def with_verdict(docs: DataFrame, contract: FeedContract, body: str = "body") -> DataFrame:
     """Add ``doc`` (parsed Variant), ``violations`` and ``accepted``."""
-    parsed = docs.withColumn("doc", V.parse_document(F.col(body)))
-    checked = parsed.withColumn("violations", violations(F.col("doc"), contract))
+    parsed = V.materialize(docs, doc=V.parse_document(F.col(body)))
+    checked = with_violations(parsed, contract)
     return checked.withColumn("accepted", F.size("violations") == 0)
 
 
@@ -320,9 +382,9 @@ URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 def format_violations(docs: DataFrame) -> DataFrame:
     """Opt-in format checks: station times that are not RFC 3339 date-times
     and network links without a URI scheme. Documents need only parse."""
-    parsed = docs.select(
-        "source", "snapshot_name", "fetched_at", V.parse_document(F.col("body")).alias("doc")
-    ).filter(F.col("doc").isNotNull())
+    from velolake.operators.stations import parsed_documents
+
+    parsed = parsed_documents(docs)
     href = V.get(F.col("doc"), "$.network.href")
     href_text = V.string_value(href)
     href_rows = parsed.select(

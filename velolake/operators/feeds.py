@@ -14,7 +14,7 @@ from velolake.functions import cleaning as C
 from velolake.functions import variants as V
 from velolake.operators.contract import FeedContract, with_verdict
 from velolake.operators.gaps import max_gap
-from velolake.operators.stations import explode_stations
+from velolake.operators.stations import explode_stations, parsed_documents
 
 # Keys the feed contract knows, per object level; anything else is drift.
 KNOWN_KEYS = {
@@ -101,7 +101,7 @@ def unknown_keys(docs: DataFrame) -> DataFrame:
     ``occurrences`` counts objects carrying the key; ``documents`` counts
     input rows with at least one, repeated rows separately.
     """
-    parsed = docs.select(V.parse_document(F.col("body")).alias("doc")).filter(F.col("doc").isNotNull())
+    parsed = parsed_documents(docs)
     doc = F.col("doc")
     network = V.get(doc, "$.network")
     stations = V.as_array(V.get(network, "$.stations"))

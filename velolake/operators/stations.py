@@ -21,10 +21,8 @@ DOC_COLUMNS = ("source", "snapshot_name", "fetched_at")
 
 def parsed_documents(docs: DataFrame) -> DataFrame:
     """Documents whose body parses, with the parsed ``doc``; body dropped."""
-    return (
-        docs.select(*DOC_COLUMNS, V.parse_document(F.col("body")).alias("doc"))
-        .filter(F.col("doc").isNotNull())
-    )
+    parsed = V.materialize(docs.select(*DOC_COLUMNS, "body"), doc=V.parse_document(F.col("body")))
+    return parsed.drop("body").filter(F.col("doc").isNotNull())
 
 
 def explode_stations(parsed: DataFrame, keep=DOC_COLUMNS) -> DataFrame:
@@ -115,7 +113,7 @@ def clean_stations(accepted: DataFrame, snapshot_time: Column | None = None) ->
         snapshot_time = F.col("fetched_at")
     rows = explode_stations(accepted.withColumn("snapshot_time", snapshot_time), keep=("snapshot_time",))
     st = F.col("st")
-    timed = rows.withColumn("t", C.station_time(V.get(st, "$.timestamp")))
+    timed = V.materialize(rows, t=C.station_time(V.get(st, "$.timestamp")))
     kept = timed.filter(F.col("t.outcome") == C.TIME_OK)
     out = kept.select(
         "network_id",
