@@ -125,11 +125,8 @@ def latest_status(observations: DataFrame, order=("timestamp",)) -> DataFrame:
 
 def report_gaps(master: DataFrame) -> DataFrame:
     """Per station: observations and the longest silence between reports."""
-    counts = master.groupBy("station_id").agg(F.count(F.lit(1)).alias("observations"))
-    gaps = max_gap(master, ["station_id"], "timestamp").drop("times")
-    return counts.join(gaps, "station_id", "left").select(
-        "station_id", "observations", "max_gap_seconds", "gap_start"
-    )
+    gaps = max_gap(master, ["station_id"], "timestamp")
+    return gaps.select("station_id", F.col("rows").alias("observations"), "max_gap_seconds", "gap_start")
 
 
 

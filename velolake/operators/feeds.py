@@ -51,18 +51,14 @@ def duplicate_landings(docs: DataFrame) -> DataFrame:
 def landing_gaps(endpoints: DataFrame, docs: DataFrame) -> DataFrame:
     """Per endpoint: distinct landings, first and last, longest silence."""
     per_source = max_gap(docs, ["source"], "fetched_at", bucket="day")
-    bounds = docs.groupBy("source").agg(
-        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at")
-    )
-    stats = per_source.join(bounds, "source")
-    joined = endpoints.select("endpoint_id", "source", "enabled").join(stats, "source", "left")
+    joined = endpoints.select("endpoint_id", "source", "enabled").join(per_source, "source", "left")
     return joined.select(
         "endpoint_id",
         "source",
         "enabled",
         F.coalesce(F.col("times"), F.lit(0)).cast("bigint").alias("landings"),
-        "first_fetched_at",
-        "last_fetched_at",
+        F.col("first_time").alias("first_fetched_at"),
+        F.col("last_time").alias("last_fetched_at"),
         "max_gap_seconds",
     )
 

@@ -18,18 +18,21 @@ def _seconds_between(later, earlier):
 
 
 def max_gap(df: DataFrame, keys, ts: str, bucket: str = "day") -> DataFrame:
-    """Per key: ``times`` (distinct), ``max_gap_seconds`` and ``gap_start``.
+    """Per key: ``rows``, distinct ``times``, first and last time, ``max_gap_seconds``
+    and ``gap_start``.
 
     The gap is the largest whole-second difference between consecutive
     distinct times (NULL with fewer than two); ``gap_start`` is the earlier
-    time of that gap, the earliest when several tie.
+    time of that gap, the earliest when several tie. Rows are shuffled once,
+    by (key, bucket); the distinct times, the in-bucket window and the
+    per-bucket summary all reuse that partitioning.
     """
     keys = list(keys)
-    times = df.select(*keys, F.col(ts).alias("_ts")).filter(F.col("_ts").isNotNull()).distinct()
-    times = times.withColumn("_b", F.date_trunc(bucket, "_ts"))
+    rows = df.select(*keys, F.col(ts).alias("_ts")).withColumn("_b", F.date_trunc(bucket, "_ts"))
+    by_bucket = rows.repartition(*keys, "_b")
+    times = by_bucket.groupBy(*keys, "_b", "_ts").agg(F.count(F.lit(1)).alias("_rows"))
     inner_w = Window.partitionBy(*keys, "_b").orderBy("_ts")
-    prev = F.lag("_ts").over(inner_w)
-    inner = times.withColumn("_prev", prev)
+    inner = times.withColumn("_prev", F.lag("_ts").over(inner_w))
     # (-gap, start): the minimum is the largest gap with the earliest start.
     candidate = F.when(
         F.col("_prev").isNotNull(),
@@ -39,11 +42,11 @@ def max_gap(df: DataFrame, keys, ts: str, bucket: str = "day") -> DataFrame:
         F.min(candidate).alias("_inner"),
         F.min("_ts").alias("_first"),
         F.max("_ts").alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
+        F.count("_ts").alias("_n"),
+        F.sum("_rows").alias("_rows"),
     )
     outer_w = Window.partitionBy(*keys).orderBy("_b")
-    prev_last = F.lag("_last").over(outer_w)
-    per_bucket = per_bucket.withColumn("_prev_last", prev_last)
+    per_bucket = per_bucket.withColumn("_prev_last", F.lag("_last").over(outer_w))
     boundary = F.when(
         F.col("_prev_last").isNotNull(),
         F.struct(
@@ -53,11 +56,18 @@ def max_gap(df: DataFrame, keys, ts: str, bucket: str = "day") -> DataFrame:
     )
     best = F.least(F.col("_inner"), boundary)
     per_key = per_bucket.groupBy(*keys).agg(
-        F.sum("_n").cast("bigint").alias("times"), F.min(best).alias("_best")
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.sum("_n").cast("bigint").alias("times"),
+        F.min("_first").alias("first_time"),
+        F.max("_last").alias("last_time"),
+        F.min(best).alias("_best"),
     )
     return per_key.select(
         *keys,
+        "rows",
         "times",
+        "first_time",
+        "last_time",
         (-F.col("_best.neg")).cast("bigint").alias("max_gap_seconds"),
         F.col("_best.start").alias("gap_start"),
     )

@@ -8,6 +8,7 @@ one task holding the group.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from velolake.functions.timecols import week_start
@@ -48,14 +49,16 @@ def availability_quantiles(master: DataFrame, accuracy: int = 10_000) -> DataFra
 def heavy_hitters(staging: DataFrame, share: float = 0.01) -> DataFrame:
     """Stations holding at least ``share`` of all rows, with their counts.
 
-    One scan: per-station counts come from a partially aggregated group-by,
-    and the total is the sum of those counts, taken as a scalar subquery
-    over the same aggregate (its exchange is reused, not recomputed).
+    One scan: exact per-station counts come from a partially aggregated
+    group-by (so a hot station costs one partial count per task), and the
+    total is summed over those per-station counts, one row per station,
+    never over the rows themselves.
     """
     counts = staging.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    total = counts.select(F.sum("rows_estimate")).scalar()
-    return counts.filter(F.col("rows_estimate") >= F.lit(share) * total).select(
+    total = F.sum("rows_estimate").over(Window.partitionBy())
+    with_total = counts.withColumn("_total", total)
+    return with_total.filter(F.col("rows_estimate") >= F.lit(share) * F.col("_total")).select(
         "station_id",
         "rows_estimate",
-        (F.col("rows_estimate") / total).alias("share_estimate"),
+        (F.col("rows_estimate") / F.col("_total")).alias("share_estimate"),
     )

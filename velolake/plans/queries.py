@@ -314,7 +314,7 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_file_sink(spark, f"{root}/staging", STAGING_SCHEMA).select(*STAGING_COLUMNS)
 
 
-def incremental_upsert(spark: SparkSession, folder: str, files_per_batch: int = 16) -> DataFrame:
+def incremental_upsert(spark: SparkSession, folder: str, files_per_batch: int = 32) -> DataFrame:
     """Fold the staging table into master batch by batch; return master."""
     lake = _bootstrapped(spark, folder, "incremental_upsert")
     staged = streams.file_stream(spark, lake.path("staging"), STAGING_SCHEMA, max_files=files_per_batch)

@@ -123,20 +123,20 @@ class Lake:
     def _laid_out(self, name: str, df: DataFrame) -> DataFrame:
         """Add the partition column and cluster rows by partition and key.
 
-        Range partitioning on (partition, cluster keys) keeps each task to a
-        contiguous slice of dates and stations, so a date gets few files,
-        and including the observation time lets a hot station split across
-        tasks instead of landing in one.
+        A rebalance on the partition column sends each date to few tasks (so
+        a date gets few files) while adaptive execution splits a date that is
+        too large across several tasks and merges small ones; no sampling
+        pass re-runs the upstream plan. Within each task rows are sorted by
+        date, station and time, so files are clustered by station.
         """
         spec = TABLES[name]
         cols = spec.schema.fieldNames()
         if spec.partition is None:
             return df.select(*cols)
         out = df.select(*cols, F.to_date(F.col(PARTITION_SOURCES[spec.partition])).alias(spec.partition))
+        out = out.hint("rebalance", spec.partition)
         if spec.cluster:
-            out = out.repartitionByRange(spec.partition, *spec.cluster).sortWithinPartitions(
-                spec.partition, *spec.cluster
-            )
+            out = out.sortWithinPartitions(spec.partition, *spec.cluster)
         return out
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
