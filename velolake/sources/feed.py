@@ -104,13 +104,3 @@ def read_snapshot_files(spark: SparkSession, path: str, source: str) -> DataFram
     if docs.select("snapshot_name").isEmpty():
         raise FileNotFoundError(f"no snapshot found below {path}")
     return docs
-
-
-def write_snapshot_files(docs: DataFrame, path: str) -> None:
-    """Land documents as text, one partition folder per fetch date."""
-    (
-        docs.select(F.to_date("fetched_at").alias("fetch_date"), "body")
-        .write.mode("append")
-        .partitionBy("fetch_date")
-        .text(path)
-    )
