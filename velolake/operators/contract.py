@@ -18,6 +18,7 @@ that behaviour. Formats are not enforced by the contract itself; see
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass, field
 from typing import Optional
 
@@ -300,6 +301,24 @@ def _items(node: _Node, arr: Column, path: Column) -> Column:
     return F.flatten(F.transform(typed, checks))
 
 
+@functools.lru_cache(maxsize=16)
+def _compiled(contract: FeedContract, doc: str, jvm_id: int) -> tuple:
+    """The contract's three projections over column ``doc``.
+
+    Building the expression tree takes thousands of calls into the JVM, so
+    it is done once per contract; the columns name their inputs only and
+    can be reused by any DataFrame with a ``doc`` column.
+    """
+    nodes = _nodes(contract.document())
+    values = _value_exprs(F.col(doc), nodes)
+    types = _type_exprs(F.col, nodes)
+    parts = _check_exprs(F.col, nodes, F.lit("$"), _items)
+    found = F.concat(*parts) if len(parts) > 1 else parts[0]
+    malformed = F.array(_violation(F.lit("$"), MALFORMED)).cast(VIOLATION_TYPE)
+    verdict = F.when(F.col(doc).isNull(), malformed).otherwise(found)
+    return values, types, verdict
+
+
 def with_violations(parsed: DataFrame, contract: FeedContract, doc: str = "doc") -> DataFrame:
     """Add ``violations`` (``array<struct<path, rule>>``) for a parsed ``doc``.
 
@@ -307,14 +326,11 @@ def with_violations(parsed: DataFrame, contract: FeedContract, doc: str = "doc")
     JSON lookup happens once per document; a NULL ``doc`` (text that is not
     one JSON document) gives a single ``malformed``.
     """
-    nodes = _nodes(contract.document())
+    jvm = parsed.sparkSession.sparkContext._jvm
+    values, types, verdict = _compiled(contract, doc, id(jvm))
     cols = parsed.columns
-    stage1 = parsed.select(*cols, *_value_exprs(F.col(doc), nodes))
-    stage2 = stage1.select("*", *_type_exprs(F.col, nodes))
-    parts = _check_exprs(F.col, nodes, F.lit("$"), _items)
-    found = F.concat(*parts) if len(parts) > 1 else parts[0]
-    malformed = F.array(_violation(F.lit("$"), MALFORMED)).cast(VIOLATION_TYPE)
-    verdict = F.when(F.col(doc).isNull(), malformed).otherwise(found)
+    stage1 = parsed.select(*cols, *values)
+    stage2 = stage1.select("*", *types)
     return V.materialize(stage2, violations=verdict).select(*cols, "violations")
 
 

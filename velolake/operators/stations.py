@@ -9,6 +9,8 @@ no Python).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,13 @@ def station_times(docs: DataFrame) -> DataFrame:
     ).select(*DOC_COLUMNS, "position", "station_id", "raw", "t.outcome", "t.ts")
 
 
+@functools.lru_cache(maxsize=4)
+def _station_columns(jvm_id: int) -> tuple:
+    """Time outcome and coerced values of column ``st``, built once per JVM."""
+    st = F.col("st")
+    return C.station_time(V.get(st, "$.timestamp")), tuple(coerced_values(st))
+
+
 def coerced_values(st: Column) -> list:
     """Typed station values as the silver layer reads them."""
     extra = V.get(st, "$.extra")
@@ -113,14 +122,15 @@ def clean_stations(accepted: DataFrame, snapshot_time: Column | None = None) ->
         snapshot_time = F.col("fetched_at")
     rows = explode_stations(accepted.withColumn("snapshot_time", snapshot_time), keep=("snapshot_time",))
     st = F.col("st")
-    timed = V.materialize(rows, t=C.station_time(V.get(st, "$.timestamp")))
+    time_col, value_cols = _station_columns(id(accepted.sparkSession.sparkContext._jvm))
+    timed = V.materialize(rows, t=time_col)
     kept = timed.filter(F.col("t.outcome") == C.TIME_OK)
     out = kept.select(
         "network_id",
         "network_name",
         V.string_value(V.get(st, "$.id")).alias("station_id"),
         F.col("t.ts").alias("timestamp"),
-        *coerced_values(st),
+        *value_cols,
         "snapshot_time",
     )
     return out.select(*STAGING_COLUMNS)
