@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velolake.operators import merge
-from velolake.operators.versions import newest_versions
+from velolake.operators.versions import newest_versions, rank_versions
 from velolake.schemas import MASTER_COLUMNS, MASTER_SCHEMA, STAGING_SCHEMA
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, spark_rows
@@ -121,3 +121,9 @@ def test_newest_versions_pick_input_rows(spark):
     winners = newest_versions(staging)
     assert winners.exceptAll(staging).isEmpty()
     assert winners.count() == staging.select("station_id", "timestamp").distinct().count()
+
+
+def test_rank_one_is_the_newest_version(spark):
+    _, staging = _tables(spark)
+    first = rank_versions(staging).filter("row_num = 1").drop("row_num")
+    assert_same_rows(spark_rows(first), spark_rows(newest_versions(staging)), "rank 1")

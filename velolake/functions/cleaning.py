@@ -185,8 +185,3 @@ def uid_text(v: Column) -> Column:
         .when(kind == V.NUMBER, V.get(v, "$", "string"))
         .otherwise(F.to_json(v))
     )
-
-
-def fill_defaults(df, defaults: dict):
-    """Replace NULL in the given columns by their defaults."""
-    return df.fillna(defaults)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions import cleaning as C
 from velolake.functions import variants as V
-from velolake.functions.timecols import RUN_STAMP_FORMAT, event_date
+from velolake.functions.timecols import event_date
 from velolake.operators.contract import FeedContract, quarantine_rows, with_verdict
 from velolake.operators.merge import upsert
 from velolake.operators.stations import clean_stations

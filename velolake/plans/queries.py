@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velolake.operators import audits, feeds, merge, sketches, stations, utilization
 from velolake.operators.contract import (
