@@ -148,3 +148,36 @@ def already_staged(silver_files: DataFrame, staging: DataFrame) -> DataFrame:
     return joined.select(
         "file_name", "rows", "batch_time", staged.alias("staged_rows"), (staged > 0).alias("already_staged")
     )
+
+
+def silver_load_preflight(silver_files: DataFrame, latest_name: str = "latest_data.parquet") -> DataFrame:
+    """Per waiting silver file: what loading it into staging would do.
+
+    Silver files carry drifted types (epoch-microsecond times, counts as
+    doubles). A file is skipped when it is the copy of the newest batch,
+    and loading fails on any fractional count; rows with a missing key
+    would be staged but could never match in the upsert. One aggregation
+    per file, so the check costs one scan of the waiting files.
+    """
+    counts = ("free_bikes", "empty_slots", "ebikes")
+    fractional = F.lit(False)
+    for c in counts:
+        fractional = fractional | (F.coalesce(F.col(c).cast("double") % 1, F.lit(0.0)) != 0)
+    per_file = silver_files.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(fractional).alias("fractional_count_rows"),
+        F.count_if(F.col("station_id").isNull() | F.col("timestamp").isNull()).alias("missing_key_rows"),
+        F.timestamp_micros(F.min("timestamp").cast("bigint")).alias("first_time"),
+        F.timestamp_micros(F.max("timestamp").cast("bigint")).alias("last_time"),
+    )
+    is_latest = F.regexp_extract("file_name", r"([^/]*)$", 1) == latest_name
+    return per_file.select(
+        "file_name",
+        "rows",
+        is_latest.alias("latest_copy"),
+        "fractional_count_rows",
+        "missing_key_rows",
+        "first_time",
+        "last_time",
+        (~is_latest & (F.col("fractional_count_rows") == 0)).alias("loads"),
+    )

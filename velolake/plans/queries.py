@@ -192,6 +192,11 @@ def silver_already_staged(spark: SparkSession, folder: str) -> DataFrame:
     return audits.already_staged(_table(spark, folder, "silver_batches"), _table(spark, folder, "station_staging"))
 
 
+def silver_load_preflight(spark: SparkSession, folder: str) -> DataFrame:
+    """Per waiting silver file: skipped copy, failing counts, missing keys."""
+    return audits.silver_load_preflight(_table(spark, folder, "silver_batches"))
+
+
 def staging_day_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite staging partitioned by observation date, sorted by station."""
     lake = _run_lake(spark, "staging_day_layout")

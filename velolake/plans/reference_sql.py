@@ -280,7 +280,24 @@ SELECT e.endpoint_id, e.source, e.enabled, coalesce(s.landings, 0) AS landings,
 FROM feed_endpoints e LEFT JOIN s ON e.source = s.source
 """
 
+SILVER_LOAD_PREFLIGHT_SQL = """
+SELECT file_name, CAST(count(*) AS BIGINT) AS rows,
+       regexp_extract(file_name, '([^/]*)$', 1) = 'latest_data.parquet' AS latest_copy,
+       CAST(count_if(coalesce(free_bikes, 0) <> floor(coalesce(free_bikes, 0))
+                     OR coalesce(empty_slots, 0) <> floor(coalesce(empty_slots, 0))
+                     OR coalesce(ebikes, 0) <> floor(coalesce(ebikes, 0))) AS BIGINT) AS fractional_count_rows,
+       CAST(count_if(station_id IS NULL OR "timestamp" IS NULL) AS BIGINT) AS missing_key_rows,
+       make_timestamp(min("timestamp")) AS first_time,
+       make_timestamp(max("timestamp")) AS last_time,
+       regexp_extract(file_name, '([^/]*)$', 1) <> 'latest_data.parquet'
+         AND count_if(coalesce(free_bikes, 0) <> floor(coalesce(free_bikes, 0))
+                      OR coalesce(empty_slots, 0) <> floor(coalesce(empty_slots, 0))
+                      OR coalesce(ebikes, 0) <> floor(coalesce(ebikes, 0))) = 0 AS loads
+FROM silver_batches GROUP BY file_name
+"""
+
 REFERENCE_SQL = {
+    "silver_load_preflight": SILVER_LOAD_PREFLIGHT_SQL,
     "staging_latest_versions": STAGING_LATEST_VERSIONS_SQL,
     "master_upsert": MASTER_UPSERT_SQL,
     "merge_outcome_counts": MERGE_OUTCOME_COUNTS_SQL,
