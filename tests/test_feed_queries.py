@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import velolake.plans.queries as Q
-from tests import feed_reference as R
+from tests import feed_rules as R
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, spark_rows
 from tests.made_up_docs import made_up_feed_rows

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 import velolake.plans.queries as Q
-from velolake.plans.reference_sql import REFERENCE_SQL
+from velolake.plans.plain_sql import QUERY_SQL
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, rows_of, spark_rows
 
@@ -22,12 +22,12 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(QUERY_SQL))
 @pytest.mark.parametrize("table_set", SETS)
 def test_query_matches_sql(spark, name, table_set):
     folder = os.path.join(data_dir(), table_set)
     actual_df = getattr(Q, name)(spark, folder)
     columns = actual_df.columns
-    expected = duck(folder).execute(REFERENCE_SQL[name]).fetchdf()
+    expected = duck(folder).execute(QUERY_SQL[name]).fetchdf()
     assert list(expected.columns) == columns
     assert_same_rows(spark_rows(actual_df), rows_of(expected, columns), name)

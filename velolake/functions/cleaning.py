@@ -1,6 +1,6 @@
 """Cleaning rules that turn raw station values into typed silver columns.
 
-The rules follow the feed's original transform: times are stripped, every
+The silver layer's rules: times are stripped, every
 ``Z`` is deleted and a few sentinel strings mean "missing"; counts and
 coordinates are read as numbers with zero for anything unusable; flags follow
 truthiness. Each rule is a column expression, so a whole batch is cleaned in

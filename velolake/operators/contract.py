@@ -59,15 +59,15 @@ class Field:
 
 @dataclass(frozen=True)
 class FeedContract:
-    """The station feed contract; the network constants are parameters.
+    """The station feed contract.
 
-    Defaults are the original feed's: a network id of exactly
-    ``citi-bike-nyc``, a name containing ``Citi Bike``, a New York city and
-    a coordinate box of latitude 40.4 to 40.9 and longitude -74.3 to -73.7.
+    The network's id and name patterns are given per deployment; the other
+    rules default to the feed's: a New York city, country ``US``, and a
+    coordinate box of latitude 40.4 to 40.9 and longitude -74.3 to -73.7.
     """
 
-    network_id_pattern: str = "^citi-bike-nyc$"
-    network_name_pattern: str = "Citi Bike"
+    network_id_pattern: str
+    network_name_pattern: str
     city_pattern: str = "^New York(,? ?NY)?$"
     country_pattern: str = "^US$"
     latitude_range: tuple = (40.4, 40.9)

@@ -296,7 +296,7 @@ SELECT file_name, CAST(count(*) AS BIGINT) AS rows,
 FROM silver_batches GROUP BY file_name
 """
 
-REFERENCE_SQL = {
+QUERY_SQL = {
     "silver_load_preflight": SILVER_LOAD_PREFLIGHT_SQL,
     "staging_latest_versions": STAGING_LATEST_VERSIONS_SQL,
     "master_upsert": MASTER_UPSERT_SQL,
