@@ -44,10 +44,11 @@ def test_newest_versions_combine_before_the_shuffle(spark):
     assert plan.count("Exchange hashpartitioning(station_id") == 1
 
 
-def test_gap_detection_shuffles_rows_once(spark):
+def test_gap_detection_collapses_copies_before_shuffling(spark):
     plan = _plan(Q.station_report_gaps(spark, _folder()))
     assert plan.count("FileScan") == 1
-    assert plan.count("Exchange") <= 2
+    assert "partial_count" in plan
+    assert plan.count("Exchange") <= 3
 
 
 def test_heavy_hitters_scan_once(spark):

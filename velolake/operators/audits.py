@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from velolake.operators.gaps import max_gap
 from velolake.schemas import OBSERVATION_KEY
@@ -22,18 +21,21 @@ def _seconds(later, earlier):
 def duplicate_audit(staging: DataFrame) -> DataFrame:
     """Per load (``snapshot_time``): rows, exact repeats, keys, keys seen before.
 
-    The rows are shuffled once, by observation key; every later grouping
-    (whole rows, load and key, key window) refines that partitioning, so no
-    further exchange of raw rows happens.
+    Every step is an aggregation with map-side partial aggregation, so exact
+    copies collapse before any shuffle and a stuck station repeating one
+    time in every load never gathers its rows in one task. The first load
+    of each key is a per-key aggregate joined back on the key, where
+    adaptive execution splits a hot key.
     """
     keys = list(OBSERVATION_KEY)
-    by_key = staging.repartition(*keys)
-    distinct_rows = by_key.groupBy(*staging.columns).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = staging.groupBy(*staging.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_load_key = distinct_rows.groupBy("snapshot_time", *keys).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )
-    first_load = F.min("snapshot_time").over(Window.partitionBy(*keys))
-    marked = per_load_key.withColumn("_seen_before", F.col("snapshot_time") > first_load)
+    first_load = staging.groupBy(*keys).agg(F.min("snapshot_time").alias("_first"))
+    marked = per_load_key.join(first_load, keys).withColumn(
+        "_seen_before", F.col("snapshot_time") > F.col("_first")
+    )
     return marked.groupBy("snapshot_time").agg(
         F.sum("_rows").cast("bigint").alias("rows"),
         (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("repeated_rows"),

@@ -1,10 +1,11 @@
 """Longest silence between consecutive distinct times per key, skew-safe.
 
 A window over all times of one key would put a hot key (a hub station, a
-busy feed) into one task. Instead times are first cut into buckets: a window
-per (key, bucket) finds the gaps inside each bucket, and a second window over
-the per-bucket (first, last) summaries finds the gaps across bucket
-boundaries. Only one summary row per bucket reaches the per-key step.
+busy feed) into one task. Instead times are first cut into buckets (hours
+by default): a window per (key, bucket) finds the gaps inside each bucket,
+and a second window over the per-bucket (first, last) summaries finds the
+gaps across bucket boundaries. Only one summary row per bucket reaches the
+per-key step, so its size depends on the time span, not on the data.
 """
 
 from __future__ import annotations
@@ -17,20 +18,20 @@ def _seconds_between(later, earlier):
     return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)).cast("bigint")
 
 
-def max_gap(df: DataFrame, keys, ts: str, bucket: str = "day") -> DataFrame:
+def max_gap(df: DataFrame, keys, ts: str, bucket: str = "hour") -> DataFrame:
     """Per key: ``rows``, distinct ``times``, first and last time, ``max_gap_seconds``
     and ``gap_start``.
 
     The gap is the largest whole-second difference between consecutive
     distinct times (NULL with fewer than two); ``gap_start`` is the earlier
-    time of that gap, the earliest when several tie. Rows are shuffled once,
-    by (key, bucket); the distinct times, the in-bucket window and the
-    per-bucket summary all reuse that partitioning.
+    time of that gap, the earliest when several tie. Repeated times collapse
+    map-side (partial aggregation) before the first shuffle, so copies of
+    one observation never gather in one task; the window then sees at most
+    the distinct times of one key in one bucket.
     """
     keys = list(keys)
     rows = df.select(*keys, F.col(ts).alias("_ts")).withColumn("_b", F.date_trunc(bucket, "_ts"))
-    by_bucket = rows.repartition(*keys, "_b")
-    times = by_bucket.groupBy(*keys, "_b", "_ts").agg(F.count(F.lit(1)).alias("_rows"))
+    times = rows.groupBy(*keys, "_b", "_ts").agg(F.count(F.lit(1)).alias("_rows"))
     inner_w = Window.partitionBy(*keys, "_b").orderBy("_ts")
     inner = times.withColumn("_prev", F.lag("_ts").over(inner_w))
     # (-gap, start): the minimum is the largest gap with the earliest start.

@@ -11,7 +11,7 @@ output changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.operators.versions import newest_versions
@@ -134,28 +134,31 @@ def weekly_replay(master: DataFrame, staging: DataFrame, keys=OBSERVATION_KEY) -
 
     A weekly run merges every staged row with a snapshot time before the
     end of its Monday-to-Sunday week. The last run sees all staging, so
-    counts and flags are the overall winner's; a key missing from the
-    starting master was inserted by the first run that saw it, so its
-    insert-only columns come from the winner among the key's rows staged
-    before the end of the week of its earliest snapshot time. Both winners
-    come out of one aggregation per key, with no loop over weeks.
+    counts and flags are the overall winner's. A key missing from the
+    starting master was inserted by the first run that saw it: the run of
+    the week of its earliest snapshot time, which saw exactly the key's rows
+    of that week. So the winner per (key, snapshot week) is computed first;
+    per key, the earliest week's winner gives the insert-only columns and
+    the greatest winner gives the counts. Both steps are aggregations with
+    map-side partial aggregation, with no loop over weeks and no window over
+    a key's rows.
     """
     keys = list(keys)
     rest = [c for c in staging.columns if c not in keys and c != "snapshot_time"]
-    first_run_end = F.date_add(F.trunc(F.to_date(F.min("snapshot_time").over(Window.partitionBy(*keys))), "week"), 7).cast(
-        "timestamp"
+    snapshot_week = F.trunc(F.to_date("snapshot_time"), "week")
+    per_week = staging.groupBy(*keys, snapshot_week.alias("_week")).agg(
+        F.max(F.struct("snapshot_time", *rest)).alias("_v")
     )
-    marked = staging.withColumn("_first_end", first_run_end)
-    version = F.struct("snapshot_time", *rest)
-    agg = marked.groupBy(*keys).agg(
-        F.max(version).alias("_w"),
-        F.max(F.when(F.col("snapshot_time") < F.col("_first_end"), version)).alias("_f"),
+    agg = per_week.groupBy(*keys).agg(
+        F.max("_v").alias("_w"),
+        F.min(F.struct("_week", "_v")).alias("_f"),
     )
+
     # Counts and flags from the overall winner, the rest from the first run's.
     def pick(c):
         if c in keys:
             return F.col(c)
-        return F.col(("_w." if c in UPDATABLE_COLUMNS else "_f.") + c).alias(c)
+        return (F.col("_w." + c) if c in UPDATABLE_COLUMNS else F.col("_f._v." + c)).alias(c)
 
     winners = agg.select(*[pick(c) for c in MASTER_COLUMNS])
     return merge_winners(master, winners, keys)
