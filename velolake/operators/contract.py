@@ -1,11 +1,12 @@
 """The feed data contract, evaluated as column expressions over many documents.
 
 A contract is a tree of :class:`Field` specs (JSON type, required keys,
-bounds, length, pattern, array size, alternatives). :func:`violations` turns
-it into one Spark expression per document that lists *every* violated rule
-with the JSONPath of the offending value, so a batch of documents is checked
-in a single projection and rejected documents can be quarantined with all of
-their reasons.
+bounds, length, pattern, array size, alternatives). :func:`with_violations`
+compiles it into three projections per document (node values, node types,
+rules) that list *every* violated rule with the JSONPath of the offending
+value, so a batch of documents is checked in one stage and rejected
+documents can be quarantined with all of their reasons. Station elements
+are checked with chained ``transform`` passes over structs.
 
 Semantics: a value rule applies only when the value is present and of its
 type; nothing below an absent or wrongly typed object or array is checked; an
@@ -19,7 +20,7 @@ that behaviour. Formats are not enforced by the contract itself; see
 from __future__ import annotations
 
 import functools
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Optional
 
 from pyspark.sql import Column, DataFrame
@@ -77,7 +78,6 @@ class FeedContract:
     uid_minimum: float = 1
     # A uid string is a 36-character lower-case id or digits only.
     uid_patterns: tuple = ("^[a-f0-9\\-]{36}$", "^[0-9]+$")
-    extra_fields: tuple = field(default=())
 
     def _coordinates(self, required: bool) -> tuple:
         lat_lo, lat_hi = self.latitude_range

@@ -247,9 +247,8 @@ def weekly_run(
     checked = with_verdict(docs, contract).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         latest = latest_accepted(checked)
-        land_checked = checked
-        lake.append("bronze", land_checked.filter("accepted").select("source", "snapshot_name", "fetched_at", "body"))
-        lake.append("quarantine", quarantine_rows(land_checked))
+        lake.append("bronze", checked.filter("accepted").select("source", "snapshot_name", "fetched_at", "body"))
+        lake.append("quarantine", quarantine_rows(checked))
         batch = transform_silver(lake, latest)
         load_staging(lake, batch)
         merge_master(lake, None if merge_all else affected_dates(batch))
