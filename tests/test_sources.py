@@ -55,3 +55,46 @@ def test_streaming_landing_equals_batch_landing(spark):
     streamed = Q.streaming_bronze_landing(spark, folder)
     assert streamed.columns == BRONZE_SCHEMA.fieldNames()
     assert_same_rows(spark_rows(streamed), spark_rows(Q.bronze_ingest(spark, folder)), "landing")
+
+
+def test_read_silver_files_by_glob(spark, tmp_path):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from velolake.sources.feed import read_silver_files
+
+    src = pq.read_table(os.path.join(data_dir(), "sf0.01", "silver_batches.parquet"))
+    root = tmp_path / "silver"
+    (root / "history").mkdir(parents=True)
+    names = sorted(set(src.column("file_name").to_pylist()))[:3]
+    for name in names:
+        part = src.filter(pc.equal(src.column("file_name"), name))
+        target = root / name.split("/", 1)[1]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(part.drop(["file_name"]), str(target))
+    (root / "notes.txt").write_text("not a batch")
+    files = read_silver_files(spark, str(root))
+    got = {r.file_name: r.n for r in files.groupBy("file_name").count().withColumnRenamed("count", "n").collect()}
+    expected = {name.split("/", 1)[1]: src.filter(pc.equal(src.column("file_name"), name)).num_rows for name in names}
+    assert got == expected
+
+
+def test_fetch_and_land(spark, tmp_path):
+    from velolake.plans import jobs
+    from velolake.sources.tables import Lake
+
+    good = tmp_path / "good.json"
+    good.write_text(json.dumps(valid_document()))
+    bad = tmp_path / "bad.json"
+    bad.write_text(json.dumps({"network": {}}))
+    # Made-up endpoints pointing at local files.
+    endpoints = spark.createDataFrame(
+        [(1, "good", f"file://{good}", None, True, None, dt.datetime(2025, 1, 1)),
+         (2, "bad", f"file://{bad}", None, True, None, dt.datetime(2025, 1, 1))],
+        "endpoint_id bigint, source string, url string, network_id string, enabled boolean, poll_schedule string, added_at timestamp",
+    )
+    lake = Lake(spark, str(tmp_path / "lake"))
+    checked = jobs.fetch_and_land(lake, endpoints, Q.FEED_CONTRACT, stamp="20250101_000000")
+    checked.unpersist()
+    assert [r.source for r in lake.read("bronze").collect()] == ["good"]
+    assert [r.source for r in lake.read("quarantine").collect()] == ["bad"]

@@ -75,6 +75,25 @@ def land_bronze(lake: Lake, docs: DataFrame, contract: FeedContract, on_error: s
     return checked
 
 
+def fetch_and_land(
+    lake: Lake, endpoints: DataFrame, contract: FeedContract, on_error: str = "quarantine", stamp: str | None = None
+) -> DataFrame:
+    """Poll every enabled endpoint once, then validate and land what answered.
+
+    The fetched documents are written to ``_fetched/run_id=<stamp>`` first
+    and validation reads them back, so the body that is checked is exactly
+    the body stored, and a retry of the landing does not poll again.
+    Returns the checked documents (persisted), as :func:`land_bronze` does.
+    """
+    from velolake.sources.feed import as_landed_documents, fetch_documents
+
+    stamp = stamp or run_stamp()
+    fetched_path = f"{lake.root}/_fetched/run_id={stamp}"
+    as_landed_documents(fetch_documents(endpoints)).write.mode("overwrite").parquet(fetched_path)
+    docs = lake.spark.read.parquet(fetched_path)
+    return land_bronze(lake, docs, contract, on_error)
+
+
 def write_silver(lake: Lake, rows: DataFrame, stamp: str) -> DataFrame:
     """Write a cleaned batch as the latest batch and as history ``run_id=stamp``.
 

@@ -9,6 +9,8 @@ read back as whole texts, never split.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,3 +106,23 @@ def read_snapshot_files(spark: SparkSession, path: str, source: str) -> DataFram
     if docs.select("snapshot_name").isEmpty():
         raise FileNotFoundError(f"no snapshot found below {path}")
     return docs
+
+
+def read_silver_files(spark: SparkSession, path: str, glob: str = "*.parquet") -> DataFrame:
+    """Every silver Parquet file below ``path`` whose name matches ``glob``.
+
+    The search is recursive, and the glob applies to file names only, so
+    ``*.parquet`` finds history files in sub-folders too. Each row carries
+    its ``file_name`` relative to ``path``; see
+    :func:`velolake.plans.jobs.silver_batch_rows` for loading them, which
+    skips the latest copy.
+    """
+    root = path.rstrip("/") + "/"
+    files = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .parquet(path)
+    )
+    full = F.col("_metadata.file_path")
+    relative = F.regexp_replace(full, r"^.*?" + re.escape(root.split("://")[-1]), "")
+    return files.select(relative.alias("file_name"), *files.columns)
