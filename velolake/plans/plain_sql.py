@@ -47,6 +47,40 @@ FROM station_master m FULL OUTER JOIN w
   ON m.station_id = w.station_id AND m."timestamp" = w."timestamp"
 """
 
+MASTER_WEEKLY_REPLAY_SQL = f"""
+WITH s AS (
+  SELECT *, CAST(date_trunc('week', CAST(timezone('UTC', snapshot_time) AS DATE)) AS DATE) AS wk
+  FROM station_staging),
+r AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY station_id, "timestamp" ORDER BY {_NEWEST_FIRST}) AS rn_all,
+         row_number() OVER (PARTITION BY station_id, "timestamp", wk ORDER BY {_NEWEST_FIRST}) AS rn_week,
+         min(wk) OVER (PARTITION BY station_id, "timestamp") AS first_week
+  FROM s),
+w AS (SELECT * FROM r WHERE rn_all = 1),
+f AS (SELECT * FROM r WHERE wk = first_week AND rn_week = 1),
+n AS (
+  SELECT f.network_id, f.network_name, w.station_id, f.latitude, f.longitude, w."timestamp",
+         w.free_bikes, w.empty_slots, f.extra_uid, w.renting, w."returning", w.has_ebikes, w.ebikes
+  FROM w JOIN f ON w.station_id = f.station_id AND w."timestamp" = f."timestamp")
+SELECT
+  CASE WHEN m.station_id IS NOT NULL THEN m.network_id ELSE n.network_id END AS network_id,
+  CASE WHEN m.station_id IS NOT NULL THEN m.network_name ELSE n.network_name END AS network_name,
+  coalesce(m.station_id, n.station_id) AS station_id,
+  CASE WHEN m.station_id IS NOT NULL THEN m.latitude ELSE n.latitude END AS latitude,
+  CASE WHEN m.station_id IS NOT NULL THEN m.longitude ELSE n.longitude END AS longitude,
+  CASE WHEN m.station_id IS NOT NULL THEN m."timestamp" ELSE n."timestamp" END AS "timestamp",
+  CASE WHEN n.station_id IS NOT NULL THEN n.free_bikes ELSE m.free_bikes END AS free_bikes,
+  CASE WHEN n.station_id IS NOT NULL THEN n.empty_slots ELSE m.empty_slots END AS empty_slots,
+  CASE WHEN m.station_id IS NOT NULL THEN m.extra_uid ELSE n.extra_uid END AS extra_uid,
+  CASE WHEN n.station_id IS NOT NULL THEN n.renting ELSE m.renting END AS renting,
+  CASE WHEN n.station_id IS NOT NULL THEN n."returning" ELSE m."returning" END AS "returning",
+  CASE WHEN n.station_id IS NOT NULL THEN n.has_ebikes ELSE m.has_ebikes END AS has_ebikes,
+  CASE WHEN n.station_id IS NOT NULL THEN n.ebikes ELSE m.ebikes END AS ebikes
+FROM station_master m FULL OUTER JOIN n
+  ON m.station_id = n.station_id AND m."timestamp" = n."timestamp"
+"""
+
 MERGE_OUTCOME_COUNTS_SQL = """
 WITH m AS (SELECT DISTINCT station_id, "timestamp" FROM station_master),
      s AS (SELECT DISTINCT station_id, "timestamp" FROM station_staging),
@@ -301,6 +335,7 @@ QUERY_SQL = {
     "staging_latest_versions": STAGING_LATEST_VERSIONS_SQL,
     "master_upsert": MASTER_UPSERT_SQL,
     "merge_outcome_counts": MERGE_OUTCOME_COUNTS_SQL,
+    "master_weekly_replay": MASTER_WEEKLY_REPLAY_SQL,
     "merge_change_preview": MERGE_CHANGE_PREVIEW_SQL,
     "master_staging_reconcile": MASTER_STAGING_RECONCILE_SQL,
     "staging_duplicate_audit": STAGING_DUPLICATE_AUDIT_SQL,
