@@ -137,6 +137,9 @@ def variants():
         ("truncated", json.dumps(valid_document())[:-5]),
         ("trailing text", json.dumps(valid_document()) + " x"),
         ("two documents", json.dumps(valid_document()) + json.dumps(valid_document())),
+        ("two comma documents", json.dumps(valid_document()) + "," + json.dumps(valid_document())),
+        ("stray bracket", '{"network": 1}] , [2'),
+        ("stray bracket and comma", '{"network": 1}, 0] ['),
         ("duplicate key", '{"network": {"id": "a", "id": "b"}}'),
         ("bare NaN", '{"network": NaN}'),
         ("array root", "[1, 2]"),

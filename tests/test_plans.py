@@ -25,7 +25,7 @@ def test_silver_is_one_stage_without_python(spark):
     plan = _plan(stations.clean_stations(with_verdict(docs, Q.FEED_CONTRACT).filter("accepted")))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("parseJson") <= 2
+    assert plan.count("parseJson") == 1
 
 
 def test_gold_prunes_dates_and_pushes_the_cutoff(spark, tmp_path):

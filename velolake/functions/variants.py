@@ -21,17 +21,46 @@ OBJECT, ARRAY, STRING, NUMBER, BOOLEAN, NULL = (
 )
 
 
+# Closing element appended after the body: a string starting with a NUL
+# character, which feed text does not carry, so only a body built to match
+# it on purpose could fake the end of the document.
+_END_MARK_JSON = r"\u0000end"
+_END_MARK = "\x00end"
+
+
+def _wrapped(body: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"' + _END_MARK_JSON + '"]')))
+
+
+def _document_of(wrapped: Column) -> Column:
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    ends_right = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)
+    return F.when((F.array_size(items) == 2) & ends_right, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def parse_document(body: Column) -> Column:
     """Parse text holding exactly one JSON document; NULL when it does not.
 
-    Spark's parser stops after the first value, so ``{"a": 1} junk`` would
-    parse. Wrapping the text in ``[...]`` makes trailing text a syntax error
-    and a second document a second element. Duplicate keys and bare ``NaN``
-    are rejected by the parser itself.
+    Spark's parser stops after the first complete value, so ``{"a": 1} junk``
+    would parse. The body is therefore parsed as the first element of
+    ``[<body>, "<end mark>"]``. Trailing text then breaks the syntax, a second
+    document or a stray ``]`` changes the element count or the last
+    element, and only text holding exactly one document yields two elements
+    ending in the mark. Duplicate keys and bare ``NaN`` are rejected by the
+    parser itself. In a DataFrame prefer :func:`with_document`, which parses
+    each body once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.array_size(items) == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return _document_of(_wrapped(body))
+
+
+def with_document(df, body: str = "body", name: str = "doc"):
+    """Add the parsed document of column ``body`` as ``name``, parsing once.
+
+    The wrapped text is parsed into one materialised column first; the
+    document and its checks then read that column.
+    """
+    staged = materialize(df, _wrapped_doc=_wrapped(F.col(body)))
+    return materialize(staged, **{name: _document_of(F.col("_wrapped_doc"))}).drop("_wrapped_doc")
 
 
 def materialize(df, **columns):

@@ -336,7 +336,7 @@ def with_violations(parsed: DataFrame, contract: FeedContract, doc: str = "doc")
 
 def with_verdict(docs: DataFrame, contract: FeedContract, body: str = "body") -> DataFrame:
     """Add ``doc`` (parsed Variant), ``violations`` and ``accepted``."""
-    parsed = V.materialize(docs, doc=V.parse_document(F.col(body)))
+    parsed = V.with_document(docs, body)
     checked = with_violations(parsed, contract)
     return checked.withColumn("accepted", F.size("violations") == 0)
 

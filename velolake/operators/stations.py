@@ -23,7 +23,7 @@ DOC_COLUMNS = ("source", "snapshot_name", "fetched_at")
 
 def parsed_documents(docs: DataFrame) -> DataFrame:
     """Documents whose body parses, with the parsed ``doc``; body dropped."""
-    parsed = V.materialize(docs.select(*DOC_COLUMNS, "body"), doc=V.parse_document(F.col("body")))
+    parsed = V.with_document(docs.select(*DOC_COLUMNS, "body"))
     return parsed.drop("body").filter(F.col("doc").isNotNull())
 
 
