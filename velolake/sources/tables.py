@@ -16,6 +16,10 @@ need. Plain Parquet has no ``MERGE``; an upsert rewrites the affected date
 partitions with a dynamic partition overwrite, after first writing the new
 rows to a side folder so that a failed publish can be repeated and no
 partition is ever read and overwritten by the same job.
+
+A partition overwrite is not atomic across partitions, so a table takes one
+writer at a time (one scheduled run, or one stream per table); readers see
+each partition either before or after a publish.
 """
 
 from __future__ import annotations
