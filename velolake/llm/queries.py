@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.llm import packing, token_files, vector_search, word_bpe
+from velolake.llm.repeated_words import remove_repeated_words
 from velolake.session import new_run_dir
 
 
@@ -60,3 +61,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all vectors."""
     vectors = table(spark, folder, "embeddings")
     return vector_search.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the runs of 13 words that an earlier one has."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_words(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
