@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.llm import packing, token_files, vector_search, word_bpe
+from velolake.llm.repeated_bytes import remove_repeated_bytes
 from velolake.llm.repeated_words import remove_repeated_words
 from velolake.session import new_run_dir
 
@@ -67,3 +68,9 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that an earlier one has."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_words(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
