@@ -12,11 +12,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.llm import packing, token_files, vector_search, word_bpe
+from velolake.llm import language, packing, quality_model, token_files, vector_search, word_bpe
+from velolake.llm.near_duplicates import near_duplicate_groups
+from velolake.llm.quality_rules import judge_quality
 from velolake.llm.repeated_bytes import remove_repeated_bytes
 from velolake.llm.repeated_words import remove_repeated_words
+from velolake.llm.samples import drawn, is_held_out
 from velolake.session import new_run_dir
 
+#: Labelled documents that the language model is fitted on.
+LANGUAGE_ROWS = 4000
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -74,3 +80,37 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one has."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and how many documents it is linked to."""
+    return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts behind the quality rules for each document, and whether the rules keep it."""
+    return judge_quality(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document by a model fitted on labelled ones; a quarter of all is kept from the fit."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(~is_held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
+    sample = drawn(labels).join(docs, "doc_id").orderBy("doc_id", "quality", "text").toPandas()
+    weights = quality_model.fit(sample["text"].tolist(), sample["quality"].to_numpy())
+    scored = quality_model.score(docs, weights)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """A model of the languages that the documents are labelled with."""
+    labelled = drawn(docs.where(~is_held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang"), LANGUAGE_ROWS)
+    sample = labelled.join(docs.select("doc_id", "text"), "doc_id").orderBy("doc_id", "lang", "text").toPandas()
+    return language.fit(sample["text"].tolist(), sample["lang"].tolist())
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document by a model fitted on labelled ones; a quarter of all is kept from the fit."""
+    docs = table(spark, folder, "documents")
+    found = language.identify(docs.select("doc_id", "text"), language_model(docs))
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
