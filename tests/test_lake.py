@@ -31,7 +31,7 @@ def test_append_to_missing_table_fails(spark, tmp_path):
     lake = _lake(spark, tmp_path)
     rows = jobs.silver_batch_rows(spark.read.parquet(f"{_folder()}/silver_batches.parquet"))
     with pytest.raises(FileNotFoundError):
-        jobs.load_staging(lake, rows)
+        jobs.load_staging(lake, rows, "a")
 
 
 def test_fractional_count_fails_and_appends_nothing(spark, tmp_path):
@@ -40,7 +40,7 @@ def test_fractional_count_fails_and_appends_nothing(spark, tmp_path):
     files = spark.read.parquet(f"{_folder()}/silver_batches.parquet")
     broken = files.withColumn("free_bikes", F.when(F.col("station_id") == F.col("station_id"), F.lit(2.5)))
     with pytest.raises(Exception, match="fractional"):
-        jobs.load_staging(lake, jobs.silver_batch_rows(broken))
+        jobs.load_staging(lake, jobs.silver_batch_rows(broken), "a")
     assert lake.read("staging").isEmpty()
 
 
@@ -49,7 +49,7 @@ def test_positional_append_takes_declared_types(spark, tmp_path):
     lake.create_tables(("staging",))
     rows = jobs.silver_batch_rows(spark.read.parquet(f"{_folder()}/silver_batches.parquet"))
     renamed = rows.toDF(*[f"c{i}" for i in range(len(rows.columns))])
-    jobs.load_staging(lake, renamed.toDF(*STAGING_COLUMNS))
+    jobs.load_staging(lake, renamed.toDF(*STAGING_COLUMNS), "a")
     assert lake.read("staging").count() == rows.count()
 
 
@@ -66,7 +66,7 @@ def test_no_accepted_snapshot_fails_before_any_write(spark, tmp_path):
     docs = spark.read.parquet(f"{_folder()}/feed_docs.parquet").withColumn("body", F.lit("{}"))
     with pytest.raises(jobs.NoSnapshotError):
         jobs.weekly_run(lake, docs, Q.FEED_CONTRACT, dt.date(2025, 3, 31))
-    assert not glob.glob(lake.path("bronze") + "/*/*.parquet")
+    assert not os.path.exists(lake.root)
 
 
 def test_merge_rewrites_only_affected_dates(spark, tmp_path):
@@ -128,3 +128,48 @@ def test_staging_layout_partitions_by_date(spark):
     out = Q.staging_day_layout(spark, _folder())
     assert out.filter(F.col("event_date") != F.to_date("timestamp")).isEmpty()
     assert out.count() == pq.ParquetFile(f"{_folder()}/station_staging.parquet").metadata.num_rows
+
+
+def test_only_the_exact_latest_copy_is_skipped(spark):
+    files = spark.read.parquet(f"{_folder()}/silver_batches.parquet")
+    elsewhere = files.withColumn("file_name", F.lit("station-feed/history/latest_data.parquet"))
+    assert jobs.silver_batch_rows(elsewhere).count() == files.count()
+    assert jobs.silver_batch_rows(files.withColumn("file_name", F.lit("station-feed/latest_data.parquet"))).isEmpty()
+
+
+def test_run_with_every_document_rejected_finishes(spark, tmp_path):
+    lake = _lake(spark, tmp_path)
+    docs = spark.read.parquet(f"{_folder()}/feed_docs.parquet").withColumn("body", F.lit("{}"))
+    gold = jobs.lake_run(lake, docs, Q.FEED_CONTRACT, dt.date(2025, 3, 31))
+    assert gold.isEmpty() and lake.read("staging").isEmpty()
+    assert lake.read("quarantine").count() == docs.count()
+
+
+def test_repeated_run_stages_its_rows_once(spark, tmp_path):
+    lake = _lake(spark, tmp_path)
+    docs = spark.read.parquet(f"{_folder('sf0.001')}/feed_docs.parquet")
+    counts = []
+    for _ in range(2):
+        jobs.lake_run(lake, docs, Q.FEED_CONTRACT, dt.date(2025, 3, 31), stamp="20250331_100000")
+        counts.append([lake.read(t).count() for t in ("bronze", "quarantine", "staging", "master")])
+    assert counts[0] == counts[1] and counts[0][2] > 0
+
+
+def test_published_files_stay_in_station_order(spark, tmp_path):
+    lake = _lake(spark, tmp_path)
+    lake.create_tables(("master",))
+    master = spark.read.parquet(f"{_folder()}/station_master.parquet").repartition(7)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    try:
+        lake.overwrite_partitions("master", master)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    for path in glob.glob(lake.path("master") + "/event_date=*/*.parquet"):
+        rows = pq.ParquetFile(path).read(["station_id", "timestamp"]).to_pandas()
+        assert rows.equals(rows.sort_values(["station_id", "timestamp"], ignore_index=True))
+
+
+def test_bodies_are_not_shuffled(spark, tmp_path):
+    lake = _lake(spark, tmp_path)
+    docs = spark.read.parquet(f"{_folder()}/feed_docs.parquet").select(*jobs.DOCUMENT_COLUMNS)
+    assert "Exchange" not in lake._laid_out("bronze", docs, "a")._jdf.queryExecution().executedPlan().toString()

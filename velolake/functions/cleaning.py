@@ -101,35 +101,34 @@ def station_time(v: Column) -> Column:
     return F.struct(outcome.alias("outcome"), ts.alias("ts"))
 
 
+MICROS_PER_UNIT = {"s": 1_000_000, "ms": 1_000, "us": 1, "ns": 0.001}
+
+
 def epoch_to_timestamp(c: Column, unit: str) -> Column:
     """Epoch number to timestamp with an explicit unit: s, ms, us or ns."""
-    n = c.cast("double")
-    if unit == "s":
-        return F.timestamp_micros((n * 1_000_000).cast("bigint"))
-    if unit == "ms":
-        return F.timestamp_micros((n * 1_000).cast("bigint"))
-    if unit == "us":
-        return F.timestamp_micros(n.cast("bigint"))
-    if unit == "ns":
-        return F.timestamp_micros(F.floor(n / 1_000))
-    raise ValueError(f"unknown epoch unit {unit!r}")
+    if unit not in MICROS_PER_UNIT:
+        raise ValueError(f"unknown epoch unit {unit!r}")
+    micros = c.cast("decimal(28,9)") * F.lit(MICROS_PER_UNIT[unit]).cast("decimal(10,3)")
+    return F.timestamp_micros(F.floor(micros).cast("bigint"))
 
 
-def timestamp_to_micros(ts: Column) -> Column:
-    """Epoch microseconds of a timestamp."""
-    return F.unix_micros(ts)
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+WHOLE_NUMBER = r"^\s*[+-]?\d+\s*\z"
 
 
 def coerce_numeric(v: Column) -> Column:
     """A JSON number, or a string reading as one, as DOUBLE; else NULL.
 
-    ``NaN`` counts as missing; booleans, objects and arrays are not numbers.
+    Text must be a decimal number, so ``NaN``, ``Infinity``, hexadecimal
+    numbers and type suffixes count as missing, as does a number too large
+    for DOUBLE. Booleans, objects and arrays are not numbers.
     """
     kind = V.json_kind(v)
+    text = V.get(v, "$", "string")
     value = F.when(kind == V.NUMBER, V.get(v, "$", "double")).when(
-        kind == V.STRING, V.get(v, "$", "string").try_cast("double")
+        (kind == V.STRING) & text.rlike(DECIMAL_NUMBER), F.trim(text).try_cast("double")
     )
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def whole_count(value: Column, name: str) -> Column:
@@ -141,8 +140,16 @@ def whole_count(value: Column, name: str) -> Column:
 
 
 def coerce_count(v: Column, name: str) -> Column:
-    """A count: a number or numeric text, zero when unusable, never fractional."""
-    return whole_count(F.coalesce(coerce_numeric(v), F.lit(0.0)), name)
+    """A count: a number or numeric text, zero when unusable, never fractional.
+
+    Whole numbers keep every digit that BIGINT holds.
+    """
+    kind = V.json_kind(v)
+    text = V.get(v, "$", "string")
+    exact = F.when(
+        ((kind == V.NUMBER) | (kind == V.STRING)) & text.rlike(WHOLE_NUMBER), F.regexp_replace(text, r"\s", "").try_cast("bigint")
+    )
+    return F.coalesce(exact, whole_count(F.coalesce(coerce_numeric(v), F.lit(0.0)), name))
 
 
 def coerce_coordinate(v: Column) -> Column:

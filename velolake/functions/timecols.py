@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # Formats of object names: landing stamp of raw snapshots and the UTC run
 # stamp of silver history files.
 SNAPSHOT_STAMP_FORMAT = "yyyy-MM-dd_HH-mm-ss"
-RUN_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
 
 def event_date(ts: Column) -> Column:
@@ -28,8 +27,3 @@ def lookback_cutoff(as_of, days: int) -> Column:
     if isinstance(as_of, (dt.date, str)):
         as_of = F.lit(str(as_of)).cast("date")
     return F.date_sub(as_of, days).cast("timestamp")
-
-
-def format_run_stamp(ts: Column, pattern: str = RUN_STAMP_FORMAT) -> Column:
-    """Sortable text stamp of a time, for object and run names."""
-    return F.date_format(ts, pattern)

@@ -8,6 +8,8 @@ JSON ``null`` gives a Variant null.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,15 +23,13 @@ OBJECT, ARRAY, STRING, NUMBER, BOOLEAN, NULL = (
 )
 
 
-# Closing element appended after the body: a string starting with a NUL
-# character, which feed text does not carry, so only a body built to match
-# it on purpose could fake the end of the document.
-_END_MARK_JSON = r"\u0000end"
-_END_MARK = "\x00end"
+# Closing element appended after the body, drawn anew by every process, so
+# that no body can be built to fake the end of the document.
+_END_MARK = uuid.uuid4().hex
 
 
 def _wrapped(body: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"' + _END_MARK_JSON + '"]')))
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"' + _END_MARK + '"]')))
 
 
 def _document_of(wrapped: Column) -> Column:
@@ -38,23 +38,15 @@ def _document_of(wrapped: Column) -> Column:
     return F.when((F.array_size(items) == 2) & ends_right, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def parse_document(body: Column) -> Column:
-    """Parse text holding exactly one JSON document; NULL when it does not.
+def with_document(df, body: str = "body", name: str = "doc"):
+    """Add the document that column ``body`` holds as ``name``; NULL when it is not exactly one.
 
     Spark's parser stops after the first complete value, so ``{"a": 1} junk``
     would parse. The body is therefore parsed as the first element of
     ``[<body>, "<end mark>"]``. Trailing text then breaks the syntax, a second
-    document or a stray ``]`` changes the element count or the last
-    element, and only text holding exactly one document yields two elements
-    ending in the mark. Duplicate keys and bare ``NaN`` are rejected by the
-    parser itself. In a DataFrame prefer :func:`with_document`, which parses
-    each body once.
-    """
-    return _document_of(_wrapped(body))
-
-
-def with_document(df, body: str = "body", name: str = "doc"):
-    """Add the parsed document of column ``body`` as ``name``, parsing once.
+    document or a stray ``]`` changes the element count or the last element,
+    and only text holding exactly one document yields two elements ending in
+    the mark. Duplicate keys and bare ``NaN`` are rejected by the parser.
 
     The wrapped text is parsed into one materialised column first; the
     document and its checks then read that column.

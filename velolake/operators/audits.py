@@ -152,7 +152,7 @@ def already_staged(silver_files: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
-def silver_load_preflight(silver_files: DataFrame, latest_name: str = "latest_data.parquet") -> DataFrame:
+def silver_load_preflight(silver_files: DataFrame, latest_name: str = "station-feed/latest_data.parquet") -> DataFrame:
     """Per waiting silver file: what loading it into staging would do.
 
     Silver files carry drifted types (epoch-microsecond times, counts as
@@ -172,7 +172,7 @@ def silver_load_preflight(silver_files: DataFrame, latest_name: str = "latest_da
         F.timestamp_micros(F.min("timestamp").cast("bigint")).alias("first_time"),
         F.timestamp_micros(F.max("timestamp").cast("bigint")).alias("last_time"),
     )
-    is_latest = F.regexp_extract("file_name", r"([^/]*)$", 1) == latest_name
+    is_latest = F.col("file_name") == latest_name
     return per_file.select(
         "file_name",
         "rows",

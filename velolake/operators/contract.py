@@ -353,11 +353,6 @@ def contract_violations(docs: DataFrame, contract: FeedContract, keep=()) -> Dat
     )
 
 
-def accepted_documents(docs: DataFrame, contract: FeedContract) -> DataFrame:
-    """Rows whose body satisfies the contract; keeps the parsed ``doc``."""
-    return with_verdict(docs, contract).filter("accepted").drop("violations", "accepted")
-
-
 def quarantine_rows(checked: DataFrame) -> DataFrame:
     """Rejected rows of :func:`with_verdict` output, with their reasons."""
     return checked.filter(~F.col("accepted")).select(

@@ -8,7 +8,6 @@ one task holding the group.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from velolake.functions.timecols import week_start
@@ -49,14 +48,12 @@ def availability_quantiles(master: DataFrame, accuracy: int = 10_000) -> DataFra
 def heavy_hitters(staging: DataFrame, share: float = 0.01) -> DataFrame:
     """Stations holding at least ``share`` of all rows, with their counts.
 
-    One scan: exact per-station counts come from a partially aggregated
-    group-by (so a hot station costs one partial count per task), and the
-    total is summed over those per-station counts, one row per station,
-    never over the rows themselves.
+    Exact per-station counts come from a partially aggregated group-by, so a
+    hot station costs one partial count per task. The total is a scalar of
+    its own, which Parquet answers from its footers.
     """
     counts = staging.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    total = F.sum("rows_estimate").over(Window.partitionBy())
-    with_total = counts.withColumn("_total", total)
+    with_total = counts.withColumn("_total", staging.agg(F.count(F.lit(1))).scalar())
     return with_total.filter(F.col("rows_estimate") >= F.lit(share) * F.col("_total")).select(
         "station_id",
         "rows_estimate",

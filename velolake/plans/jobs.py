@@ -18,9 +18,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velolake.functions import cleaning as C
 from velolake.functions import variants as V
@@ -29,11 +29,14 @@ from velolake.operators.contract import FeedContract, quarantine_rows, with_verd
 from velolake.operators.merge import upsert
 from velolake.operators.stations import clean_stations
 from velolake.operators.utilization import station_utilization_weekly
-from velolake.schemas import STAGING_COLUMNS
+from velolake.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from velolake.sources.tables import Lake, path_exists
 
-# Base name of the silver file that repeats the newest history batch.
-SILVER_LATEST_NAME = "latest_data.parquet"
+# Name of the silver file that repeats the newest history batch.
+SILVER_LATEST_NAME = "station-feed/latest_data.parquet"
+
+
+DOCUMENT_COLUMNS = ["source", "snapshot_name", "fetched_at", "body"]
 
 
 class ContractError(ValueError):
@@ -50,29 +53,34 @@ def run_stamp(at: dt.datetime | None = None) -> str:
     return at.astimezone(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
 
 
-def land_bronze(lake: Lake, docs: DataFrame, contract: FeedContract, on_error: str = "quarantine") -> DataFrame:
+def land_bronze(
+    lake: Lake, docs: DataFrame, contract: FeedContract, on_error: str = "quarantine", load_id: str | None = None
+) -> DataFrame:
     """Validate ``docs`` and land them; returns the checked documents.
 
     ``on_error="fail"`` raises :class:`ContractError` before anything is
     written when any document is rejected; ``"quarantine"`` sets rejected
     documents aside with their reasons so that one bad feed cannot block
-    the rest. The returned frame (persisted; call ``unpersist`` when done)
-    carries the parsed ``doc`` and ``accepted`` for later steps.
+    the rest. Every document is checked once: the outcome is written below
+    ``_checked`` and read back from there. The returned frame carries the
+    parsed ``doc`` and ``accepted`` for later steps.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    checked = with_verdict(docs, contract).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = with_verdict(docs, contract)
     if on_error == "fail":
         rejected = checked.filter(~F.col("accepted"))
         if not rejected.isEmpty():
             first = rejected.select("snapshot_name", "violations").first()
-            checked.unpersist()
             raise ContractError(f"{first['snapshot_name']} breaks the feed contract: {first['violations'][:5]}")
     lake.create_tables(("bronze", "quarantine"))
-    accepted = checked.filter("accepted").select("source", "snapshot_name", "fetched_at", "body")
-    lake.append("bronze", accepted)
-    lake.append("quarantine", quarantine_rows(checked))
-    return checked
+    load_id = load_id or run_stamp()
+    path = f"{lake.root}/_checked/load_id={load_id}"
+    checked.select(*DOCUMENT_COLUMNS, "violations", "accepted").write.mode("overwrite").parquet(path)
+    checked = lake.spark.read.parquet(path)
+    lake.append("bronze", checked.filter("accepted").select(*DOCUMENT_COLUMNS), load_id)
+    lake.append("quarantine", quarantine_rows(checked), load_id)
+    return V.with_document(checked)
 
 
 def fetch_and_land(
@@ -83,7 +91,7 @@ def fetch_and_land(
     The fetched documents are written to ``_fetched/run_id=<stamp>`` first
     and validation reads them back, so the body that is checked is exactly
     the body stored, and a retry of the landing does not poll again.
-    Returns the checked documents (persisted), as :func:`land_bronze` does.
+    Returns the checked documents, as :func:`land_bronze` does.
     """
     from velolake.sources.feed import as_landed_documents, fetch_documents
 
@@ -91,7 +99,7 @@ def fetch_and_land(
     fetched_path = f"{lake.root}/_fetched/run_id={stamp}"
     as_landed_documents(fetch_documents(endpoints)).write.mode("overwrite").parquet(fetched_path)
     docs = lake.spark.read.parquet(fetched_path)
-    return land_bronze(lake, docs, contract, on_error)
+    return land_bronze(lake, docs, contract, on_error, stamp)
 
 
 def write_silver(lake: Lake, rows: DataFrame, stamp: str) -> DataFrame:
@@ -110,9 +118,11 @@ def write_silver(lake: Lake, rows: DataFrame, stamp: str) -> DataFrame:
         .partitionBy("run_id")
         .parquet(history)
     )
-    batch = lake.spark.read.parquet(f"{history}/run_id={stamp}")
+    # A batch without rows leaves no folder of its own, so the whole history is read with its schema.
+    runs = lake.spark.read.schema(T.StructType([*STAGING_SCHEMA.fields, T.StructField("run_id", T.StringType())])).parquet(history)
+    batch = runs.filter(F.col("run_id") == stamp).select(*STAGING_COLUMNS)
     batch.write.mode("overwrite").parquet(lake.path("silver/latest"))
-    return lake.spark.read.parquet(f"{history}/run_id={stamp}")
+    return batch
 
 
 def record_metrics(lake: Lake, job: str, stamp: str, metrics: dict) -> None:
@@ -169,8 +179,7 @@ def silver_batch_rows(silver_files: DataFrame, latest_name: str = SILVER_LATEST_
     microsecond times become timestamps and whole-number counts become
     BIGINT; a fractional count fails the job.
     """
-    base = F.regexp_extract("file_name", r"([^/]*)$", 1)
-    rows = silver_files.filter(base != latest_name)
+    rows = silver_files.filter(F.col("file_name") != latest_name)
     typed = {
         "timestamp": F.timestamp_micros(F.col("timestamp").cast("bigint")),
         "free_bikes": C.whole_count(F.col("free_bikes").cast("double"), "free_bikes"),
@@ -180,9 +189,9 @@ def silver_batch_rows(silver_files: DataFrame, latest_name: str = SILVER_LATEST_
     return rows.select(*[typed.get(c, F.col(c)).alias(c) for c in STAGING_COLUMNS])
 
 
-def load_staging(lake: Lake, rows: DataFrame) -> None:
-    """Append a batch to staging by position; a missing table fails."""
-    lake.append("staging", rows.select(*STAGING_COLUMNS))
+def load_staging(lake: Lake, rows: DataFrame, load_id: str) -> None:
+    """Add a batch to staging under its load; a repeated load replaces itself, a missing table fails."""
+    lake.append("staging", rows.select(*STAGING_COLUMNS), load_id)
 
 
 def affected_dates(batch: DataFrame) -> list:
@@ -201,15 +210,13 @@ def merge_master(lake: Lake, dates: list | None = None) -> None:
     """
     staging = lake.read("staging")
     master = lake.read("master")
-    if dates is not None:
-        if not dates:
-            return
-        staging = staging.filter(F.col("event_date").isin(dates))
-        master = master.filter(F.col("event_date").isin(dates))
-    else:
-        staged_dates = staging.select("event_date").distinct()
-        master = master.join(staged_dates, "event_date", "left_semi")
-    merged = upsert(master.drop("event_date"), staging.drop("event_date"))
+    if dates is None:
+        dates = affected_dates(staging)
+    if not dates:
+        return
+    staging = staging.filter(F.col("event_date").isin(dates))
+    master = master.filter(F.col("event_date").isin(dates))
+    merged = upsert(master.drop("event_date"), staging.drop("event_date", "load_id"))
     lake.overwrite_partitions("master", merged)
 
 
@@ -229,22 +236,22 @@ def lake_run(
     days: int = 7,
     threshold: float = 0.8,
     merge_all: bool = False,
+    stamp: str | None = None,
 ) -> DataFrame:
     """One run of all layers over a batch of newly landed documents.
 
     Validates and lands the documents (rejects quarantined, the run goes
     on), cleans every accepted one, stages the batch, merges master and
     replaces gold. ``merge_all`` merges every staged date (for a lake whose
-    staging holds rows never merged); otherwise only the batch's dates.
+    staging holds rows never merged); otherwise only the batch's dates. A
+    run repeated under its ``stamp`` replaces what it wrote before.
     """
+    stamp = stamp or run_stamp()
     lake.create_tables()
-    checked = land_bronze(lake, docs, contract, on_error="quarantine")
-    try:
-        batch = transform_silver(lake, checked.filter("accepted"))
-        load_staging(lake, batch)
-        merge_master(lake, None if merge_all else affected_dates(batch))
-    finally:
-        checked.unpersist()
+    checked = land_bronze(lake, docs, contract, on_error="quarantine", load_id=stamp)
+    batch = transform_silver(lake, checked.filter("accepted"), stamp)
+    load_staging(lake, batch, stamp)
+    merge_master(lake, None if merge_all else affected_dates(batch))
     return publish_gold(lake, as_of, days, threshold)
 
 
@@ -256,23 +263,20 @@ def weekly_run(
     days: int = 7,
     threshold: float = 0.8,
     merge_all: bool = False,
+    stamp: str | None = None,
 ) -> DataFrame:
     """The scheduled weekly run: only the newest accepted snapshot is cleaned.
 
     Validation comes first; when no document is accepted the run fails
     before writing anything.
     """
+    stamp = stamp or run_stamp()
+    latest_accepted(with_verdict(docs, contract))
     lake.create_tables()
-    checked = with_verdict(docs, contract).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        latest = latest_accepted(checked)
-        lake.append("bronze", checked.filter("accepted").select("source", "snapshot_name", "fetched_at", "body"))
-        lake.append("quarantine", quarantine_rows(checked))
-        batch = transform_silver(lake, latest)
-        load_staging(lake, batch)
-        merge_master(lake, None if merge_all else affected_dates(batch))
-    finally:
-        checked.unpersist()
+    checked = land_bronze(lake, docs, contract, load_id=stamp)
+    batch = transform_silver(lake, latest_accepted(checked), stamp)
+    load_staging(lake, batch, stamp)
+    merge_master(lake, None if merge_all else affected_dates(batch))
     return publish_gold(lake, as_of, days, threshold)
 
 

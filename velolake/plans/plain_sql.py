@@ -197,7 +197,7 @@ SELECT network_id, network_name, station_id, latitude, longitude,
        CAST(free_bikes AS BIGINT) AS free_bikes, CAST(empty_slots AS BIGINT) AS empty_slots,
        extra_uid, renting, "returning", has_ebikes, CAST(ebikes AS BIGINT) AS ebikes, snapshot_time
 FROM silver_batches
-WHERE regexp_extract(file_name, '([^/]*)$', 1) <> 'latest_data.parquet'
+WHERE file_name <> 'station-feed/latest_data.parquet'
 """
 
 POLL_TARGETS_SQL = r"""
@@ -316,14 +316,14 @@ FROM feed_endpoints e LEFT JOIN s ON e.source = s.source
 
 SILVER_LOAD_PREFLIGHT_SQL = """
 SELECT file_name, CAST(count(*) AS BIGINT) AS rows,
-       regexp_extract(file_name, '([^/]*)$', 1) = 'latest_data.parquet' AS latest_copy,
+       file_name = 'station-feed/latest_data.parquet' AS latest_copy,
        CAST(count_if(coalesce(free_bikes, 0) <> floor(coalesce(free_bikes, 0))
                      OR coalesce(empty_slots, 0) <> floor(coalesce(empty_slots, 0))
                      OR coalesce(ebikes, 0) <> floor(coalesce(ebikes, 0))) AS BIGINT) AS fractional_count_rows,
        CAST(count_if(station_id IS NULL OR "timestamp" IS NULL) AS BIGINT) AS missing_key_rows,
        make_timestamp(min("timestamp")) AS first_time,
        make_timestamp(max("timestamp")) AS last_time,
-       regexp_extract(file_name, '([^/]*)$', 1) <> 'latest_data.parquet'
+       file_name <> 'station-feed/latest_data.parquet'
          AND count_if(coalesce(free_bikes, 0) <> floor(coalesce(free_bikes, 0))
                       OR coalesce(empty_slots, 0) <> floor(coalesce(empty_slots, 0))
                       OR coalesce(ebikes, 0) <> floor(coalesce(ebikes, 0))) = 0 AS loads

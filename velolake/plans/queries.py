@@ -72,16 +72,14 @@ def contract_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Land the documents; return the rejected ones as quarantined."""
     lake = _run_lake(spark, "feed_quarantine")
-    checked = jobs.land_bronze(lake, _table(spark, folder, "feed_docs"), FEED_CONTRACT, on_error="quarantine")
-    checked.unpersist()
-    return lake.read("quarantine").drop("fetch_date")
+    jobs.land_bronze(lake, _table(spark, folder, "feed_docs"), FEED_CONTRACT, on_error="quarantine")
+    return lake.read("quarantine").drop("fetch_date", "load_id")
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the documents; return the accepted ones as stored in bronze."""
     lake = _run_lake(spark, "bronze_ingest")
-    checked = jobs.land_bronze(lake, _table(spark, folder, "feed_docs"), FEED_CONTRACT, on_error="quarantine")
-    checked.unpersist()
+    jobs.land_bronze(lake, _table(spark, folder, "feed_docs"), FEED_CONTRACT, on_error="quarantine")
     return lake.read("bronze").select(*BRONZE_SCHEMA.fieldNames())
 
 
@@ -157,7 +155,7 @@ def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the waiting silver files to a staging table, each batch once."""
     lake = _run_lake(spark, "staging_load")
     lake.create_tables(("staging",))
-    jobs.load_staging(lake, jobs.silver_batch_rows(_table(spark, folder, "silver_batches")))
+    jobs.load_staging(lake, jobs.silver_batch_rows(_table(spark, folder, "silver_batches")), jobs.run_stamp())
     return lake.read("staging").select(*STAGING_COLUMNS)
 
 
@@ -202,7 +200,7 @@ def staging_day_layout(spark: SparkSession, folder: str) -> DataFrame:
     lake = _run_lake(spark, "staging_day_layout")
     lake.create_tables(("staging",))
     lake.overwrite_partitions("staging", _table(spark, folder, "station_staging").select(*STAGING_COLUMNS))
-    return lake.read("staging")
+    return lake.read("staging").drop("load_id")
 
 
 def merge_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,25 +301,25 @@ def weekly_run_latest_only(spark: SparkSession, folder: str, as_of=RUN_AS_OF, da
 def streaming_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land feed documents from a stream; return bronze as committed."""
     configure(spark)
-    root = new_run_dir(spark, "streaming_bronze_landing")
+    lake = _run_lake(spark, "streaming_bronze_landing")
     docs = streams.file_stream(spark, folder, _table(spark, folder, "feed_docs").schema, glob="feed_docs.parquet")
-    streams.land_stream(docs, f"{root}/bronze", f"{root}/quarantine", FEED_CONTRACT, f"{root}/_checkpoints")
-    return streams.read_file_sink(spark, f"{root}/bronze", BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
+    streams.land_stream(docs, lake, FEED_CONTRACT, f"{lake.root}/_checkpoints/land")
+    return lake.read("bronze").select(*BRONZE_SCHEMA.fieldNames())
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean streamed feed documents into staging; return staging."""
     configure(spark)
-    root = new_run_dir(spark, "incremental_ingest")
+    lake = _run_lake(spark, "incremental_ingest")
     docs = streams.file_stream(spark, folder, _table(spark, folder, "feed_docs").schema, glob="feed_docs.parquet")
-    streams.ingest_stream(docs, f"{root}/staging", f"{root}/quarantine", FEED_CONTRACT, f"{root}/_checkpoints")
-    return streams.read_file_sink(spark, f"{root}/staging", STAGING_SCHEMA).select(*STAGING_COLUMNS)
+    streams.ingest_stream(docs, lake, FEED_CONTRACT, f"{lake.root}/_checkpoints/ingest")
+    return lake.read("staging").select(*STAGING_COLUMNS)
 
 
-def incremental_upsert(spark: SparkSession, folder: str, files_per_batch: int = 32) -> DataFrame:
-    """Fold the staging table into master batch by batch; return master."""
-    lake = _bootstrapped(spark, folder, "incremental_upsert")
-    staged = streams.file_stream(spark, lake.path("staging"), STAGING_SCHEMA, max_files=files_per_batch)
+def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold observations into master batch by batch as they arrive; return master."""
+    lake = jobs.bootstrap_lake(_run_lake(spark, "incremental_upsert"), master=_table(spark, folder, "station_master"))
+    staged = streams.file_stream(spark, folder, STAGING_SCHEMA, glob="station_staging.parquet")
     streams.upsert_stream(lake, staged, f"{lake.root}/_checkpoints/upsert")
     return lake.read("master").select(*MASTER_COLUMNS)
 
@@ -332,7 +330,7 @@ def live_station_status(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "live_station_status")
     staged = streams.file_stream(spark, folder, STAGING_SCHEMA, glob="station_staging.parquet")
     streams.status_stream(staged, f"{root}/status", f"{root}/_checkpoints/status")
-    return spark.read.schema(STAGING_SCHEMA).parquet(f"{root}/status")
+    return streams.read_published(spark, f"{root}/status", STAGING_SCHEMA)
 
 
 def streaming_weekly_utilization(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
@@ -341,4 +339,4 @@ def streaming_weekly_utilization(spark: SparkSession, folder: str, threshold: fl
     root = new_run_dir(spark, "streaming_weekly_utilization")
     staged = streams.file_stream(spark, folder, STAGING_SCHEMA, glob="station_staging.parquet")
     streams.weekly_utilization_stream(staged, root, f"{root}/_checkpoints/weekly", threshold)
-    return spark.read.schema(GOLD_SCHEMA).parquet(f"{root}/weekly").select(*GOLD_SCHEMA.fieldNames())
+    return streams.read_published(spark, f"{root}/weekly", GOLD_SCHEMA).select(*GOLD_SCHEMA.fieldNames())

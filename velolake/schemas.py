@@ -70,13 +70,3 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("rules", T.ArrayType(T.StringType())),
     ]
 )
-
-# Typed view of a well-formed feed document, for building documents from rows.
-FEED_DOCUMENT_DDL = (
-    "network STRUCT<id: STRING, name: STRING, href: STRING, company: ARRAY<STRING>, "
-    "location: STRUCT<city: STRING, country: STRING, latitude: DOUBLE, longitude: DOUBLE>, "
-    "stations: ARRAY<STRUCT<id: STRING, name: STRING, latitude: DOUBLE, longitude: DOUBLE, "
-    "timestamp: STRING, free_bikes: BIGINT, empty_slots: BIGINT, "
-    "extra: STRUCT<uid: STRING, renting: BIGINT, returning: BIGINT, has_ebikes: BOOLEAN, "
-    "ebikes: BIGINT, last_updated: BIGINT>>>>"
-)

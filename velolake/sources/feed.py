@@ -10,6 +10,7 @@ read back as whole texts, never split.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,8 @@ def read_snapshot_files(spark: SparkSession, path: str, source: str) -> DataFram
     """Raw snapshot files below ``path`` as landed document rows.
 
     Each file is one document read whole; its landing time comes from the
-    stamp in its name. Raises when the folder holds no snapshot.
+    stamp in its name, and files whose names have none are passed over.
+    Raises when the folder holds no snapshot.
     """
     texts = spark.read.text(path, wholetext=True).select(
         F.col("value").alias("body"), F.col("_metadata.file_name").alias("file_name")
@@ -100,9 +102,9 @@ def read_snapshot_files(spark: SparkSession, path: str, source: str) -> DataFram
     docs = texts.select(
         F.lit(source).alias("source"),
         F.concat(F.lit("raw/"), F.col("file_name")).alias("snapshot_name"),
-        F.to_timestamp(stamp, SNAPSHOT_STAMP_FORMAT).alias("fetched_at"),
+        F.try_to_timestamp(stamp, F.lit(SNAPSHOT_STAMP_FORMAT)).alias("fetched_at"),
         "body",
-    )
+    ).filter("fetched_at IS NOT NULL")
     if docs.select("snapshot_name").isEmpty():
         raise FileNotFoundError(f"no snapshot found below {path}")
     return docs
@@ -115,14 +117,23 @@ def read_silver_files(spark: SparkSession, path: str, glob: str = "*.parquet") -
     ``*.parquet`` finds history files in sub-folders too. Each row carries
     its ``file_name`` relative to ``path``; see
     :func:`velolake.plans.jobs.silver_batch_rows` for loading them, which
-    skips the latest copy.
+    skips the latest copy. A count column may be whole in one file and
+    DOUBLE in the next: files of one schema are read together, and numbers
+    that differ in type become DOUBLE. The driver reads one footer per file.
     """
     root = path.rstrip("/") + "/"
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .parquet(path)
-    )
-    full = F.col("_metadata.file_path")
-    relative = F.regexp_replace(full, r"^.*?" + re.escape(root.split("://")[-1]), "")
-    return files.select(relative.alias("file_name"), *files.columns)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(path)
+    groups: dict[str, list[str]] = {}
+    for (name,) in listed.select("path").collect():
+        groups.setdefault(spark.read.parquet(name).schema.json(), []).append(name)
+    if not groups:
+        raise FileNotFoundError(f"no silver file below {path}")
+    tables = [spark.read.parquet(*names) for names in groups.values()]
+    kinds: dict[str, set[str]] = {}
+    for table in tables:
+        for column, kind in table.dtypes:
+            kinds.setdefault(column, set()).add(kind)
+    mixed = {column for column, found in kinds.items() if len(found) > 1 and found <= {"int", "bigint", "float", "double"}}
+    relative = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + re.escape(root.split("://")[-1]), "")
+    rows = [t.select(relative.alias("file_name"), *(F.col(c).cast("double").alias(c) if c in mixed else F.col(c) for c in t.columns)) for t in tables]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)

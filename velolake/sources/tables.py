@@ -2,14 +2,18 @@
 
 Layout below one lake root::
 
-    bronze/fetch_date=.../        accepted feed documents, body as text
-    quarantine/fetch_date=.../    rejected documents with their reasons
+    bronze/fetch_date=.../load_id=.../      accepted feed documents, body as text
+    quarantine/fetch_date=.../load_id=.../  rejected documents with their reasons
     silver/latest/                the newest cleaned batch (overwritten)
     silver/history/run_id=.../    every cleaned batch under its UTC run stamp
-    staging/event_date=.../       every loaded observation, repeats included
+    staging/event_date=.../load_id=.../     every loaded observation, repeats included
     master/event_date=.../        one row per observation key
     gold/                         weekly utilization, replaced each run
 
+Tables that loads append to keep each load, a batch run or a batch of a
+stream, in partitions of its own. A repeated load replaces its own rows, and
+streams and batch jobs share a table.
+
 Staging and master are partitioned by the observation's UTC date and sorted
 by station within each date, so merges and rollups read only the dates they
 need. Plain Parquet has no ``MERGE``; an upsert rewrites the affected date
@@ -63,17 +67,23 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 class TableSpec:
-    def __init__(self, name: str, schema: T.StructType, partition: str | None, cluster=()):
+    def __init__(self, name: str, schema: T.StructType, partition: str | None, cluster=(), by_load: bool = False):
         self.name = name
         self.schema = schema
         self.partition = partition
         self.cluster = tuple(cluster)
+        self.by_load = by_load
+
+    @property
+    def partitions(self) -> list[str]:
+        return [*([self.partition] if self.partition else []), *(["load_id"] if self.by_load else [])]
 
     @property
     def full_schema(self) -> T.StructType:
         if self.partition is None or self.partition in self.schema.fieldNames():
             return self.schema
-        return T.StructType(self.schema.fields + [T.StructField(self.partition, T.DateType())])
+        load = [T.StructField("load_id", T.StringType())] if self.by_load else []
+        return T.StructType([*self.schema.fields, T.StructField(self.partition, T.DateType()), *load])
 
 
 TABLES = {
@@ -81,13 +91,17 @@ TABLES = {
         "bronze",
         T.StructType([f for f in BRONZE_SCHEMA.fields if f.name != "fetch_date"]),
         "fetch_date",
+        by_load=True,
     ),
-    "quarantine": TableSpec("quarantine", QUARANTINE_SCHEMA, "fetch_date"),
-    "staging": TableSpec("staging", STAGING_SCHEMA, "event_date", ("station_id", "timestamp")),
+    "quarantine": TableSpec("quarantine", QUARANTINE_SCHEMA, "fetch_date", by_load=True),
+    "staging": TableSpec("staging", STAGING_SCHEMA, "event_date", ("station_id", "timestamp"), by_load=True),
     "master": TableSpec("master", MASTER_SCHEMA, "event_date", ("station_id", "timestamp")),
     "gold": TableSpec("gold", GOLD_SCHEMA, None),
 }
 
+# The load of rows that a table starts with.
+INITIAL_LOAD = "initial"
+
 # How each partitioned table derives its partition column.
 PARTITION_SOURCES = {"fetch_date": "fetched_at", "event_date": "timestamp"}
 
@@ -113,9 +127,7 @@ class Lake:
                 spec = TABLES[name]
                 empty = self.spark.createDataFrame([], spec.full_schema)
                 writer = empty.write.mode("errorifexists")
-                if spec.partition:
-                    writer = writer.partitionBy(spec.partition)
-                writer.parquet(self.path(name))
+                writer.partitionBy(*spec.partitions).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """The table with its partition column; fails when it is missing."""
@@ -124,10 +136,11 @@ class Lake:
         return self.spark.read.schema(TABLES[name].full_schema).parquet(self.path(name))
 
     # -- writes ------------------------------------------------------------
-    def _laid_out(self, name: str, df: DataFrame) -> DataFrame:
-        """Add the partition column and cluster rows by partition and key.
+    def _laid_out(self, name: str, df: DataFrame, load_id: str) -> DataFrame:
+        """Add the partition columns and cluster rows by partition and key.
 
-        A rebalance on the partition column sends each date to few tasks (so
+        Documents are written straight from the scan, as their bodies are too
+        large to shuffle. For observations, a rebalance on the partition column sends each date to few tasks (so
         a date gets few files) while adaptive execution splits a date that is
         too large across several tasks and merges small ones; no sampling
         pass re-runs the upstream plan. Within each task rows are sorted by
@@ -138,9 +151,10 @@ class Lake:
         if spec.partition is None:
             return df.select(*cols)
         out = df.select(*cols, F.to_date(F.col(PARTITION_SOURCES[spec.partition])).alias(spec.partition))
-        out = out.hint("rebalance", spec.partition)
+        if spec.by_load:
+            out = out.withColumn("load_id", F.lit(load_id))
         if spec.cluster:
-            out = out.sortWithinPartitions(spec.partition, *spec.cluster)
+            out = out.hint("rebalance", spec.partition).sortWithinPartitions(*spec.partitions, *spec.cluster)
         return out
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
@@ -154,16 +168,15 @@ class Lake:
             *[F.col(src).cast(f.dataType).alias(f.name) for src, f in zip(df.columns, spec.schema.fields)]
         )
 
-    def append(self, name: str, df: DataFrame, by_position: bool = True) -> None:
-        """Append rows to an existing table; a missing table fails the job."""
+    def append(self, name: str, df: DataFrame, load_id: str) -> None:
+        """Add the rows of a load to an existing table, by position; a missing table fails the job.
+
+        The same load appended again replaces its earlier rows.
+        """
         if not self.exists(name):
             raise FileNotFoundError(f"table {name} does not exist at {self.path(name)}")
-        rows = self.conform(name, df) if by_position else df
-        writer = self._laid_out(name, rows).write.mode("append")
-        spec = TABLES[name]
-        if spec.partition:
-            writer = writer.partitionBy(spec.partition)
-        writer.parquet(self.path(name))
+        writer = self._laid_out(name, self.conform(name, df), load_id).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*TABLES[name].partitions).parquet(self.path(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; others survive.
@@ -174,13 +187,14 @@ class Lake:
         """
         spec = TABLES[name]
         side = f"{self.root}/_pending/{name}-{uuid.uuid4().hex[:12]}"
-        laid = self._laid_out(name, df)
-        laid.write.mode("errorifexists").partitionBy(spec.partition).parquet(side)
-        staged = self.spark.read.schema(spec.full_schema).parquet(side)
+        laid = self._laid_out(name, df, INITIAL_LOAD)
+        laid.write.mode("errorifexists").partitionBy(*spec.partitions).parquet(side)
+        # A task may read several files of a date, so rows are sorted again.
+        staged = self.spark.read.schema(spec.full_schema).parquet(side).sortWithinPartitions(*spec.partitions, *spec.cluster)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(spec.partition)
+            .partitionBy(*spec.partitions)
             .parquet(self.path(name))
         )
         remove_own_folder(self.spark, side)
@@ -188,10 +202,8 @@ class Lake:
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table's rows as a whole."""
         spec = TABLES[name]
-        writer = self._laid_out(name, df).write.mode("overwrite")
-        if spec.partition:
-            writer = writer.partitionBy(spec.partition)
-        writer.parquet(self.path(name))
+        writer = self._laid_out(name, df, INITIAL_LOAD).write.mode("overwrite")
+        writer.partitionBy(*spec.partitions).parquet(self.path(name))
 
     def load(self, name: str, df: DataFrame) -> None:
         """Initialise a table from existing rows (for example a prior export)."""
