@@ -20,7 +20,7 @@ IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
 IS_PUNCTUATION = np.zeros(256, bool)
 IS_PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 #: Pieces whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def distinct_pieces(texts: Texts, whole: Sequence[bytes] = ()) -> tuple[np.ndarray, list[str], np.ndarray]:

@@ -117,9 +117,10 @@ def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows again, in slices whose texts have about ``size`` bytes, or one row if it is longer."""
+    """The rows again, in slices whose texts have about ``size`` bytes, or lists that many items, or one row if it is longer."""
     for batch in batches:
-        total = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        total = np.cumsum(pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         begin = 0
         while begin < batch.num_rows:
             done = total[begin - 1] if begin else 0

@@ -26,6 +26,10 @@ from velolake.llm.texts import Texts, chunks
 from velolake.llm.tokens import byte_symbols
 
 
+#: Ids decoded at a time.
+DECODED_TOGETHER = 1 << 20
+
+
 class PairMerger:
     """The merges of a tokenizer file."""
 
@@ -149,10 +153,10 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, ids: str = "token_ids",
         names = np.full(max(vocab.values()) + 2, None, object)
         names[[*vocab.values()]] = [*vocab]
         tokens = pa.array(names, pa.large_string())
-        for rows in batches:
+        known = pc.is_valid(tokens).to_numpy(zero_copy_only=False)
+        for rows in chunks(batches, ids, DECODED_TOGETHER):
             lists = pc.fill_null(rows[ids], pa.scalar([], rows[ids].type)) if rows[ids].null_count else rows[ids]
             flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            known = pc.is_valid(tokens).to_numpy(zero_copy_only=False)
             known_id = (flat >= 0) & (flat < len(names)) & known[np.clip(flat, 0, len(names) - 1)]
             counts = np.concatenate([[0], np.cumsum(known_id)])
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
