@@ -207,8 +207,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, recall: float
     Documents are linked if the Jaccard similarity of their sets of five-word runs
     reaches the threshold; ``class_id`` is the smallest ``doc_id`` that links lead
     to. Texts of fewer words are linked to equal ones only, and those without words
-    to none. Rows of one ``doc_id`` count as one document of the join, and rows
-    without one have no class and no links.
+    to none. Rows that repeat a ``doc_id`` count as copies and get one answer, and
+    rows without one have no class and no links.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "near-duplicates")
@@ -248,5 +248,5 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, recall: float
 
     known = sets.select(*of_set, "node", "copies").join(classes, "node", "left").join(links, "node", "left")
     known = known.select(*of_set, F.coalesce("component", "node").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    found = signatures.drop("tokens").join(known, of_set).select("doc_id", "class_id", "n_links")
+    found = signatures.drop("tokens").join(known, of_set).groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
     return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from velolake.llm.texts import IS_WORD, Texts, chunks, covered, mixed, window_hashes
 
 #: Documents that the cost and selectivity of the rules are measured on.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 REPEAT_WINDOW = 8
 
 IS_SYMBOL = np.isin(np.arange(256), [*b"#*$%&|<>"])
@@ -120,18 +120,13 @@ Rule = Callable[[Texts], np.ndarray]
 
 def ordered_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by rejections per second, highest first, as measured on the first rows."""
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches, "text"):
-            texts = Texts(rows["text"])
-            for number, rule in enumerate(rules):
-                began = time.perf_counter()
-                rejected = int(rule(texts).sum())
-                yield pa.RecordBatch.from_pydict({"rule": [number], "seconds": [time.perf_counter() - began], "rejected": [rejected]})
-
-    seen = docs.select("text").limit(sample_rows).mapInArrow(measured, "rule long, seconds double, rejected long")
-    gain = {rule: rejected / max(seconds, 1e-9) for rule, seconds, rejected in seen.groupBy("rule").sum("seconds", "rejected").collect()}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0))]
+    sample = Texts(pa.array([text for (text,) in docs.select("text").take(sample_rows)], pa.string()))
+    gain = {}
+    for rule in rules:
+        began = time.perf_counter()
+        rejected = int(rule(sample).sum())
+        gain[rule] = rejected / max(time.perf_counter() - began, 1e-9)
+    return sorted(rules, key=lambda rule: -gain[rule])
 
 
 def passes(texts: pa.Array, rules: Sequence[Rule], candidates: np.ndarray) -> np.ndarray:
