@@ -18,6 +18,8 @@ from velolake.llm.texts import Texts, chunks, window_hashes
 
 BITS = 20
 PASSES = 3
+#: Labelled texts whose features are computed at a time.
+FIT_TOGETHER = 500
 
 
 def features(texts: Texts, bits: int = BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,8 +40,11 @@ def fit(texts: list[str | None], labels: np.ndarray, bits: int = BITS, passes: i
     Both labels weigh by their share, so that a score is a probability. Without
     any labelled text every weight is zero and every score one half.
     """
-    text, cell, value = features(Texts(pa.array(texts, pa.string())), bits)
-    ends = np.searchsorted(text, np.arange(len(texts) + 1))
+    cells: list[np.ndarray] = []
+    for begin in range(0, len(texts), FIT_TOGETHER):
+        some = Texts(pa.array(texts[begin : begin + FIT_TOGETHER], pa.string()))
+        text, cell, _ = features(some, bits)
+        cells += np.split(cell.astype(np.int32), np.searchsorted(text, np.arange(1, len(some))))
     z, n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -49,8 +54,8 @@ def fit(texts: list[str | None], labels: np.ndarray, bits: int = BITS, passes: i
     order = np.random.default_rng(0)
     for _ in range(passes):
         for i in order.permutation(len(texts)):
-            at = np.append(cell[ends[i] : ends[i + 1]], 1 << bits)
-            x = np.append(value[ends[i] : ends[i + 1]], 1.0)
+            at = np.append(cells[i], 1 << bits)
+            x = np.append(np.full(len(cells[i]), 1 / np.sqrt(max(len(cells[i]), 1))), 1.0)
             w = weights(at)
             gradient = (sigmoid(w @ x) - labels[i]) * x
             squared = gradient * gradient
