@@ -82,8 +82,8 @@ def station_time(v: Column) -> Column:
     """Normalise a raw JSON time value: ``struct<outcome, ts>``.
 
     ``ts`` is set for ``ok`` and ``out_of_range``. A JSON number is reported
-    as ``numeric`` and never converted (see :func:`epoch_to_timestamp` for an
-    explicit unit).
+    as ``numeric`` and never converted (see :func:`epoch_time` for an explicit
+    unit).
     """
     kind = V.json_kind(v)
     text = normalized_time_text(V.get(v, "$", "string"))
@@ -101,15 +101,36 @@ def station_time(v: Column) -> Column:
     return F.struct(outcome.alias("outcome"), ts.alias("ts"))
 
 
-MICROS_PER_UNIT = {"s": 1_000_000, "ms": 1_000, "us": 1, "ns": 0.001}
+UNITS_PER_SECOND = {"s": 1, "ms": 1_000, "us": 1_000_000, "ns": 1_000_000_000}
 
 
-def epoch_to_timestamp(c: Column, unit: str) -> Column:
-    """Epoch number to timestamp with an explicit unit: s, ms, us or ns."""
-    if unit not in MICROS_PER_UNIT:
+def epoch_time(v: Column, unit: str) -> Column:
+    """A JSON number counted in ``unit`` (s, ms, us or ns) from 1970 as ``struct<outcome, ts>``.
+
+    The time is exact to the microsecond; smaller fractions are cut off.
+    """
+    if unit not in UNITS_PER_SECOND:
         raise ValueError(f"unknown epoch unit {unit!r}")
-    micros = c.cast("decimal(28,9)") * F.lit(MICROS_PER_UNIT[unit]).cast("decimal(10,3)")
-    return F.timestamp_micros(F.floor(micros).cast("bigint"))
+    per_second = UNITS_PER_SECOND[unit]
+    kind = V.json_kind(v)
+    number = V.get(v, "$", "decimal(38,18)")
+    # Within these bounds the arithmetic below cannot overflow.
+    plausible = F.when(number.between(0, 2 * VALID_TIME_TO_EPOCH * per_second), number)
+    whole = F.floor(plausible).cast("bigint")
+    if per_second > 1_000_000:
+        parts = per_second // 1_000_000
+        micros = F.call_function("div", whole, F.lit(parts))
+    else:
+        scale = 1_000_000 // per_second
+        micros = whole * scale + F.floor((plausible % 1).cast("decimal(19,18)") * scale)
+    ts = F.timestamp_micros(micros.cast("bigint"))
+    outcome = (
+        F.when(kind.isNull() | (kind == V.NULL), F.lit(TIME_ABSENT))
+        .when(kind != V.NUMBER, F.lit(TIME_UNPARSEABLE))
+        .when(F.coalesce(valid_time(ts), F.lit(False)), F.lit(TIME_OK))
+        .otherwise(F.lit(TIME_OUT_OF_RANGE))
+    )
+    return F.struct(outcome.alias("outcome"), ts.alias("ts"))
 
 
 DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"

@@ -23,7 +23,9 @@ def week_start(ts: Column) -> Column:
 
 
 def lookback_cutoff(as_of, days: int) -> Column:
-    """Midnight ``days`` days before ``as_of`` (a date, text or column)."""
+    """Midnight ``days`` days before ``as_of`` (a date, text or column; None: today, in UTC)."""
+    if as_of is None:
+        as_of = dt.datetime.now(dt.timezone.utc).date()
     if isinstance(as_of, (dt.date, str)):
         as_of = F.lit(str(as_of)).cast("date")
     return F.date_sub(as_of, days).cast("timestamp")

@@ -110,19 +110,24 @@ def station_values(docs: DataFrame) -> DataFrame:
     )
 
 
-def clean_stations(accepted: DataFrame, snapshot_time: Column | None = None) -> DataFrame:
+def clean_stations(accepted: DataFrame, snapshot_time: Column | None = None, epoch: tuple[str, str] | None = None) -> DataFrame:
     """Silver rows of accepted documents (with a parsed ``doc`` column).
 
     One row per station entry whose cleaned time lies in the valid range, in
     the declared staging schema. ``snapshot_time`` defaults to each
     document's ``fetched_at``, so reprocessing a document reproduces its rows
-    exactly and documents of one batch never tie.
+    exactly and documents of one batch never tie. ``epoch`` names a field of
+    the entry that holds its time as a number, and the unit (s, ms, us or ns),
+    as in ``("extra.last_updated", "s")``; the entry's time text is then not read.
     """
     if snapshot_time is None:
         snapshot_time = F.col("fetched_at")
     rows = explode_stations(accepted.withColumn("snapshot_time", snapshot_time), keep=("snapshot_time",))
     st = F.col("st")
     time_col, value_cols = _station_columns(id(accepted.sparkSession.sparkContext._jvm))
+    if epoch is not None:
+        field, unit = epoch
+        time_col = C.epoch_time(V.get(st, f"$.{field}"), unit)
     timed = V.materialize(rows, t=time_col)
     kept = timed.filter(F.col("t.outcome") == C.TIME_OK)
     out = kept.select(

@@ -36,8 +36,8 @@ def weekly_utilization(observations: DataFrame, threshold: float = 0.8) -> DataF
     )
 
 
-def filter_lookback(observations: DataFrame, as_of, days: int = 7, date_column: str | None = None) -> DataFrame:
-    """Rows from midnight ``days`` before ``as_of`` onward; no upper bound.
+def filter_lookback(observations: DataFrame, as_of=None, days: int = 7, date_column: str | None = None) -> DataFrame:
+    """Rows from midnight ``days`` before ``as_of`` (default: today) onward; no upper bound.
 
     When the table is partitioned by event date, pass ``date_column`` so the
     cutoff also prunes partitions, not only row groups.
@@ -50,7 +50,7 @@ def filter_lookback(observations: DataFrame, as_of, days: int = 7, date_column:
 
 
 def station_utilization_weekly(
-    master: DataFrame, as_of, days: int = 7, threshold: float = 0.8, date_column: str | None = None
+    master: DataFrame, as_of=None, days: int = 7, threshold: float = 0.8, date_column: str | None = None
 ) -> DataFrame:
     """The gold report: utilization of the weeks since the lookback cutoff."""
     return weekly_utilization(filter_lookback(master, as_of, days, date_column), threshold)

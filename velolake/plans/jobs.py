@@ -30,6 +30,7 @@ from velolake.operators.merge import upsert
 from velolake.operators.stations import clean_stations
 from velolake.operators.utilization import station_utilization_weekly
 from velolake.schemas import STAGING_COLUMNS, STAGING_SCHEMA
+from velolake.sources import feed
 from velolake.sources.tables import Lake, path_exists
 
 # Name of the silver file that repeats the newest history batch.
@@ -76,32 +77,58 @@ def land_bronze(
     lake.create_tables(("bronze", "quarantine"))
     load_id = load_id or run_stamp()
     path = f"{lake.root}/_checked/load_id={load_id}"
-    checked.select(*DOCUMENT_COLUMNS, "violations", "accepted").write.mode("overwrite").parquet(path)
+    checked.select(*docs.columns, "violations", "accepted").write.mode("overwrite").parquet(path)
     checked = lake.spark.read.parquet(path)
     lake.append("bronze", checked.filter("accepted").select(*DOCUMENT_COLUMNS), load_id)
     lake.append("quarantine", quarantine_rows(checked), load_id)
     return V.with_document(checked)
 
 
+def _fetched_once(lake: Lake, answers: DataFrame, stamp: str) -> DataFrame:
+    """What a run fetched, written before anything is checked; a retry reads it and does not poll again."""
+    path = f"{lake.root}/_fetched/run_id={stamp}"
+    if not path_exists(lake.spark, f"{path}/_SUCCESS"):
+        answers.write.mode("overwrite").parquet(path)
+    return lake.spark.read.parquet(path)
+
+
 def fetch_and_land(
     lake: Lake, endpoints: DataFrame, contract: FeedContract, on_error: str = "quarantine", stamp: str | None = None
 ) -> DataFrame:
     """Poll every enabled endpoint once, then validate and land what answered.
 
-    The fetched documents are written to ``_fetched/run_id=<stamp>`` first
-    and validation reads them back, so the body that is checked is exactly
-    the body stored, and a retry of the landing does not poll again.
-    Returns the checked documents, as :func:`land_bronze` does.
+    The body that is checked is exactly the body stored. Returns the checked
+    documents, as :func:`land_bronze` does.
     """
-    from velolake.sources.feed import as_landed_documents, fetch_documents
-
     stamp = stamp or run_stamp()
-    fetched_path = f"{lake.root}/_fetched/run_id={stamp}"
-    as_landed_documents(fetch_documents(endpoints)).write.mode("overwrite").parquet(fetched_path)
-    docs = lake.spark.read.parquet(fetched_path)
+    docs = _fetched_once(lake, feed.as_landed_documents(feed.fetch_documents(endpoints)), stamp)
     return land_bronze(lake, docs, contract, on_error, stamp)
 
 
+def fetch_sites(lake: Lake, sites: DataFrame, contract: FeedContract, stamp: str | None = None) -> DataFrame:
+    """Poll every enabled site once, land what the contract accepts, and report on each site.
+
+    ``sites`` has ``site_id``, ``source``, ``enabled`` and ``url``. The report
+    gives each polled site's ``outcome`` (``landed``, ``rejected`` or
+    ``failed``), ``body``, ``fetched_at`` and, unless it landed, ``reason``.
+    """
+    stamp = stamp or run_stamp()
+    answers = feed.fetch_addresses(sites.filter("enabled").select("site_id", "source", "url"))
+    fetched = _fetched_once(lake, answers.withColumn("snapshot_name", feed.snapshot_name(F.col("fetched_at"))), stamp)
+    checked = land_bronze(lake, fetched.filter("error IS NULL"), contract, load_id=stamp)
+    rules = F.array_join(F.array_distinct(F.transform("violations", lambda v: v["rule"])), ", ")
+    answered = checked.select(
+        "site_id",
+        "source",
+        F.when(F.col("accepted"), "landed").otherwise("rejected").alias("outcome"),
+        "body",
+        "fetched_at",
+        F.when(~F.col("accepted"), rules).alias("reason"),
+    )
+    failed = fetched.filter("error IS NOT NULL").select("site_id", "source", F.lit("failed").alias("outcome"), F.col("error").alias("reason"))
+    return answered.unionByName(failed, allowMissingColumns=True)
+
+
 def write_silver(lake: Lake, rows: DataFrame, stamp: str) -> DataFrame:
     """Write a cleaned batch as the latest batch and as history ``run_id=stamp``.
 
@@ -220,8 +247,8 @@ def merge_master(lake: Lake, dates: list | None = None) -> None:
     lake.overwrite_partitions("master", merged)
 
 
-def publish_gold(lake: Lake, as_of, days: int = 7, threshold: float = 0.8) -> DataFrame:
-    """Replace gold with the utilization of the weeks since the cutoff."""
+def publish_gold(lake: Lake, as_of=None, days: int = 7, threshold: float = 0.8) -> DataFrame:
+    """Replace gold with the utilization of the weeks since ``days`` before ``as_of`` (default: today)."""
     master = lake.read("master")
     gold = station_utilization_weekly(master, as_of, days, threshold, date_column="event_date")
     lake.replace("gold", gold)
@@ -232,7 +259,7 @@ def lake_run(
     lake: Lake,
     docs: DataFrame,
     contract: FeedContract,
-    as_of,
+    as_of=None,
     days: int = 7,
     threshold: float = 0.8,
     merge_all: bool = False,
@@ -259,7 +286,7 @@ def weekly_run(
     lake: Lake,
     docs: DataFrame,
     contract: FeedContract,
-    as_of,
+    as_of=None,
     days: int = 7,
     threshold: float = 0.8,
     merge_all: bool = False,

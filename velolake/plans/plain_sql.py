@@ -330,7 +330,31 @@ SELECT file_name, CAST(count(*) AS BIGINT) AS rows,
 FROM silver_batches GROUP BY file_name
 """
 
+EMPTY_FULL_EPISODES_SQL = """
+WITH r AS (SELECT station_id, 'empty' AS state, "timestamp" AS ts, free_bikes = 0 AS inside FROM station_master WHERE free_bikes IS NOT NULL
+           UNION ALL
+           SELECT station_id, 'full', "timestamp", empty_slots = 0 FROM station_master WHERE empty_slots IS NOT NULL),
+g AS (SELECT *, lead(ts) OVER w AS next_ts, count_if(NOT inside) OVER w AS outside_before FROM r
+      WINDOW w AS (PARTITION BY station_id, state ORDER BY ts)),
+e AS (SELECT station_id, state, min(ts) AS start_time, arg_max(struct_pack(t := next_ts), ts).t AS end_time, CAST(count(*) AS BIGINT) AS observations
+      FROM g WHERE inside GROUP BY station_id, state, outside_before)
+SELECT *, CAST(floor((epoch_us(end_time) - epoch_us(start_time)) / 1000000) AS BIGINT) AS duration_seconds FROM e
+"""
+
+STATION_USAGE_PROFILE_SQL = """
+WITH c AS (SELECT station_id, "timestamp", free_bikes - lag(free_bikes) OVER (PARTITION BY station_id ORDER BY "timestamp") AS change
+           FROM station_master WHERE free_bikes IS NOT NULL)
+SELECT m.station_id, CAST(isodow(m."timestamp") AS INTEGER) AS weekday, CAST(hour(m."timestamp") AS INTEGER) AS hour,
+       count(*) AS samples, avg(free_bikes) AS avg_free_bikes, avg(empty_slots) AS avg_empty_slots,
+       count(*) FILTER (free_bikes = 0) / count(*) AS empty_share, count(*) FILTER (empty_slots = 0) / count(*) AS full_share,
+       CAST(coalesce(sum(-change) FILTER (change < 0), 0) AS BIGINT) AS bikes_out,
+       CAST(coalesce(sum(change) FILTER (change > 0), 0) AS BIGINT) AS bikes_in
+FROM station_master m LEFT JOIN c USING (station_id, "timestamp") GROUP BY ALL
+"""
+
 QUERY_SQL = {
+    "empty_full_episodes": EMPTY_FULL_EPISODES_SQL,
+    "station_usage_profile": STATION_USAGE_PROFILE_SQL,
     "silver_load_preflight": SILVER_LOAD_PREFLIGHT_SQL,
     "staging_latest_versions": STAGING_LATEST_VERSIONS_SQL,
     "master_upsert": MASTER_UPSERT_SQL,

@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.operators import audits, feeds, merge, sketches, stations, utilization
+from velolake.operators import audits, feeds, merge, sketches, stations, usage, utilization
 from velolake.operators.contract import (
     FeedContract,
     contract_violations,
@@ -37,6 +37,7 @@ FEED_CONTRACT = FeedContract(network_id_pattern="^gotham-wheels$", network_name_
 # Report dates of the scheduled runs the queries reproduce.
 GOLD_AS_OF = dt.date(2025, 3, 10)
 RUN_AS_OF = dt.date(2025, 3, 31)
+FORECAST_FROM = dt.datetime(2025, 3, 3)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -151,6 +152,12 @@ def silver_latest_transform(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.transform_latest_silver(lake, checked).select(*STAGING_COLUMNS)
 
 
+def silver_epoch_times(spark: SparkSession, folder: str, field: str = "extra.last_updated", unit: str = "s") -> DataFrame:
+    """Clean every accepted document by a time that its stations give as a number."""
+    checked = with_verdict(_table(spark, folder, "feed_docs"), FEED_CONTRACT)
+    return stations.clean_stations(checked.filter("accepted"), epoch=(field, unit))
+
+
 def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the waiting silver files to a staging table, each batch once."""
     lake = _run_lake(spark, "staging_load")
@@ -234,6 +241,20 @@ def station_report_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audits.report_gaps(_table(spark, folder, "station_master"))
 
 
+def empty_full_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch in which a station stayed empty or full, and how long it lasted."""
+    return usage.state_episodes(_table(spark, folder, "station_master"))
+
+
+def station_usage_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.usage_profile(_table(spark, folder, "station_master"))
+
+
+def availability_forecast(spark: SparkSession, folder: str, cutoff=FORECAST_FROM) -> DataFrame:
+    """Free bikes to expect per station and hour in the week from ``cutoff``."""
+    return usage.availability_forecast(_table(spark, folder, "station_master"), cutoff)
+
+
 def partition_day_stats(spark: SparkSession, folder: str) -> DataFrame:
     return audits.partition_day_stats(_table(spark, folder, "station_master"))
 

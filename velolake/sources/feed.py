@@ -2,72 +2,72 @@
 
 Polling runs on the executors: the endpoint list becomes distinct addresses
 (see :func:`velolake.operators.feeds.poll_targets`), spread over tasks, each
-task fetching its share with ``mapInPandas``. ``file://`` addresses work
+task fetching its share a few at a time. ``file://`` addresses work
 offline. Raw snapshot files land as one JSON document per object and are
 read back as whole texts, never split.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+import urllib.request
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velolake.functions.timecols import SNAPSHOT_STAMP_FORMAT
 from velolake.operators.feeds import poll_targets
 
-FETCH_SCHEMA = (
-    "url string, sources array<string>, fetched_at timestamp, status int, body string, error string"
-)
+# Addresses whose answers a task holds at a time.
+FETCHED_TOGETHER = 8
 
 # Object name of a raw snapshot: a prefix, the landing stamp, a suffix.
 SNAPSHOT_PREFIX = "raw/station_status_"
 SNAPSHOT_SUFFIX = ".json"
 
 
-def _fetch_batches(timeout: float):
-    def fetch(batches):
-        import datetime as dt
-        import urllib.request
-
-        import pandas as pd
-
-        for pdf in batches:
-            rows = []
-            for url, sources in zip(pdf["url"], pdf["sources"]):
-                status, body, error = None, None, None
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout) as resp:
-                        status = getattr(resp, "status", None) or 200
-                        body = resp.read().decode("utf-8")
-                except Exception as exc:  # recorded per address, never fatal to the batch
-                    error = f"{type(exc).__name__}: {exc}"
-                rows.append(
-                    {
-                        "url": url,
-                        "sources": list(sources),
-                        "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_localize(None),
-                        "status": status,
-                        "body": body,
-                        "error": error,
-                    }
-                )
-            yield pd.DataFrame(rows, columns=["url", "sources", "fetched_at", "status", "body", "error"])
-
-    return fetch
-
-
-def fetch_documents(endpoints: DataFrame, partitions: int = 8, timeout: float = 30.0) -> DataFrame:
-    """Fetch every enabled endpoint's feed once, on the executors.
-
-    Returns one row per distinct address with the landing time, HTTP status,
-    body and error. The result should be materialised (written as bronze)
-    before validation so that the body checked is the body stored.
+def _answer(url: str | None, timeout: float) -> tuple:
+    """Landing time, status, body and error of one request; a failure is recorded, never raised."""
+    status, body, error = None, None, None
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
+            status = getattr(resp, "status", None) or 200
+            body = resp.read().decode("utf-8")
+    except Exception as exc:
+        error = f"{type(exc).__name__}: {exc}"
+    return dt.datetime.now(dt.timezone.utc), status, body, error
+
+
+def fetch_addresses(targets: DataFrame, partitions: int | None = None, timeout: float = 30.0) -> DataFrame:
+    """Fetch the ``url`` of every row on the executors; adds ``fetched_at``, ``status``, ``body`` and ``error``.
+
+    The rows are spread over ``partitions`` tasks (default: the session's
+    number of shuffle partitions). The result should be materialised before
+    validation so that the body checked is the body stored.
     """
-    targets = poll_targets(endpoints).select("url", "sources")
-    return targets.repartition(partitions, "url").mapInPandas(_fetch_batches(timeout), FETCH_SCHEMA)
+    added = T.StructType.fromDDL("fetched_at timestamp, status int, body string, error string")
+    kinds = [pa.timestamp("us", "UTC"), pa.int32(), pa.string(), pa.string()]
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for begin in range(0, rows.num_rows, FETCHED_TOGETHER):
+                some = rows.slice(begin, FETCHED_TOGETHER)
+                answers = zip(*(_answer(url, timeout) for url in some["url"].to_pylist()), strict=True)
+                columns = [pa.array(values, kind) for values, kind in zip(answers, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([*some.columns, *columns], [*some.schema.names, *added.fieldNames()])
+
+    partitions = partitions or int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return targets.repartition(partitions).mapInArrow(fetch, T.StructType([*targets.schema, *added]))
+
+
+def fetch_documents(endpoints: DataFrame, partitions: int | None = None, timeout: float = 30.0) -> DataFrame:
+    """Fetch every enabled endpoint's feed once; one row per distinct address."""
+    return fetch_addresses(poll_targets(endpoints).select("url", "sources"), partitions, timeout)
 
 
 def as_landed_documents(fetched: DataFrame) -> DataFrame:
@@ -121,13 +121,19 @@ def read_silver_files(spark: SparkSession, path: str, glob: str = "*.parquet") -
     DOUBLE in the next: files of one schema are read together, and numbers
     that differ in type become DOUBLE. The driver reads one footer per file.
     """
-    root = path.rstrip("/") + "/"
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(path)
+    names = [name for (name,) in listed.select("path").collect()]
+    if not names:
+        raise FileNotFoundError(f"no silver file below {path}")
+    return silver_files(spark, path, names)
+
+
+def silver_files(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The silver files ``names``, all below ``path``; see :func:`read_silver_files`."""
+    root = path.rstrip("/") + "/"
     groups: dict[str, list[str]] = {}
-    for (name,) in listed.select("path").collect():
+    for name in names:
         groups.setdefault(spark.read.parquet(name).schema.json(), []).append(name)
-    if not groups:
-        raise FileNotFoundError(f"no silver file below {path}")
     tables = [spark.read.parquet(*names) for names in groups.values()]
     kinds: dict[str, set[str]] = {}
     for table in tables:
