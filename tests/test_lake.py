@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 import velolake.plans.queries as Q
 from velolake.operators import merge, utilization
+from velolake.operators.audits import file_layout
 from velolake.operators.contract import with_verdict
 from velolake.operators.stations import clean_stations
 from velolake.plans import jobs
 from velolake.schemas import MASTER_COLUMNS, STAGING_COLUMNS
+from velolake.session import new_run_dir
 from velolake.sources.tables import Lake
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, spark_rows
@@ -173,3 +175,18 @@ def test_bodies_are_not_shuffled(spark, tmp_path):
     lake = _lake(spark, tmp_path)
     docs = spark.read.parquet(f"{_folder()}/feed_docs.parquet").select(*jobs.DOCUMENT_COLUMNS)
     assert "Exchange" not in lake._laid_out("bronze", docs, "a")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_weekly_merges_keep_files_apart_by_station(spark, sf0001):
+    """Many small ranges, so that dates are spread over several files."""
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lake = jobs.bootstrap_lake(Lake(spark, new_run_dir(spark, "layout")), master=spark.read.parquet(f"{sf0001}/station_master.parquet"))
+    jobs.merge_weekly(lake, spark.read.parquet(f"{sf0001}/station_staging.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", partitions)
+    found = file_layout(lake.read("master")).collect()
+    assert all(r.clustered and r.files * r.min_file_rows <= r.rows <= r.files * r.max_file_rows for r in found)
+    assert max(r.files for r in found) > 1
+    master = Q.master_upsert(spark, sf0001)
+    expected = master.groupBy(F.to_date("timestamp")).agg(F.count("*"), F.min("station_id"), F.max("station_id"))
+    assert sorted((r.event_date, r.rows, r.first_station_id, r.last_station_id) for r in found) == sorted(map(tuple, expected.collect()))

@@ -7,7 +7,7 @@ aggregates with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.operators.gaps import max_gap
@@ -183,3 +183,27 @@ def silver_load_preflight(silver_files: DataFrame, latest_name: str = "station-f
         "last_time",
         (~is_latest & (F.col("fractional_count_rows") == 0)).alias("loads"),
     )
+
+
+def file_layout(table: DataFrame, date_column: str = "event_date") -> DataFrame:
+    """Per date of a partitioned table on disk: its files, their sizes, and whether they are clustered by station.
+
+    A date is clustered if each of its files is in order of station and no
+    station range of a file reaches into that of another.
+    """
+    rows = table.select(date_column, "station_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    before = F.lag("station_id").over(Window.partitionBy(date_column, "file").orderBy("row"))
+    files = rows.withColumn("ordered", F.coalesce(before <= F.col("station_id"), F.lit(True))).groupBy(date_column, "file").agg(
+        F.count(F.lit(1)).alias("file_rows"), F.min("station_id").alias("first"), F.max("station_id").alias("last"), F.bool_and("ordered").alias("ordered")
+    )
+    ended = F.lag("last").over(Window.partitionBy(date_column).orderBy("first", "last"))
+    files = files.withColumn("apart", F.coalesce(ended <= F.col("first"), F.lit(True)))
+    return files.groupBy(date_column).agg(
+        F.sum("file_rows").alias("rows"),
+        F.min("first").alias("first_station_id"),
+        F.max("last").alias("last_station_id"),
+        F.count(F.lit(1)).alias("files"),
+        F.min("file_rows").alias("min_file_rows"),
+        F.max("file_rows").alias("max_file_rows"),
+        F.bool_and(F.col("ordered") & F.col("apart")).alias("clustered"),
+    )

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from velolake.functions import cleaning as C
 from velolake.functions import variants as V
-from velolake.functions.timecols import event_date
+from velolake.functions.timecols import event_date, week_start
 from velolake.operators.contract import FeedContract, quarantine_rows, with_verdict
 from velolake.operators.merge import upsert
 from velolake.operators.stations import clean_stations
@@ -247,6 +247,16 @@ def merge_master(lake: Lake, dates: list | None = None) -> None:
     lake.overwrite_partitions("master", merged)
 
 
+def merge_weekly(lake: Lake, observations: DataFrame) -> None:
+    """Stage and merge observations week by week, in the order in which they were transformed."""
+    week = week_start(F.col("snapshot_time"))
+    weeks = [start for (start,) in observations.select(week).distinct().collect()]
+    for start in sorted(weeks, key=lambda w: (w is not None, w)):
+        batch = observations.filter(week.eqNullSafe(F.lit(start)))
+        load_staging(lake, batch, f"week-{start}")
+        merge_master(lake, affected_dates(batch))
+
+
 def publish_gold(lake: Lake, as_of=None, days: int = 7, threshold: float = 0.8) -> DataFrame:
     """Replace gold with the utilization of the weeks since ``days`` before ``as_of`` (default: today)."""
     master = lake.read("master")

@@ -233,6 +233,13 @@ def master_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read("master").select(*MASTER_COLUMNS)
 
 
+def station_partition_layout_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How master's files lie after staging was merged week by week: one row per date."""
+    lake = jobs.bootstrap_lake(_run_lake(spark, "station_partition_layout_audit"), master=_table(spark, folder, "station_master"))
+    jobs.merge_weekly(lake, _table(spark, folder, "station_staging"))
+    return audits.file_layout(lake.read("master"))
+
+
 def station_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     return audits.latest_status(_table(spark, folder, "station_master"))
 

@@ -136,23 +136,26 @@ class Lake:
         return self.spark.read.schema(TABLES[name].full_schema).parquet(self.path(name))
 
     # -- writes ------------------------------------------------------------
+    def _with_partitions(self, name: str, df: DataFrame, load_id: str) -> DataFrame:
+        """The table's columns and those it is partitioned by."""
+        spec = TABLES[name]
+        out = df.select(*spec.schema.fieldNames())
+        if spec.partition is not None:
+            out = out.withColumn(spec.partition, F.to_date(F.col(PARTITION_SOURCES[spec.partition])))
+        return out.withColumn("load_id", F.lit(load_id)) if spec.by_load else out
+
     def _laid_out(self, name: str, df: DataFrame, load_id: str) -> DataFrame:
-        """Add the partition columns and cluster rows by partition and key.
+        """Cluster the rows of a load by partition and key.
 
         Documents are written straight from the scan, as their bodies are too
-        large to shuffle. For observations, a rebalance on the partition column sends each date to few tasks (so
-        a date gets few files) while adaptive execution splits a date that is
-        too large across several tasks and merges small ones; no sampling
-        pass re-runs the upstream plan. Within each task rows are sorted by
-        date, station and time, so files are clustered by station.
+        large to shuffle. For observations, a rebalance on the partition
+        column sends each date to few tasks (so a date gets few files) while
+        adaptive execution splits a date that is too large across several
+        tasks and merges small ones; no sampling pass re-runs the upstream
+        plan. Within each task rows are sorted by date, station and time.
         """
         spec = TABLES[name]
-        cols = spec.schema.fieldNames()
-        if spec.partition is None:
-            return df.select(*cols)
-        out = df.select(*cols, F.to_date(F.col(PARTITION_SOURCES[spec.partition])).alias(spec.partition))
-        if spec.by_load:
-            out = out.withColumn("load_id", F.lit(load_id))
+        out = self._with_partitions(name, df, load_id)
         if spec.cluster:
             out = out.hint("rebalance", spec.partition).sortWithinPartitions(*spec.partitions, *spec.cluster)
         return out
@@ -187,10 +190,8 @@ class Lake:
         """
         spec = TABLES[name]
         side = f"{self.root}/_pending/{name}-{uuid.uuid4().hex[:12]}"
-        laid = self._laid_out(name, df, INITIAL_LOAD)
-        laid.write.mode("errorifexists").partitionBy(*spec.partitions).parquet(side)
-        # A task may read several files of a date, so rows are sorted again.
-        staged = self.spark.read.schema(spec.full_schema).parquet(side).sortWithinPartitions(*spec.partitions, *spec.cluster)
+        df.select(*spec.schema.fieldNames()).write.mode("errorifexists").parquet(side)
+        staged = self._in_ranges(name, self.spark.read.schema(spec.schema).parquet(side))
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -199,11 +200,21 @@ class Lake:
         )
         remove_own_folder(self.spark, side)
 
+    def _in_ranges(self, name: str, df: DataFrame) -> DataFrame:
+        """Rows of a finished table in ranges of partition and key, so that files of one date hold stations of their own.
+
+        Finding the ranges reads ``df`` once more.
+        """
+        spec = TABLES[name]
+        out = self._with_partitions(name, df, INITIAL_LOAD)
+        order = [*spec.partitions, *spec.cluster]
+        return out.repartitionByRange(*order).sortWithinPartitions(*order)
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table's rows as a whole."""
         spec = TABLES[name]
-        writer = self._laid_out(name, df, INITIAL_LOAD).write.mode("overwrite")
-        writer.partitionBy(*spec.partitions).parquet(self.path(name))
+        laid = self._in_ranges(name, df) if spec.cluster else self._with_partitions(name, df, INITIAL_LOAD)
+        laid.write.mode("overwrite").partitionBy(*spec.partitions).parquet(self.path(name))
 
     def load(self, name: str, df: DataFrame) -> None:
         """Initialise a table from existing rows (for example a prior export)."""
