@@ -7,7 +7,9 @@ one task holding the group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.timecols import week_start
@@ -49,13 +51,16 @@ def heavy_hitters(staging: DataFrame, share: float = 0.01) -> DataFrame:
     """Stations holding at least ``share`` of all rows, with their counts.
 
     Exact per-station counts come from a partially aggregated group-by, so a
-    hot station costs one partial count per task. The total is a scalar of
-    its own, which Parquet answers from its footers.
+    hot station costs one partial count per task. At most ``1 / share``
+    stations can hold that much, so the greatest counts, with the total
+    above them all, are enough to pick from: one pass, and no task sees more.
     """
-    counts = staging.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    with_total = counts.withColumn("_total", staging.agg(F.count(F.lit(1))).scalar())
-    return with_total.filter(F.col("rows_estimate") >= F.lit(share) * F.col("_total")).select(
+    counts = staging.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
+    summed = counts.rollup("station_id").agg(F.sum("n").alias("rows_estimate"), F.grouping("station_id").alias("is_total"))
+    greatest = summed.orderBy(F.desc("rows_estimate"), F.desc("is_total")).limit(math.ceil(1 / share) + 1)
+    with_total = greatest.withColumn("total", F.max("rows_estimate").over(Window.partitionBy()))
+    return with_total.filter((F.col("is_total") == 0) & (F.col("rows_estimate") >= F.lit(share) * F.col("total"))).select(
         "station_id",
         "rows_estimate",
-        (F.col("rows_estimate") / F.col("_total")).alias("share_estimate"),
+        (F.col("rows_estimate") / F.col("total")).alias("share_estimate"),
     )
