@@ -137,19 +137,23 @@ DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 WHOLE_NUMBER = r"^\s*[+-]?\d+\s*\z"
 
 
-def coerce_numeric(v: Column) -> Column:
+def read_number(v: Column) -> Column:
     """A JSON number, or a string reading as one, as DOUBLE; else NULL.
 
     Text must be a decimal number, so ``NaN``, ``Infinity``, hexadecimal
-    numbers and type suffixes count as missing, as does a number too large
-    for DOUBLE. Booleans, objects and arrays are not numbers.
+    numbers and type suffixes count as missing. Booleans, objects and arrays
+    are not numbers. A number too large for DOUBLE reads as infinite.
     """
     kind = V.json_kind(v)
     text = V.get(v, "$", "string")
-    value = F.when(kind == V.NUMBER, V.get(v, "$", "double")).when(
+    return F.when(kind == V.NUMBER, V.get(v, "$", "double")).when(
         (kind == V.STRING) & text.rlike(DECIMAL_NUMBER), F.trim(text).try_cast("double")
     )
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
+def number_or_zero(number: Column) -> Column:
+    """A number as :func:`read_number` gives it; 0.0 when missing or infinite."""
+    return F.when(F.abs(number) < F.lit(float("inf")), number).otherwise(F.lit(0.0))
 
 
 def whole_count(value: Column, name: str) -> Column:
@@ -160,22 +164,15 @@ def whole_count(value: Column, name: str) -> Column:
     ).otherwise(value.cast("bigint"))
 
 
-def coerce_count(v: Column, name: str) -> Column:
+def coerce_count(v: Column, number: Column, name: str) -> Column:
     """A count: a number or numeric text, zero when unusable, never fractional.
 
-    Whole numbers keep every digit that BIGINT holds.
+    ``number`` is the column that holds :func:`read_number` of ``v``. Whole
+    numbers keep every digit that BIGINT holds.
     """
-    kind = V.json_kind(v)
-    text = V.get(v, "$", "string")
-    exact = F.when(
-        ((kind == V.NUMBER) | (kind == V.STRING)) & text.rlike(WHOLE_NUMBER), F.regexp_replace(text, r"\s", "").try_cast("bigint")
-    )
-    return F.coalesce(exact, whole_count(F.coalesce(coerce_numeric(v), F.lit(0.0)), name))
-
-
-def coerce_coordinate(v: Column) -> Column:
-    """A coordinate: a number or numeric text, 0.0 when unusable."""
-    return F.coalesce(coerce_numeric(v), F.lit(0.0))
+    text = F.when(number.isNotNull(), V.get(v, "$", "string"))
+    exact = F.when(text.rlike(WHOLE_NUMBER), F.regexp_replace(text, r"\s", "").try_cast("bigint"))
+    return F.coalesce(exact, whole_count(number_or_zero(number), name))
 
 
 def coerce_boolean(v: Column) -> Column:

@@ -22,6 +22,9 @@ OBJECT, ARRAY, STRING, NUMBER, BOOLEAN, NULL = (
     "null",
 )
 
+# Spark's name of a Variant's type, and the kind it is; all others are numbers.
+_KIND_OF_TYPE = ("OBJECT", OBJECT, "ARRAY", ARRAY, "STRING", STRING, "BOOLEAN", BOOLEAN, "VOID", NULL)
+
 
 # Closing element appended after the body, drawn anew by every process, so
 # that no body can be built to fake the end of the document.
@@ -90,17 +93,10 @@ def json_kind(v: Column) -> Column:
 
     SQL NULL (an absent key) stays NULL. Meant for leaves and small objects:
     the type name is derived from the value's schema, which walks the value.
+    A lookup reads the schema once, where a chain of conditions would repeat it.
     """
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(schema.startswith("OBJECT"), F.lit(OBJECT))
-        .when(schema.startswith("ARRAY"), F.lit(ARRAY))
-        .when(schema == "STRING", F.lit(STRING))
-        .when(schema == "BOOLEAN", F.lit(BOOLEAN))
-        .when(schema == "VOID", F.lit(NULL))
-        .otherwise(F.lit(NUMBER))
-    )
+    type_name = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    return F.when(v.isNotNull(), F.coalesce(F.try_element_at(F.create_map(*map(F.lit, _KIND_OF_TYPE)), type_name), F.lit(NUMBER)))
 
 
 def is_absent_or_null(v: Column) -> Column:

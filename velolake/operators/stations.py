@@ -77,20 +77,34 @@ def station_times(docs: DataFrame) -> DataFrame:
 
 @functools.lru_cache(maxsize=4)
 def _station_columns(jvm_id: int) -> tuple:
-    """Time outcome and coerced values of column ``st``, built once per JVM."""
+    """Time outcome, numbers and coerced values of column ``st``, built once per JVM."""
     st = F.col("st")
-    return C.station_time(V.get(st, "$.timestamp")), tuple(coerced_values(st))
+    return C.station_time(V.get(st, "$.timestamp")), read_numbers(st), tuple(coerced_values(st))
+
+
+NUMBER_PATHS = {
+    "latitude": "$.latitude",
+    "longitude": "$.longitude",
+    "free_bikes": "$.free_bikes",
+    "empty_slots": "$.empty_slots",
+    "ebikes": "$.extra.ebikes",
+}
+
+
+def read_numbers(st: Column) -> Column:
+    """The numbers of a station entry, to be held in column ``numbers`` so that each is read once."""
+    return F.struct(*(C.read_number(V.get(st, path)).alias(name) for name, path in NUMBER_PATHS.items()))
 
 
 def coerced_values(st: Column) -> list:
-    """Typed station values as the silver layer reads them."""
+    """Typed station values as the silver layer reads them, given column ``numbers``."""
     extra = V.get(st, "$.extra")
     return [
-        C.coerce_coordinate(V.get(st, "$.latitude")).alias("latitude"),
-        C.coerce_coordinate(V.get(st, "$.longitude")).alias("longitude"),
-        C.coerce_count(V.get(st, "$.free_bikes"), "free_bikes").alias("free_bikes"),
-        C.coerce_count(V.get(st, "$.empty_slots"), "empty_slots").alias("empty_slots"),
-        C.coerce_count(V.get(extra, "$.ebikes"), "ebikes").alias("ebikes"),
+        *(C.number_or_zero(F.col(f"numbers.{name}")).alias(name) for name in ("latitude", "longitude")),
+        *(
+            C.coerce_count(V.get(st, NUMBER_PATHS[name]), F.col(f"numbers.{name}"), name).alias(name)
+            for name in ("free_bikes", "empty_slots", "ebikes")
+        ),
         C.coerce_boolean(V.get(extra, "$.renting")).alias("renting"),
         C.coerce_boolean(V.get(extra, "$.returning")).alias("returning"),
         C.coerce_boolean(V.get(extra, "$.has_ebikes")).alias("has_ebikes"),
@@ -100,8 +114,8 @@ def coerced_values(st: Column) -> list:
 
 def station_values(docs: DataFrame) -> DataFrame:
     """Coerced counts, coordinates, flags and uid of each object entry."""
-    rows = _object_entries(docs)
     st = F.col("st")
+    rows = V.materialize(_object_entries(docs), numbers=read_numbers(st))
     return rows.select(
         *DOC_COLUMNS,
         F.col("position").cast("int").alias("position"),
@@ -124,13 +138,13 @@ def clean_stations(accepted: DataFrame, snapshot_time: Column | None = None, epo
         snapshot_time = F.col("fetched_at")
     rows = explode_stations(accepted.withColumn("snapshot_time", snapshot_time), keep=("snapshot_time",))
     st = F.col("st")
-    time_col, value_cols = _station_columns(id(accepted.sparkSession.sparkContext._jvm))
+    time_col, numbers, value_cols = _station_columns(id(accepted.sparkSession.sparkContext._jvm))
     if epoch is not None:
         field, unit = epoch
         time_col = C.epoch_time(V.get(st, f"$.{field}"), unit)
     timed = V.materialize(rows, t=time_col)
     kept = timed.filter(F.col("t.outcome") == C.TIME_OK)
-    out = kept.select(
+    out = V.materialize(kept, numbers=numbers).select(
         "network_id",
         "network_name",
         V.string_value(V.get(st, "$.id")).alias("station_id"),
