@@ -190,3 +190,14 @@ def test_weekly_merges_keep_files_apart_by_station(spark, sf0001):
     master = Q.master_upsert(spark, sf0001)
     expected = master.groupBy(F.to_date("timestamp")).agg(F.count("*"), F.min("station_id"), F.max("station_id"))
     assert sorted((r.event_date, r.rows, r.first_station_id, r.last_station_id) for r in found) == sorted(map(tuple, expected.collect()))
+
+
+def test_silver_records_how_many_entries_it_dropped(spark, tmp_path):
+    folder, lake = _folder(), _lake(spark, tmp_path)
+    checked = with_verdict(spark.read.parquet(f"{folder}/feed_docs.parquet"), Q.FEED_CONTRACT)
+    jobs.transform_silver(lake, checked.filter("accepted"), "some")
+    jobs.transform_silver(lake, checked.filter("doc IS NULL AND accepted"), "none")
+    report = Q.dropped_station_rows_report(spark, folder).selectExpr("sum(entries)", "sum(entries - kept)").first()
+    counted = spark.read.parquet(f"{lake.root}/_metrics/silver")
+    found = {row.run_id: (row.entries, row.dropped) for row in counted.collect()}
+    assert found == {"some": tuple(report), "none": (0, 0)}

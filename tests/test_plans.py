@@ -53,3 +53,14 @@ def test_gap_detection_collapses_copies_before_shuffling(spark):
 
 def test_heavy_hitters_scan_once(spark):
     assert _plan(Q.heavy_hitter_stations(spark, _folder())).count("FileScan") == 1
+
+
+def test_format_checks_parse_each_document_once(spark):
+    plan = _plan(Q.feed_format_violations(spark, _folder()))
+    assert plan.count("FileScan") == 1
+    assert plan.count("parseJson") == 1
+
+
+def test_duplicate_audit_does_not_join_by_key(spark):
+    plan = _plan(Q.staging_duplicate_audit(spark, _folder()))
+    assert "Join" not in plan

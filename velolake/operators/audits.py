@@ -23,25 +23,30 @@ def duplicate_audit(staging: DataFrame) -> DataFrame:
 
     Every step is an aggregation with map-side partial aggregation, so exact
     copies collapse before any shuffle and a stuck station repeating one
-    time in every load never gathers its rows in one task. The first load
-    of each key is a per-key aggregate joined back on the key, where
-    adaptive execution splits a hot key.
+    time in every load never gathers its rows in one task. A key was seen
+    before in every load but its first, so counting the keys that each load
+    brings first is enough, and no join by key is needed.
     """
     keys = list(OBSERVATION_KEY)
     distinct_rows = staging.groupBy(*staging.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_load_key = distinct_rows.groupBy("snapshot_time", *keys).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )
-    first_load = staging.groupBy(*keys).agg(F.min("snapshot_time").alias("_first"))
-    marked = per_load_key.join(first_load, keys).withColumn(
-        "_seen_before", F.col("snapshot_time") > F.col("_first")
-    )
-    return marked.groupBy("snapshot_time").agg(
-        F.sum("_rows").cast("bigint").alias("rows"),
-        (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("repeated_rows"),
+    loads = per_load_key.groupBy("snapshot_time").agg(
+        F.sum("_rows").alias("rows"),
+        (F.sum("_rows") - F.sum("_distinct")).alias("repeated_rows"),
         F.count(F.lit(1)).alias("keys"),
-        F.count_if("_seen_before").alias("keys_seen_before"),
+        F.lit(0).alias("first_keys"),
+    )
+    first_loads = staging.groupBy(*keys).agg(F.min("snapshot_time").alias("snapshot_time")).groupBy("snapshot_time").agg(
+        *(F.lit(0).alias(name) for name in ("rows", "repeated_rows", "keys")), F.count(F.lit(1)).alias("first_keys")
+    )
+    summed = loads.unionByName(first_loads).groupBy("snapshot_time").agg(
+        *(F.sum(name).cast("bigint").alias(name) for name in ("rows", "repeated_rows", "keys", "first_keys"))
     )
+    # Rows without a load time have no earlier load.
+    seen_before = F.when(F.col("snapshot_time").isNull(), 0).otherwise(F.col("keys") - F.col("first_keys"))
+    return summed.select("snapshot_time", "rows", "repeated_rows", "keys", seen_before.alias("keys_seen_before"))
 
 
 def stale_reports(staging: DataFrame, lag_seconds: int = 86_400) -> DataFrame:

@@ -395,36 +395,16 @@ def format_violations(docs: DataFrame) -> DataFrame:
     and network links without a URI scheme. Documents need only parse."""
     from velolake.operators.stations import parsed_documents
 
-    parsed = parsed_documents(docs)
-    href = V.get(F.col("doc"), "$.network.href")
-    href_text = V.string_value(href)
-    href_rows = parsed.select(
-        "source",
-        "snapshot_name",
-        "fetched_at",
-        F.lit("$.network.href").alias("path"),
-        F.lit("uri").alias("rule"),
-        href_text.alias("value"),
-    ).filter(F.col("value").isNotNull() & ~F.col("value").rlike(URI_SCHEME))
-    stations = parsed.select(
-        "source",
-        "snapshot_name",
-        "fetched_at",
-        F.posexplode(V.as_array(V.get(F.col("doc"), "$.network.stations"))).alias("pos", "st"),
-    )
-    ts = V.get(F.col("st"), "$.timestamp")
-    time_rows = (
-        stations.filter(V.is_object(F.col("st")))
-        .select(
-            "source",
-            "snapshot_name",
-            "fetched_at",
-            F.concat(F.lit("$.network.stations["), F.col("pos").cast("string"), F.lit("].timestamp")).alias(
-                "path"
-            ),
-            F.lit("date-time").alias("rule"),
-            V.string_value(ts).alias("value"),
-        )
-        .filter(F.col("value").isNotNull() & ~F.col("value").rlike(RFC3339_DATE_TIME))
-    )
-    return time_rows.unionByName(href_rows)
+    def finding(path: Column, rule: str, v: Column, pattern: str) -> Column:
+        text = V.string_value(v)
+        return F.when(~text.rlike(pattern), F.struct(path.alias("path"), F.lit(rule).alias("rule"), text.alias("value")))
+
+    def time_finding(st: Column, position: Column) -> Column:
+        path = F.concat(F.lit("$.network.stations["), position.cast("string"), F.lit("].timestamp"))
+        return finding(path, "date-time", V.get(st, "$.timestamp"), RFC3339_DATE_TIME)
+
+    doc = F.col("doc")
+    times = F.transform(V.as_array(V.get(doc, "$.network.stations")), time_finding)
+    links = F.array(finding(F.lit("$.network.href"), "uri", V.get(doc, "$.network.href"), URI_SCHEME))
+    found = F.array_compact(F.flatten(F.array_compact(F.array(times, links))))
+    return V.materialize(parsed_documents(docs), found=found).select("source", "snapshot_name", "fetched_at", F.inline("found"))

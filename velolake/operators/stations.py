@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from velolake.functions import cleaning as C
@@ -124,7 +124,12 @@ def station_values(docs: DataFrame) -> DataFrame:
     )
 
 
-def clean_stations(accepted: DataFrame, snapshot_time: Column | None = None, epoch: tuple[str, str] | None = None) -> DataFrame:
+def clean_stations(
+    accepted: DataFrame,
+    snapshot_time: Column | None = None,
+    epoch: tuple[str, str] | None = None,
+    counts: Observation | None = None,
+) -> DataFrame:
     """Silver rows of accepted documents (with a parsed ``doc`` column).
 
     One row per station entry whose cleaned time lies in the valid range, in
@@ -133,6 +138,7 @@ def clean_stations(accepted: DataFrame, snapshot_time: Column | None = None, epo
     exactly and documents of one batch never tie. ``epoch`` names a field of
     the entry that holds its time as a number, and the unit (s, ms, us or ns),
     as in ``("extra.last_updated", "s")``; the entry's time text is then not read.
+    ``counts`` observes the number of ``entries`` and of those ``dropped`` for their time.
     """
     if snapshot_time is None:
         snapshot_time = F.col("fetched_at")
@@ -143,6 +149,9 @@ def clean_stations(accepted: DataFrame, snapshot_time: Column | None = None, epo
         field, unit = epoch
         time_col = C.epoch_time(V.get(st, f"$.{field}"), unit)
     timed = V.materialize(rows, t=time_col)
+    if counts is not None:
+        dropped = F.count_if(F.col("t.outcome") != C.TIME_OK)
+        timed = timed.observe(counts, F.count(F.lit(1)).alias("entries"), dropped.alias("dropped"))
     kept = timed.filter(F.col("t.outcome") == C.TIME_OK)
     out = V.materialize(kept, numbers=numbers).select(
         "network_id",
@@ -161,16 +170,15 @@ def dropped_entry_counts(accepted: DataFrame) -> DataFrame:
     Counted per row with higher-order functions over the stations array, so
     repeated rows stay separate and nothing is shuffled.
     """
-    doc = F.col("doc")
-    stations = V.as_array(V.get(doc, "$.network.stations"))
+    stations = V.as_array(V.get(F.col("doc"), "$.network.stations"))
     outcomes = F.transform(stations, lambda st: C.station_time(V.get(st, "$.timestamp"))["outcome"])
 
     def count_of(*names):
-        return F.size(F.filter(outcomes, lambda o: o.isin(*names))).cast("bigint")
+        return F.size(F.filter("outcomes", lambda o: o.isin(*names))).cast("bigint")
 
-    return accepted.select(
+    return V.materialize(accepted, outcomes=outcomes).select(
         *DOC_COLUMNS,
-        F.size(stations).cast("bigint").alias("entries"),
+        F.size("outcomes").cast("bigint").alias("entries"),
         count_of(C.TIME_OK).alias("kept"),
         count_of(C.TIME_ABSENT).alias("dropped_absent"),
         count_of(C.TIME_EMPTY, C.TIME_UNPARSEABLE, C.TIME_NUMERIC).alias("dropped_unparseable"),

@@ -167,16 +167,9 @@ def transform_silver(lake: Lake, accepted: DataFrame, stamp: str | None = None)
     time. Returns the batch as written.
     """
     stamp = stamp or run_stamp()
-    obs = Observation("silver_entries")
-    stations = V.as_array(V.get(F.col("doc"), "$.network.stations"))
-    outcomes = F.transform(stations, lambda st: C.station_time(V.get(st, "$.timestamp"))["outcome"])
-    observed = accepted.observe(
-        obs,
-        F.coalesce(F.sum(F.size(stations)), F.lit(0)).alias("entries"),
-        F.coalesce(F.sum(F.size(F.filter(outcomes, lambda o: o != C.TIME_OK))), F.lit(0)).alias("dropped"),
-    )
-    batch = write_silver(lake, clean_stations(observed), stamp)
-    record_metrics(lake, "silver", stamp, obs.get)
+    counts = Observation("silver_entries")
+    batch = write_silver(lake, clean_stations(accepted, counts=counts), stamp)
+    record_metrics(lake, "silver", stamp, counts.get)
     return batch
 
 
