@@ -33,7 +33,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of the documents and their places in training sequences."""
+    """The pieces of the documents with their token ids and their places in training sequences."""
     return queries.pack(spark, docs)
 
 

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from velolake.llm.queries import tokenizer
 
 # The last columns have names that the stages use for their own.
 SCHEMA = "doc_id long, text string, lang string, source string, node long, kept string, members array<int>"
@@ -51,6 +54,13 @@ def test_stages_keep_clean_documents_and_their_columns(spark, rows, tmp_path):
     texts = {i: t for i, t, *_ in rows}
     assert cut[10] == texts[10] and len(cut[11]) < len(texts[11]) - 100
     assert docs.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").isEmpty()
+    # The packed pieces alone give back every text.
+    library, pieces = Tokenizer.from_str(tokenizer("byte_bpe_50k.json")), {}
+    for r in docs.where("doc_id IS NOT NULL AND doc_id != 1").orderBy("doc_id", "start").collect():
+        assert len(r.token_ids) == 4 * r.length
+        pieces[r.doc_id] = pieces.get(r.doc_id, []) + np.frombuffer(r.token_ids, "<u4").tolist()
+    left = {r.doc_id: r.text for r in before.where("doc_id IS NOT NULL AND doc_id != 1").collect()}
+    assert {i: library.decode(ids[:-1], skip_special_tokens=False) for i, ids in pieces.items()} == left
 
 
 def test_pipeline_takes_an_empty_table(spark, tmp_path):

@@ -41,15 +41,24 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into training sequences of 2048 tokens, one row for each piece."""
-    return pack(spark, table(spark, folder, "documents"))
+    """Pack all documents into training sequences of 2048 tokens: where each piece lies, and a checksum of its ids."""
+    pieces = _written_pieces(spark, table(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.place_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def pack(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Pack documents into training sequences of 2048 tokens, one row for each piece with its ids.
+
+    The pieces of a ``sequence_id`` in the order of ``offset`` are the sequence.
+    ``token_ids`` holds little-endian unsigned 32-bit integers.
+    """
+    return packing.place_pieces(_written_pieces(spark, docs)).select("doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset")
+
+
+def _written_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "pieces")
     packing.cut_documents(docs, tokenizer("byte_bpe_50k.json"), end_id=1).write.option("compression", "zstd").parquet(path)
-    pieces = spark.read.parquet(path).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.place_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return spark.read.parquet(path)
 
 
 def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
