@@ -162,6 +162,12 @@ def test_quality_rules_keep_prose_only(docs, empty):
     assert quality_rules.keep_good(docs).count() == 16 and quality_rules.judge_quality(empty).isEmpty()
 
 
+def test_a_short_line_may_come_again():
+    long = [f"A line of prose with number {i} that says something of its own" for i in range(3)]
+    texts = ["\n".join(["Read on", long[0], "Read on"]), "\n".join([long[0], "Read on", long[0]]), "\n".join(long), None]
+    assert quality_rules.repeated_lines(quality_model.Texts(pa.array(texts))).tolist() == [False, True, False, False]
+
+
 def test_models_learn_and_score_every_row(docs):
     good, bad = [f"good plain words {i}" for i in range(60)], [f"bad $$ spam {i}" for i in range(60)]
     weights = quality_model.fit(good + bad, np.array([1] * 60 + [0] * 60))

@@ -49,12 +49,17 @@ def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[filled], ends[filled], of[filled]
 
 
+def _repeats(texts: Texts, starts: np.ndarray, ends: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Marks the lines that equal an earlier line of their text."""
+    repeats = np.ones(len(of), bool)
+    repeats[np.unique(texts.hashes(starts, ends) ^ mixed(of.astype(np.uint64)), return_index=True)[1]] = False
+    return repeats
+
+
 def count_repeated_lines(texts: Texts) -> np.ndarray:
     """Lines with a word that equal an earlier line of their text."""
     starts, ends, of = _lines(texts)
-    keys = texts.hashes(starts, ends) ^ mixed(of.astype(np.uint64))
-    first = np.unique(keys, return_index=True)[1]
-    return np.bincount(of, minlength=len(texts)) - np.bincount(of[first], minlength=len(texts))
+    return np.bincount(of[_repeats(texts, starts, ends, of)], minlength=len(texts))
 
 
 def count_repeated_words(texts: Texts, window: int = REPEAT_WINDOW) -> np.ndarray:
@@ -98,8 +103,12 @@ def odd_words(texts: Texts) -> np.ndarray:
 
 
 def repeated_lines(texts: Texts) -> np.ndarray:
-    """Over 30% of the lines equal an earlier one."""
-    return 10 * count_repeated_lines(texts) > 3 * np.bincount(_lines(texts)[2], minlength=len(texts))
+    """Over 30% of the characters are in lines that equal an earlier one, so a short line may come again."""
+    starts, ends, of = _lines(texts)
+    before = np.concatenate([[0], np.cumsum(STARTS_CHARACTER[texts.data])])
+    characters, repeats = before[ends] - before[starts], _repeats(texts, starts, ends, of)
+    repeated = np.bincount(of[repeats], characters[repeats], len(texts))
+    return 10 * repeated > 3 * np.bincount(of, characters, len(texts))
 
 
 def few_letters(texts: Texts) -> np.ndarray:
