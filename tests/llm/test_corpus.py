@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from velolake.llm import cleaning, language, packing, quality_model, quality_rules, token_files, vector_search, word_bpe
+from velolake.llm import cleaning, language, packing, quality_model, quality_rules, repeated_bytes, token_files, vector_search, word_bpe
 from velolake.llm.near_duplicates import near_duplicate_groups
 from velolake.llm.repeated_bytes import remove_repeated_bytes
 from velolake.llm.repeated_words import remove_repeated_words
@@ -75,6 +75,26 @@ def test_repeated_bytes_match_brute_force(docs, empty):
     assert remove_repeated_bytes(empty).isEmpty()
 
 
+def test_a_passage_amid_different_text_is_not_sorted_in_one_shard(spark, monkeypatch):
+    rng = random.Random(3)
+    passage = "".join(rng.choices("abcdefgh ", k=90))
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=60)) + passage + "".join(rng.choices("abcdefgh ", k=60))) for i in range(5000)]
+    rows += [(5000 + i, "x" + t[10:]) for i, t in rows[:300]]
+    find = repeated_bytes.copies_of_earlier
+
+    def find_in_small_shards(text, counts, owner, length):
+        assert len(counts) < 2500
+        return find(text, counts, owner, length)
+
+    monkeypatch.setattr(repeated_bytes, "copies_of_earlier", find_in_small_shards)
+    found = {r.doc_id: r.kept.decode() for r in remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    first, want = {}, {}
+    for i, t in rows:
+        gone = {j for k in range(len(t) - 49) if first.setdefault(t[k : k + 50], i) < i for j in range(k, k + 50)}
+        want[i] = "".join(c for j, c in enumerate(t) if j not in gone)
+    assert found == want
+
+
 def test_rows_without_or_with_one_id_take_nothing_from_each_other(spark):
     text = " ".join(map(str, range(100)))
     rows = spark.createDataFrame([(5, text), (5, text), (None, text), (None, text)], "doc_id long, text string")

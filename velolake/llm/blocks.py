@@ -83,18 +83,42 @@ class Keys:
 
 def shared_keys(questions: DataFrame, level: int, width: str, earlier: bool) -> DataFrame:
     """Marks the keys of ``questions`` (block, shard, keys) that another block, or only an earlier one, also has."""
+    return questions.groupBy("shard").applyInArrow(lambda shard: mark_shared(shard, level, width, earlier), ANSWERS)
 
-    def answer(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("block")
-        rows = [np.frombuffer(k.as_buffer(), width) for k in shard["keys"]]
-        keys = np.concatenate(rows)
-        order = np.argsort(keys, kind="stable")
-        repeats = np.concatenate([[False], keys[order[1:]] == keys[order[:-1]]])
-        if not earlier:
-            repeats[:-1] |= repeats[1:].copy()
-        found = np.empty(len(keys), bool)
-        found[order] = repeats
-        bits = [np.packbits(x).tobytes() for x in np.split(found, np.cumsum([len(r) for r in rows])[:-1])]
-        return pa.table({"level": pa.array([level] * len(rows), pa.int32()), "block": shard["block"], "shard": shard["shard"], "found": pa.array(bits, pa.binary())})
-
-    return questions.groupBy("shard").applyInArrow(answer, ANSWERS)
+
+def mark_shared(shard: pa.Table, level: int, width: str, earlier: bool) -> pa.Table:
+    """The answers of one shard for :func:`shared_keys`."""
+    shard = shard.sort_by("block")
+    keys, order, repeats = _in_order(shard, width)
+    if not earlier:
+        repeats[:-1] |= repeats[1:].copy()
+    found = np.empty(len(keys), bool)
+    found[order] = repeats
+    return answered(shard, level, found, [k.as_buffer().size // np.dtype(width).itemsize for k in shard["keys"]])
+
+
+def mark_crowded(shard: pa.Table, level: int, width: str, most: int) -> pa.Table:
+    """Marks the keys behind which all blocks together may have over ``most`` contents.
+
+    ``bits`` has a byte for each key: how many bits the block's number of contents takes.
+    """
+    keys, order, repeats = _in_order(shard, width)
+    bits = np.concatenate([np.frombuffer(b.as_buffer(), np.uint8) for b in shard["bits"]])
+    begins = np.flatnonzero(~repeats)
+    total = np.add.reduceat(np.ldexp(1.0, bits[order].astype(np.int32)), begins)
+    found = np.empty(len(keys), bool)
+    found[order] = np.repeat(total > most, np.diff(np.append(begins, len(keys))))
+    return answered(shard, level, found, [b.as_buffer().size for b in shard["bits"]])
+
+
+def _in_order(shard: pa.Table, width: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All keys of a shard, their ascending order, and which of them in that order equal the one before."""
+    keys = np.concatenate([np.frombuffer(k.as_buffer(), width) for k in shard["keys"]])
+    order = np.argsort(keys, kind="stable")
+    return keys, order, np.concatenate([[False], keys[order[1:]] == keys[order[:-1]]])
+
+
+def answered(shard: pa.Table, level: int, found: np.ndarray, sizes: list[int]) -> pa.Table:
+    """What a shard sends back: to each row as many of the marks as ``sizes`` says."""
+    bits = [np.packbits(x).tobytes() for x in np.split(found, np.cumsum(sizes)[:-1])]
+    return pa.table({"level": pa.array([level] * len(bits), pa.int32()), "block": shard["block"], "shard": shard["shard"], "found": pa.array(bits, pa.binary())})

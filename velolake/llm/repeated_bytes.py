@@ -6,6 +6,10 @@ with one such part form a segment. Segments whose part occurs in several
 documents go to the shard of that part, where equal strings therefore meet. A
 shard sorts the suffixes of its distinct segments, and neighbours in that
 order with a common prefix of the wanted length are copies.
+
+Where many documents hold one passage amid different text, the segments across
+its edge share a part but differ. The strings of such crowded parts are dealt
+one by one, by a hash of the whole string, so that no shard gets them all.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from velolake.llm.blocks import ANSWERS, Keys, by_doc_id, in_blocks, shared_keys
+from velolake.llm.blocks import ANSWERS, Keys, answered, by_doc_id, in_blocks, mark_crowded, mark_shared
 from velolake.llm.repeated_words import least_within
 from velolake.llm.suffixes import common_prefixes, sorted_suffixes
 from velolake.llm.texts import Texts, covered, mixed
@@ -27,8 +31,12 @@ LONGEST_SEGMENT = 200
 STRETCH = 1 << 19
 #: Shards of segments for each block.
 SHARDS = 4
+#: A part with more distinct segments than this is crowded.
+CROWDED = 2000
 
 _HIGH = np.uint64(0xFFFFFFFF00000000)
+#: Levels of the answers: parts in several blocks, crowded parts, strings of segments, strings of crowded parts.
+SHARED_PART, CROWDED_PART, IN_SEGMENT, BY_HASH = range(4)
 
 
 def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -71,17 +79,60 @@ class _Segments:
         self.starts, self.parts = np.repeat(starts, pieces) + skipped, np.repeat(parts, pieces)
         self.counts = np.minimum(np.repeat(counts, pieces) - skipped, LONGEST_SEGMENT)
         self.rank = self.rank_of_text[texts.text_of(self.starts)]
-
-
-def _repeated(segments: _Segments, length: int, blocks: int, answers: pa.Table) -> tuple[np.ndarray, Keys]:
-    """The segments whose part occurs in several documents, and their distinct contents."""
+        self.length = length
+
+    def contents(self, which: np.ndarray) -> np.ndarray:
+        """A hash of the bytes of each of these segments."""
+        return self.texts.hashes(self.starts[which], self.starts[which] + self.counts[which] + self.length - 1)
+
+    def contents_of_parts(self, parts: Keys) -> np.ndarray:
+        """How many distinct segments each part has."""
+        out = np.bincount(parts.which, minlength=len(parts.first))
+        several = np.flatnonzero(out[parts.which] > 1)
+        first = several[np.unique(self.contents(several), return_index=True)[1]]
+        return np.where(out > 1, np.bincount(parts.which[first], minlength=len(out)), out)
+
+
+class _Strings:
+    """The segments of some numbers by their distinct contents, and the strings of those."""
+
+    def __init__(self, segments: _Segments, which: np.ndarray, shards: int):
+        self.segments, self.which = segments, which
+        self.contents = Keys(segments.parts[which] & _HIGH | segments.contents(which) >> np.uint64(32), shards)
+        self.first = which[self.contents.first]
+        self.counts = segments.counts[self.first]
+
+    def hashes(self, shards: int) -> Keys:
+        at = _ragged(self.segments.starts[self.first], self.counts)
+        return Keys(self.segments.texts.hashes(at, at + self.segments.length), shards)
+
+    def later(self, strings: Keys) -> np.ndarray:
+        """Marks the strings that a document of the block with a smaller rank has too."""
+        rank = np.repeat(self.segments.rank[self.first], self.counts)
+        least = np.full(len(strings.first), np.iinfo(np.int64).max)
+        np.minimum.at(least, strings.which, rank)
+        return rank > least[strings.which]
+
+    def gone(self, marks: np.ndarray) -> np.ndarray:
+        """Where strings start that go, by the marks of the strings of the distinct contents."""
+        segments, same = self.segments, self.contents.which
+        counts, begins = segments.counts[self.which], np.cumsum(self.counts) - self.counts
+        later = segments.rank[self.which] > segments.rank[self.first][same]
+        return _ragged(segments.starts[self.which], counts)[marks[_ragged(begins[same], counts)] | np.repeat(later, counts)]
+
+
+def _repeated(segments: _Segments, blocks: int, answers: pa.Table) -> tuple[_Strings, _Strings]:
+    """The segments whose part occurs in several documents: those to send whole, and those of crowded parts."""
     parts = Keys(segments.parts, blocks)
     several = np.zeros(len(parts.first), bool)
     several[parts.which[segments.rank != segments.rank[parts.first][parts.which]]] = True
-    alive = np.flatnonzero((parts.marked(answers.filter(pc.equal(answers["level"], 0))) | several)[parts.which])
-    starts = segments.starts[alive]
-    content = segments.texts.hashes(starts, starts + segments.counts[alive] + length - 1)
-    return alive, Keys(segments.parts[alive] & _HIGH | content >> np.uint64(32), SHARDS * blocks)
+    several |= parts.marked(_of_level(answers, SHARED_PART))
+    crowded = parts.marked(_of_level(answers, CROWDED_PART))
+    return tuple(_Strings(segments, np.flatnonzero((several & x)[parts.which]), SHARDS * blocks) for x in (~crowded, crowded))
+
+
+def _of_level(answers: pa.Table, level: int) -> pa.Table:
+    return answers.filter(pc.equal(answers["level"], level))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, whole_characters: bool = False) -> DataFrame:
@@ -104,44 +155,50 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, whole_characters: b
     def ask_parts(block: pa.Table) -> pa.Table:
         segments = _Segments(block, length)
         keys = Keys(segments.parts, blocks)
-        sent = keys.per_shard(lambda a, b: keys.distinct[a:b].astype("<u4").tobytes())
-        return pa.table({"block": block_number(segments, len(sent)), "shard": pa.array(keys.shards.astype(np.int32)), "keys": pa.array(sent, pa.binary())})
+        bits = np.frexp(segments.contents_of_parts(keys))[1].astype(np.uint8)
+        columns = {"keys": keys.per_shard(lambda a, b: keys.distinct[a:b].astype("<u4").tobytes()), "bits": keys.per_shard(lambda a, b: bits[a:b].tobytes())}
+        sent = {name: pa.array(values, pa.binary()) for name, values in columns.items()}
+        return pa.table({"block": block_number(segments, len(keys.shards)), "shard": pa.array(keys.shards.astype(np.int32)), **sent})
+
+    def judge_parts(shard: pa.Table) -> pa.Table:
+        return pa.concat_tables([mark_shared(shard, SHARED_PART, "<u4", earlier=False), mark_crowded(shard, CROWDED_PART, "<u4", CROWDED)])
 
     def ask_segments(block: pa.Table, answers: pa.Table) -> pa.Table:
         segments = _Segments(block, length)
-        alive, keys = _repeated(segments, length, blocks, answers)
-        first = alive[keys.first]
-        starts, counts, ranks = segments.starts[first], segments.counts[first], segments.rank[first]
+        whole, crowded = _repeated(segments, blocks, answers)
+        keys, strings = whole.contents, crowded.hashes(SHARDS * blocks)
+        starts, counts, ranks = segments.starts[whole.first], whole.counts, segments.rank[whole.first]
         data = segments.texts.data
         columns = {
             "counts": keys.per_shard(lambda a, b: counts[a:b].astype("<u2").tobytes()),
             "ranks": keys.per_shard(lambda a, b: ranks[a:b].astype("<u4").tobytes()),
             "text": keys.per_shard(lambda a, b: data[_ragged(starts[a:b], counts[a:b] + length - 1)].tobytes()),
+            "keys": [None] * len(keys.shards) + strings.per_shard(lambda a, b: strings.distinct[a:b].astype("<u8").tobytes()),
         }
-        sent = {name: pa.array(values, pa.binary()) for name, values in columns.items()}
-        return pa.table({"block": block_number(segments, len(keys.shards)), "shard": pa.array(keys.shards.astype(np.int32)), **sent})
+        shards = np.concatenate([keys.shards, strings.shards]).astype(np.int32)
+        sent = {name: pa.array(values + [None] * (len(shards) - len(values)), pa.binary()) for name, values in columns.items()}
+        return pa.table({"block": block_number(segments, len(shards)), "shard": pa.array(shards), **sent})
 
     def find_copies(shard: pa.Table) -> pa.Table:
-        counts = [np.frombuffer(x.as_buffer(), "<u2").astype(np.int64) for x in shard["counts"]]
-        owner = np.repeat(shard["block"].to_numpy().astype(np.int64), [len(c) for c in counts]) << 32
-        owner |= np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in shard["ranks"]]).astype(np.int64)
-        sizes = np.concatenate(counts)
-        found = copies_of_earlier(b"".join(shard["text"].to_pylist()), sizes, owner, length)
-        ends = np.cumsum([c.sum() for c in counts])[:-1]
-        bits = [np.packbits(x).tobytes() for x in np.split(found, ends)]
-        return pa.table({"level": pa.array([1] * len(bits), pa.int32()), "block": shard["block"], "shard": shard["shard"], "found": pa.array(bits, pa.binary())})
+        by_hash = shard["keys"].is_valid()
+        whole, strings = shard.filter(pc.invert(by_hash)), shard.filter(by_hash)
+        out = [mark_shared(strings, BY_HASH, "<u8", earlier=True)] if strings.num_rows else []
+        if whole.num_rows:
+            counts = [np.frombuffer(x.as_buffer(), "<u2").astype(np.int64) for x in whole["counts"]]
+            owner = np.repeat(whole["block"].to_numpy().astype(np.int64), [len(c) for c in counts]) << 32
+            owner |= np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in whole["ranks"]]).astype(np.int64)
+            found = copies_of_earlier(b"".join(whole["text"].to_pylist()), np.concatenate(counts), owner, length)
+            out.append(answered(whole, IN_SEGMENT, found, [c.sum() for c in counts]))
+        return pa.concat_tables(out)
 
     def remove(block: pa.Table, answers: pa.Table) -> pa.Table:
         segments = _Segments(block, length)
         texts, data = segments.texts, segments.texts.data
-        alive, keys = _repeated(segments, length, blocks, answers)
-        counts = segments.counts[alive]
-        distinct = counts[keys.first]
-        marks = keys.marked(answers.filter(pc.equal(answers["level"], 1)), distinct)
-        begins = np.cumsum(distinct) - distinct
-        later = segments.rank[alive] > segments.rank[alive][keys.first][keys.which]
-        gone = marks[_ragged(begins[keys.which], counts)] | np.repeat(later, counts)
-        gone = covered(_ragged(segments.starts[alive], counts)[gone], length, len(data))
+        whole, crowded = _repeated(segments, blocks, answers)
+        strings = crowded.hashes(SHARDS * blocks)
+        in_segment = whole.contents.marked(_of_level(answers, IN_SEGMENT), whole.counts)
+        by_hash = strings.marked(_of_level(answers, BY_HASH))[strings.which] | crowded.later(strings)
+        gone = covered(np.concatenate([whole.gone(in_segment), crowded.gone(by_hash)]), length, len(data))
         if whole_characters and len(data):
             characters = np.flatnonzero((data & 0xC0) != 0x80)
             gone = np.repeat(np.logical_or.reduceat(gone, characters), np.diff(np.append(characters, len(data))))
@@ -156,8 +213,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, whole_characters: b
             out = out.append_column(name, pa.array(column))
         return out
 
-    parts = shared_keys(dealt.groupBy("block").applyInArrow(ask_parts, "block int, shard int, keys binary"), 0, "<u4", earlier=False)
-    asked = dealt.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(ask_segments, "block int, shard int, counts binary, ranks binary, text binary")
+    parts = dealt.groupBy("block").applyInArrow(ask_parts, "block int, shard int, keys binary, bits binary").groupBy("shard").applyInArrow(judge_parts, ANSWERS)
+    asked = dealt.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(ask_segments, "block int, shard int, counts binary, ranks binary, text binary, keys binary")
     answers = parts.union(asked.groupBy("shard").applyInArrow(find_copies, ANSWERS))
     fields = [T.StructField("kept", T.BinaryType()), *(T.StructField(n, T.LongType()) for n in added[1:])]
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(remove, T.StructType([*clear.schema, *fields]))
