@@ -95,6 +95,15 @@ def test_a_passage_amid_different_text_is_not_sorted_in_one_shard(spark, monkeyp
     assert found == want
 
 
+def test_segments_of_one_part_are_told_apart_by_all_bits(monkeypatch):
+    texts = [c * 60 + "a passage that all of the texts have" + c * 60 for c in "bcdefg"]
+    block = pa.table({"doc_id": range(6), "text": texts, "block": [0] * 6})
+    segments = repeated_bytes._Segments(block, 50)
+    every = np.arange(len(segments.parts))
+    monkeypatch.setattr(segments, "contents", lambda which: which.astype(np.uint64))
+    assert len(set(segments.parts.tolist())) < len(every) == len(repeated_bytes._Strings(segments, every, 4).first)
+
+
 def test_rows_without_or_with_one_id_take_nothing_from_each_other(spark):
     text = " ".join(map(str, range(100)))
     rows = spark.createDataFrame([(5, text), (5, text), (None, text), (None, text)], "doc_id long, text string")

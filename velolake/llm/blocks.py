@@ -54,11 +54,14 @@ def by_doc_id(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 
 class Keys:
-    """The distinct keys of a block, in the order in which it asks about them."""
+    """The distinct keys of a block, in the order in which it asks about them.
 
-    def __init__(self, keys: np.ndarray, shards: int):
+    Keys are dealt into shards by their own value, or by that of ``dealt_by``, which equal keys share.
+    """
+
+    def __init__(self, keys: np.ndarray, shards: int, dealt_by: np.ndarray | None = None):
         distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        shard = (distinct >> np.uint64(32)) % np.uint64(shards)
+        shard = ((distinct if dealt_by is None else dealt_by[first]) >> np.uint64(32)) % np.uint64(shards)
         order = np.argsort(shard, kind="stable")
         #: Where each distinct key occurs first, and for every key its number among the distinct ones.
         self.first = first[order]

@@ -34,7 +34,6 @@ SHARDS = 4
 #: A part with more distinct segments than this is crowded.
 CROWDED = 2000
 
-_HIGH = np.uint64(0xFFFFFFFF00000000)
 #: Levels of the answers: parts in several blocks, crowded parts, strings of segments, strings of crowded parts.
 SHARED_PART, CROWDED_PART, IN_SEGMENT, BY_HASH = range(4)
 
@@ -98,7 +97,7 @@ class _Strings:
 
     def __init__(self, segments: _Segments, which: np.ndarray, shards: int):
         self.segments, self.which = segments, which
-        self.contents = Keys(segments.parts[which] & _HIGH | segments.contents(which) >> np.uint64(32), shards)
+        self.contents = Keys(segments.contents(which), shards, dealt_by=segments.parts[which])
         self.first = which[self.contents.first]
         self.counts = segments.counts[self.first]
 
