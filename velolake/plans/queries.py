@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.operators import audits, feeds, merge, sketches, stations, usage, utilization
+from velolake.operators import audits, feeds, merge, rebalancing, sketches, stations, usage, utilization
 from velolake.operators.contract import (
     FeedContract,
     contract_violations,
@@ -291,6 +291,17 @@ def gold_weekly_utilization(
     return lake.read("gold")
 
 
+def rebalancing_sources(
+    spark: SparkSession, folder: str, as_of=GOLD_AS_OF, days: int = 7, threshold: float = 0.8
+) -> DataFrame:
+    """For every frequently empty station, the nearest frequently full one to take bikes from."""
+    master = _table(spark, folder, "station_master")
+    path = f"{new_run_dir(spark, 'rebalancing_sources')}/stations"
+    weekly = utilization.station_utilization_weekly(master, as_of, days, threshold)
+    rebalancing.placed_stations(weekly, master).write.parquet(path)
+    return rebalancing.nearest_sources(spark.read.parquet(path))
+
+
 def gold_full_history(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Replace gold with every week in master; return it."""
     lake = _run_lake(spark, "gold_full_history")
