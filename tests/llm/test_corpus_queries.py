@@ -52,3 +52,9 @@ def test_every_document_is_packed(spark, folder, empty_folder):
     assert tokens[0] == tokens[1]
     assert pieces.where("start = 0").count() == queries.table(spark, folder, "documents").count()
     assert queries.packed_sequences(spark, empty_folder).isEmpty()
+
+
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(queries, "LANGUAGE_ROWS", 20)
+    rows = [(i, "a text", "rare" if i in (5, 6, 7) else "common") for i in range(5000)]
+    assert queries.language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == ["common", "rare"]

@@ -17,11 +17,11 @@ from velolake.llm.near_duplicates import near_duplicate_groups
 from velolake.llm.quality_rules import judge_quality
 from velolake.llm.repeated_bytes import remove_repeated_bytes
 from velolake.llm.repeated_words import remove_repeated_words
-from velolake.llm.samples import drawn, is_held_out
+from velolake.llm.samples import drawn, drawn_of_each, is_held_out
 from velolake.session import new_run_dir
 
-#: Labelled documents that the language model is fitted on.
-LANGUAGE_ROWS = 4000
+#: Labelled documents of each language that the language model is fitted on.
+LANGUAGE_ROWS = 1000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,7 +113,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model(docs: DataFrame) -> language.LanguageModel:
     """A model of the languages that the documents are labelled with."""
-    labelled = drawn(docs.where(~is_held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang"), LANGUAGE_ROWS)
+    labelled = drawn_of_each(docs.where(~is_held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang"), "lang", LANGUAGE_ROWS)
     sample = labelled.join(docs.select("doc_id", "text"), "doc_id").orderBy("doc_id", "lang", "text").toPandas()
     return language.fit(sample["text"].tolist(), sample["lang"].tolist())
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A model is fitted on this many labelled documents at most.
@@ -17,3 +17,12 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 def drawn(labelled: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
     """An even draw of at most ``rows`` rows, the same each time."""
     return labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+
+
+def drawn_of_each(labelled: DataFrame, label: str, rows: int) -> DataFrame:
+    """An even draw of at most ``rows`` rows of each label, the same each time.
+
+    Up to 1000 rows, Spark drops the others before it brings those of a label together.
+    """
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return labelled.withColumn("place", place).where(F.col("place") <= rows).drop("place")
