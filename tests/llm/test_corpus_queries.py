@@ -15,6 +15,8 @@ PER_DOCUMENT = [
     queries.near_duplicates,
     queries.quality_scores,
     queries.word_bpe_round_trip,
+    queries.token_alignment,
+    queries.document_token_counts,
 ]
 
 

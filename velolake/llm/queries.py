@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.llm import language, packing, quality_model, token_files, vector_search, word_bpe
+from velolake.llm import alignment, language, packing, quality_model, token_counts, token_files, vector_search, whitening, word_bpe
 from velolake.llm.near_duplicates import near_duplicate_groups
 from velolake.llm.quality_rules import judge_quality
 from velolake.llm.repeated_bytes import remove_repeated_bytes
@@ -123,3 +123,22 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     found = language.identify(docs.select("doc_id", "text"), language_model(docs))
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer lie over each other in each document."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return alignment.align_tokens(docs, tokenizer("byte_bpe_50k.json"), model)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it is over 1024 tokens."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json")).drop("text")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of each embedding, whose entries are rounded down to 1024ths."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", whitening.on_grid("embedding", 1024, 100_000).alias("x"))
+    return whitening.whiten(vectors).drop("x")

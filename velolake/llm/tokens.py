@@ -51,3 +51,9 @@ def byte_symbols(words: list[str]) -> list[str]:
 # Printable Latin-1 characters stand for themselves, all other bytes in order for the characters from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _SYMBOLS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE) if b != 0x0A}
+_BYTES = {0x100 + i: b for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def token_bytes(token: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return token.translate(_BYTES).encode("latin-1")
