@@ -1,10 +1,15 @@
 """Corpus queries over small tables made up for the tests, with missing ids, missing values and repeated rows."""
 
+import hashlib
+import zlib
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from velolake.llm import queries
-from tests.llm.test_corpus import texts
+from tests.llm.test_corpus import texts, tokenizer
 
 PER_DOCUMENT = [
     queries.quality_rules,
@@ -60,3 +65,22 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     monkeypatch.setattr(queries, "LANGUAGE_ROWS", 20)
     rows = [(i, "a text", "rare" if i in (5, 6, 7) else "common") for i in range(5000)]
     assert queries.language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == ["common", "rare"]
+
+
+def test_digests_of_ids_and_decoded_texts(spark, folder):
+    rows = [(r.doc_id, r.text or "") for r in queries.table(spark, folder, "documents").collect()]
+    order = lambda found: sorted(found, key=repr)
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+
+    words = Tokenizer.from_str(tokenizer("word_bpe_49k.json"))
+    words.no_truncation()
+    words.no_padding()
+    ids = [words.encode(text, add_special_tokens=False).ids for _, text in rows]
+    want = [(i, len(x), sha256(" ".join(map(str, x))), sha256(words.decode(x, skip_special_tokens=False))) for (i, _), x in zip(rows, ids, strict=True)]
+    assert order(map(tuple, queries.word_bpe_round_trip(spark, folder).collect())) == order(want)
+
+    pieces = Tokenizer.from_str(tokenizer("byte_bpe_50k.json"))
+    crc = lambda found: zlib.crc32(np.array(found, "<u4").tobytes())
+    files = [[*pieces.encode(text, add_special_tokens=False).ids, 2] for _, text in rows]
+    found = queries.token_file_documents(spark, folder).select("doc_id", "n_tokens", "ids_crc32").collect()
+    assert order(map(tuple, found)) == order((i, len(x), crc(x)) for (i, _), x in zip(rows, files, strict=True))

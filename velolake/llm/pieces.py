@@ -19,8 +19,9 @@ IS_LETTER = np.zeros(256, bool)
 IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
 IS_PUNCTUATION = np.zeros(256, bool)
 IS_PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
-#: Pieces whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Bytes of pieces and their tokens that a Python worker remembers before it starts afresh, and what each entry takes besides.
+REMEMBERED_BYTES = 64 << 20
+ENTRY_BYTES = 200
 
 
 def distinct_pieces(texts: Texts, whole: Sequence[bytes] = ()) -> tuple[np.ndarray, list[str], np.ndarray]:
@@ -59,15 +60,18 @@ class PieceEncoder:
         self.encode_new = encode_new
         self.whole = [x.encode() for x in whole]
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order (unsigned 32-bit), and where each text's ids begin and the last ends."""
         codes, pieces, begin = distinct_pieces(texts, self.whole)
-        if len(self.known) > REMEMBERED:
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         new = [p for p in pieces if p not in self.known]
         for piece, ids in zip(new, self.encode_new(new), strict=True):
-            self.known[piece] = np.array(ids, "<u4").tobytes()
+            self.known[piece] = found = np.array(ids, "<u4").tobytes()
+            self.known_bytes += len(piece) + len(found) + ENTRY_BYTES
         packed = [self.known[p] for p in pieces]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         table = np.frombuffer(b"".join(packed), "<u4")

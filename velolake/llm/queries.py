@@ -63,9 +63,8 @@ def _written_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents by words, decode the ids, and give digests of both."""
-    content = tokenizer("word_bpe_49k.json")
-    encoded = word_bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), content)
-    return word_bpe.decode_ids(encoded.drop("text"), content).select(
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return word_bpe.encode_and_decode(docs, tokenizer("word_bpe_49k.json")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -129,39 +129,70 @@ def word_encoder(tokenizer_json: str) -> PieceEncoder:
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Adds the token ids of every whole text as an array; a null or empty text has none."""
+    """Adds the token ids of every whole text as an array; a null or empty text has none.
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_json)
-        for rows in chunks(batches, text):
-            found, offsets = encoder.encode(Texts(rows[text]))
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int32)))
-            yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, ids])
-
-    return docs.mapInArrow(encoded, T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    A column named ``ids`` is replaced.
+    """
+    docs = docs.drop(ids)
+    schema = T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    return docs.mapInArrow(lambda batches: encoded(batches, tokenizer_json, text, ids), schema)
 
 
-def decode_ids(encoded: DataFrame, tokenizer_json: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
+def decode_ids(docs: DataFrame, tokenizer_json: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Adds the text of every array of ids: the tokens with a space between them, as the file names no decoder.
 
     Special tokens are kept. A null array gives an empty text, and an id outside the vocabulary nothing.
+    A column named ``text`` is replaced.
+    """
+    docs = docs.drop(text)
+    schema = T.StructType([*docs.schema, T.StructField(text, T.StringType())])
+    return docs.mapInArrow(lambda batches: decoded(batches, tokenizer_json, ids, text), schema)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Adds the ``token_ids`` of every whole text and what they are ``decoded`` to, both by one Python worker.
+
+    The text itself is left out. Columns of these names are replaced.
     """
+    docs = docs.select("text", *(c for c in docs.columns if c not in ("text", "token_ids", "decoded")))
+    schema = T.StructType([*docs.schema[1:], T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (rows.drop_columns("text") for rows in encoded(batches, tokenizer_json, "text", "token_ids"))
+        return decoded(found, tokenizer_json, "token_ids", "decoded")
+
+    return docs.mapInArrow(both, schema)
+
+
+def encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str, text: str, ids: str) -> Iterator[pa.RecordBatch]:
+    """The rows with the ids of their texts."""
+    encoder = word_encoder(tokenizer_json)
+    for rows in chunks(batches, text):
+        found, offsets = encoder.encode(Texts(rows[text]))
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int32)))
+        yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, ids])
+
+
+def decoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str, ids: str, text: str) -> Iterator[pa.RecordBatch]:
+    """The rows with the texts of their ids."""
+    tokens = token_names(tokenizer_json)
+    known = pc.is_valid(tokens).to_numpy(zero_copy_only=False)
+    for rows in chunks(batches, ids, DECODED_TOGETHER):
+        lists = pc.fill_null(rows[ids], pa.scalar([], rows[ids].type)) if rows[ids].null_count else rows[ids]
+        flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        known_id = (flat >= 0) & (flat < len(tokens)) & known[np.clip(flat, 0, len(tokens) - 1)]
+        counts = np.concatenate([[0], np.cumsum(known_id)])
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
+        words = pa.LargeListArray.from_arrays(pa.array(counts[ends]), tokens.take(pa.array(flat[known_id])))
+        texts = pc.binary_join(words, pa.scalar(" ", pa.large_string()))
+        yield pa.RecordBatch.from_arrays([*rows.columns, texts.cast(pa.string())], [*rows.schema.names, text])
+
+
+@functools.lru_cache(maxsize=2)
+def token_names(tokenizer_json: str) -> pa.Array:
+    """The token of each id, or null, and one null at the end."""
     content = json.loads(tokenizer_json)
     vocab = content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.full(max(vocab.values()) + 2, None, object)
-        names[[*vocab.values()]] = [*vocab]
-        tokens = pa.array(names, pa.large_string())
-        known = pc.is_valid(tokens).to_numpy(zero_copy_only=False)
-        for rows in chunks(batches, ids, DECODED_TOGETHER):
-            lists = pc.fill_null(rows[ids], pa.scalar([], rows[ids].type)) if rows[ids].null_count else rows[ids]
-            flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            known_id = (flat >= 0) & (flat < len(names)) & known[np.clip(flat, 0, len(names) - 1)]
-            counts = np.concatenate([[0], np.cumsum(known_id)])
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-            words = pa.LargeListArray.from_arrays(pa.array(counts[ends]), tokens.take(pa.array(flat[known_id])))
-            texts = pc.binary_join(words, pa.scalar(" ", pa.large_string()))
-            yield pa.RecordBatch.from_arrays([*rows.columns, texts.cast(pa.string())], [*rows.schema.names, text])
-
-    return encoded.mapInArrow(decoded, T.StructType([*encoded.schema, T.StructField(text, T.StringType())]))
+    names = np.full(max(vocab.values()) + 2, None, object)
+    names[[*vocab.values()]] = [*vocab]
+    return pa.array(names, pa.large_string())
