@@ -2,8 +2,10 @@
 on the real feed tables and on made-up documents covering every rule."""
 
 import collections
+import datetime as dt
 import json
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +16,8 @@ from tests import feed_rules as R
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, spark_rows
 from tests.made_up_docs import made_up_feed_rows
+from velolake.operators.contract import format_violations
+from velolake.plans.jobs import profile_feed
 
 
 def _rows(folder):
@@ -277,12 +281,22 @@ def test_station_directory(spark, feed):
     assert_same_rows(spark_rows(Q.station_directory(spark, folder)), expected, "directory")
 
 
-RFC3339 = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+RFC3339 = r"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}):(\d{2})(\.\d+)?(?:Z|[+-](\d{2}:\d{2}))"
 
 
-def test_format_violations(spark, feed):
-    import re
+def is_date_time(text):
+    found = re.fullmatch(RFC3339, text)
+    if not found:
+        return False
+    date, minute, second, _, offset = found.groups()
+    try:
+        dt.date.fromisoformat(date), dt.time.fromisoformat(minute), dt.time.fromisoformat(offset or "00:00")
+    except ValueError:
+        return False
+    return int(second) <= 60
+
 
+def test_format_violations(spark, feed):
     folder, rows = feed
     expected = []
     for r in rows:
@@ -296,6 +310,56 @@ def test_format_violations(spark, feed):
         if isinstance(net.get("stations"), list):
             for i, st in enumerate(net["stations"]):
                 if isinstance(st, dict) and isinstance(st.get("timestamp"), str):
-                    if not re.fullmatch(RFC3339, st["timestamp"]):
+                    if not is_date_time(st["timestamp"]):
                         expected.append((*_doc_key(r), f"$.network.stations[{i}].timestamp", "date-time", st["timestamp"]))
     assert_same_rows(spark_rows(Q.feed_format_violations(spark, folder)), expected, "formats")
+
+
+def test_impossible_dates_are_reported(spark):
+    times = ["2025-02-30T10:00:00Z", "2025-13-45T99:99:99Z", "2025-02-28T24:00:00Z", "2025-02-28T10:00:00+25:00", "2025-02-28T23:59:60Z", "2024-02-29 10:00:00.5+01:00"]
+    body = json.dumps({"network": {"stations": [{"timestamp": t} for t in times]}})
+    docs = spark.createDataFrame([("made-up", "a", None, body)], "source string, snapshot_name string, fetched_at timestamp, body string")
+    assert [r.value for r in format_violations(docs).collect()] == times[:4]
+
+
+def _walk(value, path="$"):
+    yield path, value
+    if isinstance(value, dict):
+        for key, below in value.items():
+            yield from _walk(below, f"{path}.{key}")
+    if isinstance(value, list):
+        for item in value:
+            yield from _walk(item, f"{path}[*]")
+
+
+def _expected_profile(bodies):
+    values, broken = collections.defaultdict(list), collections.Counter()
+    for body in bodies:
+        ok, doc = R.parse(body)
+        if ok:
+            for path, value in _walk(doc):
+                values[path].append(value)
+            broken.update(re.sub(r"\[\d+\]", "[*]", path) for path, _ in R.violations(body))
+    rules = {"$": False} | {"$." + place.rstrip("*").replace("[]", "[*]"): place.endswith("*") for place, *_ in R.PLACES}
+    for path in values.keys() | broken.keys():
+        found = values[path]
+        numbers = [float(v) for v in found if R.json_type(v) == R.NUMBER]
+        lengths = [len(v) for v in found if isinstance(v, str)]
+        holders = sum(isinstance(v, dict) for v in values[path.rpartition(".")[0]])
+        mismatch = "always_sent" if rules.get(path) and len(found) == holders else None
+        mismatch = "unlisted" if path not in rules else "violated" if broken[path] else mismatch
+        ranges = (min(x, default=None) if first else max(x, default=None) for x in (numbers, lengths) for first in (True, False))
+        yield (path, len(found), sorted({R.json_type(v) for v in found}), *ranges, broken[path], mismatch)
+
+
+def test_contract_profile(spark, feed):
+    folder, rows = feed
+    assert_same_rows(spark_rows(Q.feed_contract_profile(spark, folder)), list(_expected_profile(r["body"] for r in rows)), "profile")
+
+
+def test_profile_reaches_every_depth(spark):
+    deep = {"a": [[[{"b": {"c": [1, None, "x", {}, [], [{"d.e": True}]]}}]]]}
+    bodies = [json.dumps(deep), "[]", "3", "null", '{"network": {}}', '{"network": []}', "no document"]
+    docs = spark.createDataFrame([("made-up", str(i), None, b) for i, b in enumerate(bodies)], "source string, snapshot_name string, fetched_at timestamp, body string")
+    assert_same_rows(spark_rows(profile_feed(docs, Q.FEED_CONTRACT, levels=2)), list(_expected_profile(bodies)), "deep")
+    assert profile_feed(docs.limit(0), Q.FEED_CONTRACT).isEmpty()

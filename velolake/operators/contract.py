@@ -20,6 +20,7 @@ that behaviour. Formats are not enforced by the contract itself; see
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Optional
 
@@ -383,9 +384,11 @@ def violation_summary(docs: DataFrame, contract: FeedContract) -> DataFrame:
     )
 
 
-# RFC 3339 date-time: full date, 'T' or space, time with seconds, optional
-# fraction, then 'Z' or a +hh:mm / -hh:mm offset.
-RFC3339_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+# RFC 3339 date-time: full date, 'T' or space, time with seconds (60 in a leap
+# second), optional fraction, then 'Z' or an offset.
+RFC3339_DATE_TIME = (
+    r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:([0-5]\d|60)(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
+)
 # An absolute URI starts with a scheme such as 'https:'.
 URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 
@@ -395,16 +398,19 @@ def format_violations(docs: DataFrame) -> DataFrame:
     and network links without a URI scheme. Documents need only parse."""
     from velolake.operators.stations import parsed_documents
 
-    def finding(path: Column, rule: str, v: Column, pattern: str) -> Column:
+    def finding(path: Column, rule: str, v: Column, holds: Callable[[Column], Column]) -> Column:
         text = V.string_value(v)
-        return F.when(~text.rlike(pattern), F.struct(path.alias("path"), F.lit(rule).alias("rule"), text.alias("value")))
+        return F.when(text.isNotNull() & ~holds(text), F.struct(path.alias("path"), F.lit(rule).alias("rule"), text.alias("value")))
+
+    def is_date_time(text: Column) -> Column:
+        return text.rlike(RFC3339_DATE_TIME) & text.substr(1, 10).try_cast("date").isNotNull()
 
     def time_finding(st: Column, position: Column) -> Column:
         path = F.concat(F.lit("$.network.stations["), position.cast("string"), F.lit("].timestamp"))
-        return finding(path, "date-time", V.get(st, "$.timestamp"), RFC3339_DATE_TIME)
+        return finding(path, "date-time", V.get(st, "$.timestamp"), is_date_time)
 
     doc = F.col("doc")
     times = F.transform(V.as_array(V.get(doc, "$.network.stations")), time_finding)
-    links = F.array(finding(F.lit("$.network.href"), "uri", V.get(doc, "$.network.href"), URI_SCHEME))
+    links = F.array(finding(F.lit("$.network.href"), "uri", V.get(doc, "$.network.href"), lambda text: text.rlike(URI_SCHEME)))
     found = F.array_compact(F.flatten(F.array_compact(F.array(times, links))))
     return V.materialize(parsed_documents(docs), found=found).select("source", "snapshot_name", "fetched_at", F.inline("found"))

@@ -25,11 +25,13 @@ from pyspark.sql import types as T
 from velolake.functions import cleaning as C
 from velolake.functions import variants as V
 from velolake.functions.timecols import event_date, week_start
+from velolake.operators import profile
 from velolake.operators.contract import FeedContract, quarantine_rows, with_verdict
 from velolake.operators.merge import upsert
 from velolake.operators.stations import clean_stations
 from velolake.operators.utilization import station_utilization_weekly
 from velolake.schemas import STAGING_COLUMNS, STAGING_SCHEMA
+from velolake.session import new_run_dir
 from velolake.sources import feed
 from velolake.sources.tables import Lake, path_exists
 
@@ -84,6 +86,25 @@ def land_bronze(
     return V.with_document(checked)
 
 
+def profile_feed(docs: DataFrame, contract: FeedContract, levels: int = 8) -> DataFrame:
+    """What all documents that parse send, path by path, and where the contract does not fit it.
+
+    Documents nested deeper than ``levels`` are walked again with twice as many.
+    """
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "feed_profile")
+    checked = with_verdict(docs, contract).where("doc IS NOT NULL")
+    checked.select("doc", "violations").write.parquet(f"{path}/checked")
+    checked = spark.read.parquet(f"{path}/checked")
+    while True:
+        profile.path_profile(checked, levels).write.parquet(f"{path}/levels-{levels}")
+        found = spark.read.parquet(f"{path}/levels-{levels}")
+        if found.where("unread").isEmpty():
+            break
+        levels *= 2
+    return profile.contract_profile(found, checked.select(F.inline("violations")), contract.document())
+
+
 def _fetched_once(lake: Lake, answers: DataFrame, stamp: str) -> DataFrame:
     """What a run fetched, written before anything is checked; a retry reads it and does not poll again."""
     path = f"{lake.root}/_fetched/run_id={stamp}"

@@ -352,6 +352,36 @@ SELECT m.station_id, CAST(isodow(m."timestamp") AS INTEGER) AS weekday, CAST(hou
 FROM station_master m LEFT JOIN c USING (station_id, "timestamp") GROUP BY ALL
 """
 
+STATION_STATE_AT_SQL = """
+WITH span AS (SELECT min("timestamp") AS first, date_trunc('hour', max("timestamp")) AS last FROM station_master),
+moments AS (
+  SELECT unnest(generate_series(date_trunc('hour', first), last, INTERVAL 1 HOUR)) AS moment FROM span),
+stations AS (SELECT DISTINCT station_id FROM station_master)
+SELECT p.moment, p.station_id, m."timestamp" AS reported_at, m.free_bikes, m.empty_slots, m.renting, m."returning",
+       CAST(floor(epoch(p.moment) - epoch(m."timestamp")) AS BIGINT) AS age_seconds
+FROM (SELECT * FROM moments CROSS JOIN stations) p
+ASOF JOIN (SELECT DISTINCT * FROM station_master) m ON p.station_id = m.station_id AND p.moment >= m."timestamp"
+"""
+
+MASTER_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, "timestamp", snapshot_time ORDER BY {_NEWEST_FIRST}) AS rn
+    FROM station_staging) WHERE rn = 1),
+s AS (
+  SELECT *, row(free_bikes, empty_slots, ebikes, renting, "returning", has_ebikes) AS state, row_number() OVER k AS n FROM v
+  WINDOW k AS (PARTITION BY station_id, "timestamp" ORDER BY snapshot_time)),
+c AS (
+  SELECT s.*, f.network_id AS id1, f.network_name AS name1, f.latitude AS lat1, f.longitude AS lon1, f.extra_uid AS uid1
+  FROM s JOIN s f ON s.station_id = f.station_id AND s."timestamp" = f."timestamp" AND f.n = 1
+  LEFT JOIN s b ON s.station_id = b.station_id AND s."timestamp" = b."timestamp" AND b.n = s.n - 1
+  WHERE b.n IS NULL OR s.state IS DISTINCT FROM b.state)
+SELECT id1 AS network_id, name1 AS network_name, station_id, lat1 AS latitude, lon1 AS longitude, "timestamp", free_bikes,
+       empty_slots, uid1 AS extra_uid, renting, "returning", has_ebikes, ebikes, snapshot_time AS valid_from,
+       lead(snapshot_time) OVER (PARTITION BY station_id, "timestamp" ORDER BY snapshot_time) AS valid_to
+FROM c
+"""
+
 QUERY_SQL = {
     "empty_full_episodes": EMPTY_FULL_EPISODES_SQL,
     "station_usage_profile": STATION_USAGE_PROFILE_SQL,
@@ -386,4 +416,6 @@ QUERY_SQL = {
     "latest_snapshot_per_source": LATEST_SNAPSHOT_PER_SOURCE_SQL,
     "duplicate_landings": DUPLICATE_LANDINGS_SQL,
     "feed_landing_gaps": FEED_LANDING_GAPS_SQL,
+    "station_state_at": STATION_STATE_AT_SQL,
+    "master_history": MASTER_HISTORY_SQL,
 }

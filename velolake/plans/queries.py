@@ -13,8 +13,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from velolake.operators import audits, feeds, merge, rebalancing, sketches, stations, usage, utilization
+from velolake.operators import asof, audits, feeds, history, merge, rebalancing, sketches, stations, usage, utilization
 from velolake.operators.contract import (
     FeedContract,
     contract_violations,
@@ -89,6 +90,11 @@ def feed_format_violations(spark: SparkSession, folder: str) -> DataFrame:
     return format_violations(_table(spark, folder, "feed_docs"))
 
 
+def feed_contract_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What all documents really send, path by path, and where the contract does not fit it."""
+    return jobs.profile_feed(_table(spark, folder, "feed_docs"), FEED_CONTRACT)
+
+
 def latest_snapshot_per_source(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.latest_snapshot_per_source(_table(spark, folder, "feed_docs"))
 
@@ -244,6 +250,21 @@ def station_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     return audits.latest_status(_table(spark, folder, "station_master"))
 
 
+def station_state_at(spark: SparkSession, folder: str, seconds: int = 3600) -> DataFrame:
+    """Every station's last known status at each full hour, or other step of time."""
+    columns = ["free_bikes", "empty_slots", "renting", "returning"]
+    states = asof.states_on_grid(_table(spark, folder, "station_master"), "station_id", "timestamp", columns, seconds)
+    age = F.unix_micros("moment") - F.unix_micros("timestamp")
+    return states.select(
+        "moment", "station_id", F.col("timestamp").alias("reported_at"), *columns, F.floor(age / 1_000_000).cast("long").alias("age_seconds")
+    )
+
+
+def master_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that merges gave an observation, and from when to when master held it."""
+    return history.master_history(_table(spark, folder, "station_staging"))
+
+
 def station_report_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audits.report_gaps(_table(spark, folder, "station_master"))
 
