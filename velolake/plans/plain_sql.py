@@ -382,6 +382,13 @@ SELECT id1 AS network_id, name1 AS network_name, station_id, lat1 AS latitude, l
 FROM c
 """
 
+STATION_SILENCE_ALERTS_SQL = """
+WITH r AS (SELECT DISTINCT station_id, "timestamp" FROM station_staging),
+n AS (SELECT *, lead("timestamp") OVER (PARTITION BY station_id ORDER BY "timestamp") AS resumed_at FROM r)
+SELECT station_id, "timestamp" AS silent_since, "timestamp" + INTERVAL 3 HOUR AS overdue_at, resumed_at
+FROM n WHERE coalesce(resumed_at, (SELECT max("timestamp") FROM r)) - "timestamp" > INTERVAL 3 HOUR
+"""
+
 QUERY_SQL = {
     "empty_full_episodes": EMPTY_FULL_EPISODES_SQL,
     "station_usage_profile": STATION_USAGE_PROFILE_SQL,
@@ -418,4 +425,5 @@ QUERY_SQL = {
     "feed_landing_gaps": FEED_LANDING_GAPS_SQL,
     "station_state_at": STATION_STATE_AT_SQL,
     "master_history": MASTER_HISTORY_SQL,
+    "station_silence_alerts": STATION_SILENCE_ALERTS_SQL,
 }

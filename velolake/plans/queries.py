@@ -29,6 +29,7 @@ from velolake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, MASTER_COLUMNS, STAGING
 from velolake.session import configure, new_run_dir
 from velolake.sources.tables import Lake, read_table
 from velolake.streaming import jobs as streams
+from velolake.streaming import silences
 
 # The deployment's feed contract: the network served is "gotham-wheels",
 # whose reported name contains "Gotham Wheels"; every other rule is the
@@ -393,6 +394,15 @@ def live_station_status(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_published(spark, f"{root}/status", STAGING_SCHEMA)
 
 
+def station_silence_alerts(spark: SparkSession, folder: str, max_silence: dt.timedelta = dt.timedelta(hours=3)) -> DataFrame:
+    """Every silence of a station over ``max_silence``, followed on a staging stream; open ones have no end."""
+    configure(spark)
+    root = new_run_dir(spark, "station_silence_alerts")
+    staged = streams.file_stream(spark, folder, STAGING_SCHEMA, glob="station_staging.parquet")
+    silences.silence_stream(staged.select("station_id", "timestamp"), f"{root}/alerts", f"{root}/_checkpoints/alerts", max_silence)
+    return silences.read_alerts(spark, f"{root}/alerts", max_silence)
+
+
 def streaming_weekly_utilization(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Weekly utilization kept current from a staging stream."""
     configure(spark)
