@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import velolake.plans.queries as Q
+from velolake.functions import variants
 from velolake.operators import merge, utilization
 from velolake.operators.audits import file_layout
 from velolake.operators.contract import with_verdict
 from velolake.operators.stations import clean_stations
 from velolake.plans import jobs
 from velolake.schemas import MASTER_COLUMNS, STAGING_COLUMNS
-from velolake.session import new_run_dir
+from velolake.session import checkpoint_root, new_run_dir
+from velolake.sources.feed import read_silver_files
 from velolake.sources.tables import Lake
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, spark_rows
@@ -201,3 +203,25 @@ def test_silver_records_how_many_entries_it_dropped(spark, tmp_path):
     counted = spark.read.parquet(f"{lake.root}/_metrics/silver")
     found = {row.run_id: (row.entries, row.dropped) for row in counted.collect()}
     assert found == {"some": tuple(report), "none": (0, 0)}
+
+
+@pytest.mark.parametrize("run", [jobs.lake_run, jobs.weekly_run])
+def test_a_run_parses_each_body_once_and_keeps_it_once(spark, tmp_path, monkeypatch, run):
+    lake, parse, parses = _lake(spark, tmp_path), variants.with_document, []
+    monkeypatch.setattr(variants, "with_document", lambda *args, **named: parses.append(args) or parse(*args, **named))
+    docs = spark.read.parquet(f"{_folder('sf0.001')}/feed_docs.parquet")
+    run(lake, docs, Q.FEED_CONTRACT, dt.date(2025, 3, 31), stamp="20250331_100000")
+    assert len(parses) == 1
+    assert not glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/velolake-runs/checked-*")
+    kept = [p for p in glob.glob(f"{lake.root}/**/*.parquet", recursive=True) if "body" in pq.read_schema(p).names]
+    assert kept and all("/bronze/" in p or "/quarantine/" in p for p in kept)
+
+
+def test_silver_files_of_many_schemas_are_read_together(spark, tmp_path):
+    for i in range(12):
+        count = F.lit(i).cast("double" if i % 3 else "bigint")
+        rows = spark.range(1).select(count.alias("free_bikes"), *([F.lit("x").alias("extra")] if i % 4 == 0 else []))
+        rows.coalesce(1).write.parquet(str(tmp_path / f"run-{i}"))
+    found = read_silver_files(spark, str(tmp_path))
+    assert sorted(r.free_bikes for r in found.collect()) == [float(i) for i in range(12)]
+    assert found.where("extra = 'x'").count() == 3 and found.select("file_name").distinct().count() == 12

@@ -17,13 +17,14 @@ Each job reads from and writes to a :class:`velolake.sources.tables.Lake`:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolake.functions import cleaning as C
-from velolake.functions import variants as V
 from velolake.functions.timecols import event_date, week_start
 from velolake.operators import profile
 from velolake.operators.contract import FeedContract, quarantine_rows, with_verdict
@@ -33,7 +34,7 @@ from velolake.operators.utilization import station_utilization_weekly
 from velolake.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from velolake.session import new_run_dir
 from velolake.sources import feed
-from velolake.sources.tables import Lake, path_exists
+from velolake.sources.tables import Lake, path_exists, remove_own_folder
 
 # Name of the silver file that repeats the newest history batch.
 SILVER_LATEST_NAME = "station-feed/latest_data.parquet"
@@ -56,34 +57,43 @@ def run_stamp(at: dt.datetime | None = None) -> str:
     return at.astimezone(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
 
 
-def land_bronze(
-    lake: Lake, docs: DataFrame, contract: FeedContract, on_error: str = "quarantine", load_id: str | None = None
-) -> DataFrame:
-    """Validate ``docs`` and land them; returns the checked documents.
-
-    ``on_error="fail"`` raises :class:`ContractError` before anything is
-    written when any document is rejected; ``"quarantine"`` sets rejected
-    documents aside with their reasons so that one bad feed cannot block
-    the rest. Every document is checked once: the outcome is written below
-    ``_checked`` and read back from there. The returned frame carries the
-    parsed ``doc`` and ``accepted`` for later steps.
+@contextmanager
+def checked_documents(docs: DataFrame, contract: FeedContract) -> Iterator[DataFrame]:
+    """The documents with their parsed ``doc``, ``violations`` and ``accepted``, for as long as a job needs them.
+
+    Every body is parsed and checked once. The outcome lies in a working folder, which is removed at the
+    end, so the lake keeps each body only where it lands.
     """
-    if on_error not in ("fail", "quarantine"):
-        raise ValueError("on_error must be 'fail' or 'quarantine'")
-    checked = with_verdict(docs, contract)
-    if on_error == "fail":
-        rejected = checked.filter(~F.col("accepted"))
-        if not rejected.isEmpty():
-            first = rejected.select("snapshot_name", "violations").first()
-            raise ContractError(f"{first['snapshot_name']} breaks the feed contract: {first['violations'][:5]}")
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "checked")
+    try:
+        with_verdict(docs, contract).write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        remove_own_folder(spark, path)
+
+
+def land_checked(lake: Lake, checked: DataFrame, load_id: str) -> None:
+    """Append accepted documents to bronze, and the others with their reasons to quarantine."""
     lake.create_tables(("bronze", "quarantine"))
-    load_id = load_id or run_stamp()
-    path = f"{lake.root}/_checked/load_id={load_id}"
-    checked.select(*docs.columns, "violations", "accepted").write.mode("overwrite").parquet(path)
-    checked = lake.spark.read.parquet(path)
     lake.append("bronze", checked.filter("accepted").select(*DOCUMENT_COLUMNS), load_id)
     lake.append("quarantine", quarantine_rows(checked), load_id)
-    return V.with_document(checked)
+
+
+def land_bronze(lake: Lake, docs: DataFrame, contract: FeedContract, on_error: str = "quarantine", load_id: str | None = None) -> None:
+    """Validate ``docs`` and land them.
+
+    ``on_error="fail"`` raises :class:`ContractError` before anything lands
+    when any document is rejected; ``"quarantine"`` sets rejected documents
+    aside with their reasons so that one bad feed cannot block the rest.
+    """
+    if on_error not in ("fail", "quarantine"):
+        raise ValueError("on_error must be 'fail' or 'quarantine'")
+    with checked_documents(docs, contract) as checked:
+        rejected = checked.filter(~F.col("accepted")).select("snapshot_name", "violations")
+        if on_error == "fail" and (first := rejected.first()):
+            raise ContractError(f"{first['snapshot_name']} breaks the feed contract: {first['violations'][:5]}")
+        land_checked(lake, checked, load_id or run_stamp())
 
 
 def profile_feed(docs: DataFrame, contract: FeedContract, levels: int = 8) -> DataFrame:
@@ -118,12 +128,13 @@ def fetch_and_land(
 ) -> DataFrame:
     """Poll every enabled endpoint once, then validate and land what answered.
 
-    The body that is checked is exactly the body stored. Returns the checked
-    documents, as :func:`land_bronze` does.
+    The body that is checked is exactly the body stored. Returns what was
+    fetched, as written before the check.
     """
     stamp = stamp or run_stamp()
     docs = _fetched_once(lake, feed.as_landed_documents(feed.fetch_documents(endpoints)), stamp)
-    return land_bronze(lake, docs, contract, on_error, stamp)
+    land_bronze(lake, docs, contract, on_error, stamp)
+    return docs
 
 
 def fetch_sites(lake: Lake, sites: DataFrame, contract: FeedContract, stamp: str | None = None) -> DataFrame:
@@ -136,18 +147,20 @@ def fetch_sites(lake: Lake, sites: DataFrame, contract: FeedContract, stamp: str
     stamp = stamp or run_stamp()
     answers = feed.fetch_addresses(sites.filter("enabled").select("site_id", "source", "url"))
     fetched = _fetched_once(lake, answers.withColumn("snapshot_name", feed.snapshot_name(F.col("fetched_at"))), stamp)
-    checked = land_bronze(lake, fetched.filter("error IS NULL"), contract, load_id=stamp)
-    rules = F.array_join(F.array_distinct(F.transform("violations", lambda v: v["rule"])), ", ")
-    answered = checked.select(
+    verdicts = f"{lake.root}/_verdicts/run_id={stamp}"
+    with checked_documents(fetched.filter("error IS NULL"), contract) as checked:
+        land_checked(lake, checked, stamp)
+        rules = F.array_join(F.array_distinct(F.transform("violations", lambda v: v["rule"])), ", ")
+        checked.select("site_id", "accepted", rules.alias("rules")).write.mode("overwrite").parquet(verdicts)
+    outcome = F.when(F.col("accepted"), "landed").when(~F.col("accepted"), "rejected").otherwise("failed")
+    return fetched.join(lake.spark.read.parquet(verdicts), "site_id", "left").select(
         "site_id",
         "source",
-        F.when(F.col("accepted"), "landed").otherwise("rejected").alias("outcome"),
-        "body",
-        "fetched_at",
-        F.when(~F.col("accepted"), rules).alias("reason"),
+        outcome.alias("outcome"),
+        F.when(F.col("error").isNull(), F.col("body")).alias("body"),
+        F.when(F.col("error").isNull(), F.col("fetched_at")).alias("fetched_at"),
+        F.coalesce("error", F.when(~F.col("accepted"), F.col("rules"))).alias("reason"),
     )
-    failed = fetched.filter("error IS NOT NULL").select("site_id", "source", F.lit("failed").alias("outcome"), F.col("error").alias("reason"))
-    return answered.unionByName(failed, allowMissingColumns=True)
 
 
 def write_silver(lake: Lake, rows: DataFrame, stamp: str) -> DataFrame:
@@ -299,8 +312,9 @@ def lake_run(
     """
     stamp = stamp or run_stamp()
     lake.create_tables()
-    checked = land_bronze(lake, docs, contract, on_error="quarantine", load_id=stamp)
-    batch = transform_silver(lake, checked.filter("accepted"), stamp)
+    with checked_documents(docs, contract) as checked:
+        land_checked(lake, checked, stamp)
+        batch = transform_silver(lake, checked.filter("accepted"), stamp)
     load_staging(lake, batch, stamp)
     merge_master(lake, None if merge_all else affected_dates(batch))
     return publish_gold(lake, as_of, days, threshold)
@@ -322,10 +336,11 @@ def weekly_run(
     before writing anything.
     """
     stamp = stamp or run_stamp()
-    latest_accepted(with_verdict(docs, contract))
-    lake.create_tables()
-    checked = land_bronze(lake, docs, contract, load_id=stamp)
-    batch = transform_silver(lake, latest_accepted(checked), stamp)
+    with checked_documents(docs, contract) as checked:
+        latest = latest_accepted(checked)
+        lake.create_tables()
+        land_checked(lake, checked, stamp)
+        batch = transform_silver(lake, latest, stamp)
     load_staging(lake, batch, stamp)
     merge_master(lake, None if merge_all else affected_dates(batch))
     return publish_gold(lake, as_of, days, threshold)

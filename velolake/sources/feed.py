@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,7 +120,7 @@ def read_silver_files(spark: SparkSession, path: str, glob: str = "*.parquet") -
     :func:`velolake.plans.jobs.silver_batch_rows` for loading them, which
     skips the latest copy. A count column may be whole in one file and
     DOUBLE in the next: files of one schema are read together, and numbers
-    that differ in type become DOUBLE. The driver reads one footer per file.
+    that differ in type become DOUBLE. Executors read the files' footers.
     """
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(path)
     names = [name for (name,) in listed.select("path").collect()]
@@ -131,10 +132,8 @@ def read_silver_files(spark: SparkSession, path: str, glob: str = "*.parquet") -
 def silver_files(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """The silver files ``names``, all below ``path``; see :func:`read_silver_files`."""
     root = path.rstrip("/") + "/"
-    groups: dict[str, list[str]] = {}
-    for name in names:
-        groups.setdefault(spark.read.parquet(name).schema.json(), []).append(name)
-    tables = [spark.read.parquet(*names) for names in groups.values()]
+    alike = file_columns(spark, names).groupBy("columns").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    tables = [spark.read.parquet(*paths) for (paths,) in alike.orderBy("columns").select("paths").collect()]
     kinds: dict[str, set[str]] = {}
     for table in tables:
         for column, kind in table.dtypes:
@@ -143,3 +142,21 @@ def silver_files(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     relative = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + re.escape(root.split("://")[-1]), "")
     rows = [t.select(relative.alias("file_name"), *(F.col(c).cast("double").alias(c) if c in mixed else F.col(c) for c in t.columns)) for t in tables]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+
+
+def file_columns(spark: SparkSession, names: list[str]) -> DataFrame:
+    """The ``columns`` of each Parquet file with their types, as text, beside its ``path``.
+
+    A file ends with its footer, the footer's length and a mark of four bytes; only these leave the scan.
+    """
+    content = F.col("content")
+    length = F.conv(F.concat(*(F.hex(F.substring(content, at, 1)) for at in (-5, -6, -7, -8))), 16, 10).cast("int")
+    footers = spark.read.format("binaryFile").load(names).select("path", F.substring(content, -length - 8, length + 8).alias("footer"))
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schemas = (pq.read_schema(pa.BufferReader(b"PAR1" + footer)) for footer in batch["footer"].to_pylist())
+            columns = [", ".join(f"{c.name} {c.type}" for c in schema) for schema in schemas]
+            yield pa.RecordBatch.from_arrays([batch["path"], pa.array(columns, pa.string())], ["path", "columns"])
+
+    return footers.mapInArrow(described, "path string, columns string")
