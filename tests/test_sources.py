@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 import velolake.plans.queries as Q
 from velolake.operators.feeds import poll_targets
 from velolake.schemas import BRONZE_SCHEMA
@@ -98,3 +100,46 @@ def test_fetch_and_land(spark, tmp_path):
     checked.unpersist()
     assert [r.source for r in lake.read("bronze").collect()] == ["good"]
     assert [r.source for r in lake.read("quarantine").collect()] == ["bad"]
+
+
+def test_rounds_land_changes_once_even_after_a_stop(spark, tmp_path, monkeypatch):
+    from velolake.plans import jobs
+    from velolake.sources.tables import Lake
+    from velolake.streaming.jobs import site_stream
+
+    # Sites made up for the test; each round serves the texts given here, and None means that nothing answers.
+    good = [json.dumps(valid_document() | {"version": i}) for i in range(3)]
+    rounds = [
+        {1: good[0], 2: good[0], 3: "{}", 4: None},
+        {1: good[0], 2: good[1], 3: good[1], 4: good[2]},
+        {1: good[2], 2: None, 3: "{}", 4: good[2]},
+        {1: good[0], 2: good[1], 3: good[1], 4: "<html>"},
+    ]
+    sites = spark.createDataFrame([(i, f"site-{i}", i < 5, f"file://{tmp_path}/{i}") for i in range(1, 6)], "site_id long, source string, enabled boolean, url string")
+    lake, report, stops = Lake(spark, str(tmp_path / "lake")), jobs.fetch_sites, [True]
+
+    def stopped_once(*args):
+        found = report(*args)
+        if args[-2] == "round-2" and stops and stops.pop():
+            raise RuntimeError("stopped within a round")
+        return found
+
+    monkeypatch.setattr(jobs, "fetch_sites", stopped_once)
+    want, last = [], {}
+    for number, served in enumerate(rounds, 1):
+        for site, text in served.items():
+            file = tmp_path / str(site)
+            file.unlink(missing_ok=True)
+            if text is not None:
+                file.write_text(text)
+            if text in good and last.get(site) != text:
+                want.append((site, f"site-{site}", number, text))
+                last[site] = text
+        if number == 2:
+            with pytest.raises(Exception, match="stopped within a round"):
+                site_stream(lake, sites, Q.FEED_CONTRACT, str(tmp_path / "checkpoint"))
+        site_stream(lake, sites, Q.FEED_CONTRACT, str(tmp_path / "checkpoint"))
+    assert sorted(map(tuple, jobs.read_landings(lake).collect())) == sorted(want)
+    assert sorted((r.source, r.body) for r in lake.read("bronze").collect()) == sorted((source, text) for _, source, _, text in want)
+    outcomes = {(r.site_id, r.round): r.outcome for r in jobs.read_polls(lake).collect()}
+    assert len(outcomes) == 16 and outcomes[4, 1] == outcomes[2, 3] == "failed" and outcomes[1, 2] == "unchanged" and outcomes[3, 1] == "rejected"

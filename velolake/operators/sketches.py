@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.timecols import week_start
@@ -64,3 +64,33 @@ def heavy_hitters(staging: DataFrame, share: float = 0.01) -> DataFrame:
         "rows_estimate",
         (F.col("rows_estimate") / F.col("total")).alias("share_estimate"),
     )
+
+
+def station_weeks(master: DataFrame, lg_entries: int = 16) -> DataFrame:
+    """Per network and week a theta sketch of the stations that reported.
+
+    A sketch counts exactly up to ``2 ** lg_entries`` stations, and any two can be compared without
+    reading master again.
+    """
+    sketch = F.theta_sketch_agg("station_id", lg_entries).alias("stations")
+    return master.groupBy("network_id", week_start(F.col("timestamp")).alias("week_start")).agg(sketch)
+
+
+def weekly_churn(weeks: DataFrame) -> DataFrame:
+    """Stations of each network and week, and those gained and lost since the week before.
+
+    ``weeks`` are :func:`station_weeks` of rows with a network. Weeks without reports between a network's first and last are
+    part of the result: all its stations are lost in the first of them, and gained when they return.
+    """
+    span = weeks.groupBy("network_id").agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
+    every = span.select("network_id", F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week_start"))
+    now = weeks.select("network_id", "week_start", F.col("stations").alias("now"))
+    before = weeks.select("network_id", F.date_add("week_start", 7).alias("week_start"), F.col("stations").alias("before"))
+    pairs = every.join(now, ["network_id", "week_start"], "left").join(before, ["network_id", "week_start"], "left")
+
+    def only_in(sketch: str, other: str) -> Column:
+        # Without the other week, the difference is NULL and all stations count.
+        return F.coalesce(F.theta_sketch_estimate(F.theta_difference(sketch, other)), F.theta_sketch_estimate(sketch), F.lit(0))
+
+    stations = F.coalesce(F.theta_sketch_estimate("now"), F.lit(0))
+    return pairs.select("network_id", "week_start", stations.alias("stations"), only_in("now", "before").alias("gained"), only_in("before", "now").alias("lost"))

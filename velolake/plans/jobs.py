@@ -137,32 +137,69 @@ def fetch_and_land(
     return docs
 
 
-def fetch_sites(lake: Lake, sites: DataFrame, contract: FeedContract, stamp: str | None = None) -> DataFrame:
+def fetch_sites(
+    lake: Lake, sites: DataFrame, contract: FeedContract, stamp: str | None = None, landed_before: DataFrame | None = None
+) -> DataFrame:
     """Poll every enabled site once, land what the contract accepts, and report on each site.
 
     ``sites`` has ``site_id``, ``source``, ``enabled`` and ``url``. The report
-    gives each polled site's ``outcome`` (``landed``, ``rejected`` or
-    ``failed``), ``body``, ``fetched_at`` and, unless it landed, ``reason``.
+    gives each polled site's ``outcome`` (``landed``, ``unchanged``, ``rejected`` or
+    ``failed``), ``body``, ``body_hash``, ``fetched_at`` and, where it was rejected or failed,
+    ``reason``. An answer is ``unchanged`` and does not land again if ``landed_before``
+    (``site_id``, ``body_hash``) has its SHA-256 for the site.
     """
     stamp = stamp or run_stamp()
     answers = feed.fetch_addresses(sites.filter("enabled").select("site_id", "source", "url"))
     fetched = _fetched_once(lake, answers.withColumn("snapshot_name", feed.snapshot_name(F.col("fetched_at"))), stamp)
+    if landed_before is None:
+        landed_before = fetched.select("site_id", F.lit(None).cast("string").alias("body_hash")).limit(0)
     verdicts = f"{lake.root}/_verdicts/run_id={stamp}"
-    with checked_documents(fetched.filter("error IS NULL"), contract) as checked:
-        land_checked(lake, checked, stamp)
+    with checked_documents(fetched.filter("error IS NULL").withColumn("body_hash", F.sha2("body", 256)), contract) as checked:
+        seen = landed_before.select("site_id", "body_hash", F.lit(True).alias("seen"))
+        outcome = F.when(~F.col("accepted"), "rejected").when(F.col("seen"), "unchanged").otherwise("landed")
         rules = F.array_join(F.array_distinct(F.transform("violations", lambda v: v["rule"])), ", ")
-        checked.select("site_id", "accepted", rules.alias("rules")).write.mode("overwrite").parquet(verdicts)
-    outcome = F.when(F.col("accepted"), "landed").when(~F.col("accepted"), "rejected").otherwise("failed")
-    return fetched.join(lake.spark.read.parquet(verdicts), "site_id", "left").select(
+        judged = checked.select("site_id", "body_hash", "accepted", rules.alias("rules")).join(seen, ["site_id", "body_hash"], "left")
+        judged.select("site_id", "body_hash", outcome.alias("outcome"), "rules").write.mode("overwrite").parquet(verdicts)
+        judged = lake.spark.read.parquet(verdicts)
+        land_checked(lake, checked.join(judged.where("outcome = 'unchanged'"), "site_id", "left_anti"), stamp)
+    return fetched.join(judged, "site_id", "left").select(
         "site_id",
         "source",
-        outcome.alias("outcome"),
+        F.coalesce("outcome", F.lit("failed")).alias("outcome"),
         F.when(F.col("error").isNull(), F.col("body")).alias("body"),
+        "body_hash",
         F.when(F.col("error").isNull(), F.col("fetched_at")).alias("fetched_at"),
-        F.coalesce("error", F.when(~F.col("accepted"), F.col("rules"))).alias("reason"),
+        F.coalesce("error", F.when(F.col("outcome") == "rejected", F.col("rules"))).alias("reason"),
     )
 
 
+def poll_round(lake: Lake, sites: DataFrame, contract: FeedContract, number: int) -> None:
+    """Poll every enabled site and land what has changed since it last landed from the same site.
+
+    The outcome for each site is kept below ``polls``, one partition for each round. A
+    repeated round uses the answers it has fetched already and replaces what it wrote.
+    """
+    earlier = read_polls(lake).where((F.col("round") < number) & (F.col("outcome") == "landed"))
+    landed = earlier.groupBy("site_id").agg(F.max_by("body_hash", "round").alias("body_hash"))
+    report = fetch_sites(lake, sites, contract, f"round-{number}", landed)
+    report.drop("body").write.mode("overwrite").parquet(f"{lake.root}/polls/round={number}")
+
+
+def read_polls(lake: Lake) -> DataFrame:
+    """The outcome of every site in every round."""
+    spark, schema = lake.spark, "site_id long, source string, outcome string, body_hash string, fetched_at timestamp, reason string, round int"
+    if not path_exists(spark, f"{lake.root}/polls"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{lake.root}/polls")
+
+
+def read_landings(lake: Lake) -> DataFrame:
+    """Every document that landed from a site: ``site_id``, ``source``, ``round`` and the ``body`` as it was served."""
+    landed = read_polls(lake).where("outcome = 'landed'").select("site_id", "source", "round")
+    answers = lake.spark.read.parquet(f"{lake.root}/_fetched").select("site_id", F.regexp_extract("run_id", r"^round-(\d+)$", 1).try_cast("int").alias("round"), "body")
+    return landed.join(answers, ["site_id", "round"]).select("site_id", "source", "round", "body")
+
+
 def write_silver(lake: Lake, rows: DataFrame, stamp: str) -> DataFrame:
     """Write a cleaned batch as the latest batch and as history ``run_id=stamp``.
 

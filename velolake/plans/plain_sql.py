@@ -389,6 +389,20 @@ SELECT station_id, "timestamp" AS silent_since, "timestamp" + INTERVAL 3 HOUR AS
 FROM n WHERE coalesce(resumed_at, (SELECT max("timestamp") FROM r)) - "timestamp" > INTERVAL 3 HOUR
 """
 
+STATION_CHURN_WEEKLY_SQL = """
+WITH r AS (
+  SELECT DISTINCT network_id, station_id, CAST(date_trunc('week', CAST(timezone('UTC', "timestamp") AS DATE)) AS DATE) AS w FROM station_master),
+every AS (
+  SELECT network_id, CAST(unnest(generate_series(min(w), max(w), INTERVAL 7 DAY)) AS DATE) AS week_start FROM r GROUP BY network_id)
+SELECT e.network_id, e.week_start,
+  (SELECT count(*) FROM r WHERE r.network_id = e.network_id AND r.w = e.week_start) AS stations,
+  (SELECT count(*) FROM r WHERE r.network_id = e.network_id AND r.w = e.week_start AND NOT EXISTS (
+    SELECT 1 FROM r b WHERE b.network_id = r.network_id AND b.station_id = r.station_id AND b.w = r.w - 7)) AS gained,
+  (SELECT count(*) FROM r WHERE r.network_id = e.network_id AND r.w = e.week_start - 7 AND NOT EXISTS (
+    SELECT 1 FROM r b WHERE b.network_id = r.network_id AND b.station_id = r.station_id AND b.w = r.w + 7)) AS lost
+FROM every e
+"""
+
 QUERY_SQL = {
     "empty_full_episodes": EMPTY_FULL_EPISODES_SQL,
     "station_usage_profile": STATION_USAGE_PROFILE_SQL,
@@ -425,5 +439,6 @@ QUERY_SQL = {
     "feed_landing_gaps": FEED_LANDING_GAPS_SQL,
     "station_state_at": STATION_STATE_AT_SQL,
     "master_history": MASTER_HISTORY_SQL,
+    "station_churn_weekly": STATION_CHURN_WEEKLY_SQL,
     "station_silence_alerts": STATION_SILENCE_ALERTS_SQL,
 }

@@ -296,6 +296,13 @@ def approx_station_count_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.station_count_per_day(_table(spark, folder, "station_staging"))
 
 
+def station_churn_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations gained and lost per network and week, from one stored sketch for each."""
+    path = f"{new_run_dir(spark, 'station_churn_weekly')}/station_weeks"
+    sketches.station_weeks(_table(spark, folder, "station_master")).write.parquet(path)
+    return sketches.weekly_churn(spark.read.parquet(path))
+
+
 def availability_quantiles_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.availability_quantiles(_table(spark, folder, "station_master"))
 
