@@ -63,16 +63,17 @@ def test_repeated_words_match_brute_force(docs, empty):
     assert remove_repeated_words(empty).isEmpty()
 
 
-def test_repeated_bytes_match_brute_force(docs, empty):
+@pytest.mark.parametrize("length", [30, 50, 100, 260])
+def test_repeated_bytes_match_brute_force(docs, empty, length):
     first, want = {}, {}
     for i, t in ((i * 3 + 1, (t or "").encode()) for i, t in enumerate(texts())):
         gone = bytearray(len(t))
-        for k in range(len(t) - 49):
-            if first.setdefault(t[k : k + 50], i) < i:
-                gone[k : k + 50] = b"\1" * 50
+        for k in range(len(t) - length + 1):
+            if first.setdefault(t[k : k + length], i) < i:
+                gone[k : k + length] = b"\1" * length
         want[i] = (bytes(c for c, g in zip(t, gone) if not g), len(t), sum(gone), len(re.findall(b"\1+", gone)))
-    assert {i: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for i, r in by_id(remove_repeated_bytes(docs)).items()} == want
-    assert remove_repeated_bytes(empty).isEmpty()
+    assert {i: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for i, r in by_id(remove_repeated_bytes(docs, length)).items()} == want
+    assert remove_repeated_bytes(empty, length).isEmpty()
 
 
 def test_a_passage_amid_different_text_is_not_sorted_in_one_shard(spark, monkeypatch):

@@ -237,7 +237,7 @@ def copies_of_earlier(text: bytes, counts: np.ndarray, owner: np.ndarray, length
     strings = _ragged(begins, counts_once)
     wanted = np.zeros(len(data), bool)
     wanted[strings] = True
-    order = sorted_suffixes(data, wanted)
+    order = sorted_suffixes(data, wanted, length)
     groups = np.concatenate([[0], np.flatnonzero(common_prefixes(data, order, length) < length) + 1])
     owner_at = np.zeros(len(data), np.int64)
     owner_at[strings] = np.repeat(least, counts_once)

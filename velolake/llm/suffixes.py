@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Suffixes are in order by at least this many bytes.
-DEPTH = 56
 
-
-def sorted_suffixes(text: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The wanted positions of a text, ordered by the first 56 bytes from there, or more.
+def sorted_suffixes(text: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
+    """The wanted positions of a text, ordered by the first ``length`` bytes from there, or more.
 
     Only suffixes that are smaller than the one after them are sorted directly.
     The others follow from a scan over the buckets of first bytes: when a
@@ -31,10 +28,10 @@ def sorted_suffixes(text: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     needed = np.cumsum(edge[:-1]) > 0
     induced = needed & ~smaller
 
-    padded = np.concatenate([text, np.zeros(DEPTH + 8, np.uint8)])
-    words = np.ndarray(size + DEPTH, ">u8", padded, strides=(1,))
+    padded = np.concatenate([text, np.zeros(length + 16, np.uint8)])
+    words = np.ndarray(size + length + 8, ">u8", padded, strides=(1,))
     direct = np.flatnonzero(needed & smaller).astype(np.int32)
-    direct = direct[np.lexsort([words[direct + i].astype(np.uint64) for i in reversed(range(0, DEPTH, 8))])]
+    direct = direct[np.lexsort([words[direct + i].astype(np.uint64) for i in reversed(range(0, length, 8))])]
     bounds = np.searchsorted(text[direct], np.arange(257))
 
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
