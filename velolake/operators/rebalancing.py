@@ -54,11 +54,11 @@ def nearest_sources(stations: DataFrame) -> DataFrame:
         cells = cells.select(*WEEK, "x", "y", "one.*", F.shiftright("x", 2).alias("in_x"), F.shiftright("y", 2).alias("in_y"))
         # No two places of a cell are further apart than its height and width together.
         across = EARTH_RADIUS * math.radians(NORTH - SOUTH + EAST - WEST) / 4**level
-        found = search.join(cells, [*WEEK, "in_x", "in_y"]).withColumn("distance_m", _distance()).withColumn("nearest", nearest)
+        found = search.join(cells, [*WEEK, "in_x", "in_y"]).withColumn("distance_m", great_circle_m()).withColumn("nearest", nearest)
         found = found.filter(F.col("distance_m") <= F.col("nearest") + across + 2 * EQUALLY_NEAR)
         search = found.select(*point, F.col("x").alias("in_x"), F.col("y").alias("in_y"))
     found = search.join(sources.withColumnsRenamed({"x": "in_x", "y": "in_y"}), [*WEEK, "in_x", "in_y"])
-    found = found.withColumn("distance_m", _distance()).withColumn("nearest", nearest).filter(F.col("distance_m") <= F.col("nearest") + EQUALLY_NEAR)
+    found = found.withColumn("distance_m", great_circle_m()).withColumn("nearest", nearest).filter(F.col("distance_m") <= F.col("nearest") + EQUALLY_NEAR)
     chosen = found.groupBy(*point).agg(F.min(F.struct("source.source_station_id", "distance_m", "source.source_avg_free_bikes")).alias("chosen"))
     return short.join(chosen, point, "left").select(*WEEK, "station_id", "chosen.source_station_id", "chosen.distance_m", "chosen.source_avg_free_bikes")
 
@@ -68,7 +68,7 @@ def _cell(column: str, least: float, most: float) -> Column:
     return F.least(F.floor((F.col(column) - least) / (most - least) * 4**LEVELS), F.lit(4**LEVELS - 1)).cast("int")
 
 
-def _distance() -> Column:
+def great_circle_m() -> Column:
     """Great-circle distance in metres from the point to the source."""
     a, b = F.radians("latitude"), F.radians("to_latitude")
     half = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(F.col("to_longitude") - F.col("longitude")) / 2), 2)
