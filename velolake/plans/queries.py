@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.operators import asof, audits, feeds, history, merge, rebalancing, sketches, stations, usage, utilization
+from velolake.operators import asof, audits, feeds, history, layout, merge, rebalancing, sketches, stations, usage, utilization
 from velolake.operators.contract import (
     FeedContract,
     contract_violations,
@@ -247,6 +247,13 @@ def station_partition_layout_audit(spark: SparkSession, folder: str) -> DataFram
     return audits.file_layout(lake.read("master"))
 
 
+def master_map_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Master in files for queries by day and by map area: how many of them each day and map cell needs."""
+    path = f"{new_run_dir(spark, 'master_map_layout')}/master"
+    layout.write_along_curve(_table(spark, folder, "station_master"), path)
+    return layout.files_read(spark.read.parquet(path))
+
+
 def station_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     return audits.latest_status(_table(spark, folder, "station_master"))
 
