@@ -30,8 +30,8 @@ from velolake.operators import profile
 from velolake.operators.contract import FeedContract, quarantine_rows, with_verdict
 from velolake.operators.merge import upsert
 from velolake.operators.stations import clean_stations
-from velolake.operators.utilization import station_utilization_weekly
-from velolake.schemas import STAGING_COLUMNS, STAGING_SCHEMA
+from velolake.operators.utilization import station_utilization_weekly, weekly_utilization
+from velolake.schemas import MASTER_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
 from velolake.session import new_run_dir
 from velolake.sources import feed
 from velolake.sources.tables import Lake, path_exists, remove_own_folder
@@ -383,6 +383,26 @@ def weekly_run(
     return publish_gold(lake, as_of, days, threshold)
 
 
+def backfill(lake: Lake, archive: str, contract: FeedContract, source: str = "archive", threshold: float = 0.8) -> DataFrame:
+    """Build the lake from a folder of archived snapshot files, every file and not only the newest; returns master.
+
+    Accepted files are landed, cleaned and staged as one load and merged at once, and gold gets every
+    week in master. Files whose names give no landing time are set aside; ``set_aside`` below the
+    lake lists them. Run again on the same archive, the job replaces what it wrote with the same rows.
+    """
+    lake.create_tables()
+    files = feed.read_archive(lake.spark, archive)
+    files.where("fetched_at IS NULL").select("path").write.mode("overwrite").parquet(lake.path("set_aside"))
+    docs = files.where("fetched_at IS NOT NULL").select(F.lit(source).alias("source"), "snapshot_name", "fetched_at", "body")
+    with checked_documents(docs, contract) as checked:
+        land_checked(lake, checked, source)
+        load_staging(lake, clean_stations(checked.filter("accepted")), source)
+    merge_master(lake, None)
+    master = lake.read("master").select(*MASTER_COLUMNS)
+    lake.replace("gold", weekly_utilization(master, threshold))
+    return master
+
+
 def bootstrap_lake(lake: Lake, staging: DataFrame | None = None, master: DataFrame | None = None) -> Lake:
     """Create the lake's tables, optionally initialised from existing rows."""
     if staging is not None and not path_exists(lake.spark, lake.path("staging")):

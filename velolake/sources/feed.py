@@ -111,6 +111,26 @@ def read_snapshot_files(spark: SparkSession, path: str, source: str) -> DataFram
     return docs
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Every file at any depth below ``path`` as a whole text, with the landing time that its name gives.
+
+    Snapshots are named ``station_status_YYYY-MM-DD_HH-mm-ss.json``, in UTC; other files have no
+    ``fetched_at``. Raises when there is no file at all.
+    """
+    texts = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    name = F.col("_metadata.file_name")
+    stamp = F.regexp_extract(name, r"^station_status_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})\.json$", 1)
+    files = texts.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.concat(F.lit("raw/"), name).alias("snapshot_name"),
+        F.try_to_timestamp(stamp, F.lit(SNAPSHOT_STAMP_FORMAT)).alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"no file found below {path}")
+    return files
+
+
 def read_silver_files(spark: SparkSession, path: str, glob: str = "*.parquet") -> DataFrame:
     """Every silver Parquet file below ``path`` whose name matches ``glob``.
 
