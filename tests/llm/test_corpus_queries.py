@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from velolake.llm import queries
+from velolake.llm.samples import drawn_of_each
 from tests.llm.test_corpus import texts, tokenizer
 
 PER_DOCUMENT = [
@@ -84,3 +85,10 @@ def test_digests_of_ids_and_decoded_texts(spark, folder):
     files = [[*pieces.encode(text, add_special_tokens=False).ids, 2] for _, text in rows]
     found = queries.token_file_documents(spark, folder).select("doc_id", "n_tokens", "ids_crc32").collect()
     assert order(map(tuple, found)) == order((i, len(x), crc(x)) for (i, _), x in zip(rows, files, strict=True))
+
+
+def test_the_rows_with_the_least_hashes_are_drawn(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 50 = 0, 'rare', 'common') AS lang").withColumn("hash", F.xxhash64("doc_id"))
+    found = drawn_of_each(rows, "lang", 500).collect()
+    of_each = {lang: sorted(r.hash for r in rows.where(F.col("lang") == lang).collect()) for lang in ("rare", "common")}
+    assert {lang: sorted(r.hash for r in found if r.lang == lang) for lang in of_each} == {lang: hashes[:500] for lang, hashes in of_each.items()}

@@ -113,7 +113,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model(docs: DataFrame) -> language.LanguageModel:
     """A model of the languages that the documents are labelled with."""
     labelled = drawn_of_each(docs.where(~is_held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang"), "lang", LANGUAGE_ROWS)
-    sample = labelled.join(docs.select("doc_id", "text"), "doc_id").orderBy("doc_id", "lang", "text").toPandas()
+    # The drawn ids are few, as their texts fit the driver next, so the other texts need not be moved.
+    sample = docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id").orderBy("doc_id", "lang", "text").toPandas()
     return language.fit(sample["text"].tolist(), sample["lang"].tolist())
 
 

@@ -22,7 +22,12 @@ def drawn(labelled: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
 def drawn_of_each(labelled: DataFrame, label: str, rows: int) -> DataFrame:
     """An even draw of at most ``rows`` rows of each label, the same each time.
 
-    Up to 1000 rows, Spark drops the others before it brings those of a label together.
+    The rows with the least hashes are drawn. By the number of rows of a label it is known how far
+    down its hashes need to be looked at, so only about twice the drawn rows come together in one task.
     """
-    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    return labelled.withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    # From 0 to 1, evenly spread over the documents.
+    place = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
+    counts = labelled.groupBy(label).agg(F.count("*").alias("rows_of_label"))
+    near = labelled.join(counts, label).where(place * F.col("rows_of_label") <= 2 * rows + 100)
+    rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= rows).select(*labelled.columns)
