@@ -286,8 +286,9 @@ def load_staging(lake: Lake, rows: DataFrame, load_id: str) -> None:
 
 
 def affected_dates(batch: DataFrame) -> list:
-    """Distinct observation dates of a batch (a short list, collected)."""
-    return sorted(r[0] for r in batch.select(event_date(F.col("timestamp"))).distinct().collect() if r[0] is not None)
+    """Distinct observation dates of a batch (a short list, collected), from the partitions where it is a table."""
+    date = F.col("event_date") if "event_date" in batch.columns else event_date(F.col("timestamp"))
+    return sorted(r[0] for r in batch.select(date).distinct().collect() if r[0] is not None)
 
 
 def merge_master(lake: Lake, dates: list | None = None) -> None:
@@ -312,13 +313,21 @@ def merge_master(lake: Lake, dates: list | None = None) -> None:
 
 
 def merge_weekly(lake: Lake, observations: DataFrame) -> None:
-    """Stage and merge observations week by week, in the order in which they were transformed."""
-    week = week_start(F.col("snapshot_time"))
-    weeks = [start for (start,) in observations.select(week).distinct().collect()]
-    for start in sorted(weeks, key=lambda w: (w is not None, w)):
-        batch = observations.filter(week.eqNullSafe(F.lit(start)))
-        load_staging(lake, batch, f"week-{start}")
-        merge_master(lake, affected_dates(batch))
+    """Stage and merge observations week by week, in the order in which they were transformed.
+
+    They are parted by week once, so that each step reads its own week only.
+    """
+    path = new_run_dir(lake.spark, "weeks")
+    try:
+        observations.withColumn("week", week_start(F.col("snapshot_time"))).write.partitionBy("week").parquet(path)
+        by_week = lake.spark.read.schema(T.StructType([*observations.schema, T.StructField("week", T.DateType())])).parquet(path)
+        weeks = [start for (start,) in by_week.select("week").distinct().collect()]
+        for start in sorted(weeks, key=lambda w: (w is not None, w)):
+            batch = by_week.filter(F.col("week").eqNullSafe(F.lit(start))).drop("week")
+            load_staging(lake, batch, f"week-{start}")
+            merge_master(lake, affected_dates(batch))
+    finally:
+        remove_own_folder(lake.spark, path)
 
 
 def publish_gold(lake: Lake, as_of=None, days: int = 7, threshold: float = 0.8) -> DataFrame:
