@@ -28,6 +28,7 @@ def drawn_of_each(labelled: DataFrame, label: str, rows: int) -> DataFrame:
     # From 0 to 1, evenly spread over the documents.
     place = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
     counts = labelled.groupBy(label).agg(F.count("*").alias("rows_of_label"))
-    near = labelled.join(counts, label).where(place * F.col("rows_of_label") <= 2 * rows + 100)
+    # The counts are as few as the labels that a model can learn.
+    near = labelled.join(F.broadcast(counts), label).where(place * F.col("rows_of_label") <= 2 * rows + 100)
     rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= rows).select(*labelled.columns)
