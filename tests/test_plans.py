@@ -4,6 +4,7 @@ import os
 import re
 
 from velolake.operators import stations, utilization
+from velolake.operators.asof import states_on_grid
 from velolake.operators.contract import with_verdict
 from velolake.operators.versions import newest_versions
 from velolake.plans import jobs
@@ -64,3 +65,10 @@ def test_format_checks_parse_each_document_once(spark):
 def test_duplicate_audit_does_not_join_by_key(spark):
     plan = _plan(Q.staging_duplicate_audit(spark, _folder()))
     assert "Join" not in plan
+
+
+def test_steps_of_time_are_made_after_the_last_shuffle(spark, sf0001):
+    """Moments are far more than reports, so no task may sort them or send them on."""
+    master = spark.read.parquet(f"{sf0001}/station_master.parquet")
+    plan = _plan(states_on_grid(master, "station_id", "timestamp", ["free_bikes"]))
+    assert plan.index("Generate") < plan.index("Exchange")

@@ -41,15 +41,28 @@ def states_on_grid(rows: DataFrame, key: str, time: str, columns, seconds: int =
     """The state of every key at each full step of time, from its first row to the last step that any row reaches.
 
     One row for each ``moment`` and key, with the time and ``columns`` of the newest row up to then. Of the rows between two steps only the newest can be a state, so the others are dropped
-    before anything is shuffled.
+    before anything is shuffled. Time is cut into spans of about a day. The state in which each span opens is
+    looked up, and every state is repeated up to the next one of its span only at the very end, so the steps are never sorted or shuffled.
     """
     step = seconds * 1_000_000
+    span = step * max(1, 86_400 // seconds)
     micros = F.unix_micros(time)
     down = micros - F.pmod(micros, F.lit(step))
-    up = F.timestamp_micros(F.when(down == micros, down).otherwise(down + step))
+    up = F.when(down == micros, down).otherwise(down + step)
     rows = rows.dropna(subset=[key, time])
-    newest = rows.groupBy(key, up.alias("step")).agg(F.max(F.struct(time, *columns)).alias("state"))
-    end = F.lit(rows.agg(F.timestamp_micros(F.max(down))).first()[0]).cast("timestamp")
-    first = newest.groupBy(key).agg(F.min("step").alias("first")).where(F.col("first") <= end)
-    moments = first.select(key, F.explode(F.sequence("first", end, F.make_dt_interval(secs=F.lit(seconds)))).alias("moment"))
-    return as_of(moments, newest, [key], "moment", "step").select("moment", key, "latest.state.*")
+    newest = rows.groupBy(key, F.timestamp_micros(up).alias("moment")).agg(F.max(F.struct(time, *columns)).alias("state"))
+    end = F.lit(rows.agg(F.max(down)).first()[0]).cast("long")
+
+    at = F.unix_micros("moment")
+    opening = at - F.pmod(at, F.lit(span))
+    first = rows.groupBy(key).agg(F.min(up - F.pmod(up, F.lit(span))).alias("first")).where(F.col("first") <= end)
+    openings = first.select(key, F.explode(F.transform(F.sequence("first", end, F.lit(span)), F.timestamp_micros)).alias("opened"))
+    opened = as_of(openings, newest, [key], "opened", "moment").where("latest IS NOT NULL")
+    later = newest.where((at > opening) & (at <= end))
+    states = opened.select(key, F.col("opened").alias("moment"), "latest.state").unionByName(later.select(key, "moment", "state"))
+
+    states = states.select(key, "state", at.alias("since"), opening.alias("opening"))
+    following = F.lead("since").over(Window.partitionBy(key, "opening").orderBy("since"))
+    last = F.coalesce(following - step, F.least(F.col("opening") + (span - step), end))
+    held = states.withColumn("last", last).select(F.explode(F.sequence("since", "last", F.lit(step))).alias("moment"), key, "state")
+    return held.select(F.timestamp_micros("moment").alias("moment"), key, "state.*")
