@@ -72,3 +72,8 @@ def test_steps_of_time_are_made_after_the_last_shuffle(spark, sf0001):
     master = spark.read.parquet(f"{sf0001}/station_master.parquet")
     plan = _plan(states_on_grid(master, "station_id", "timestamp", ["free_bikes"]))
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_weekly_replay_shuffles_staging_once(spark):
+    plan = _plan(Q.master_weekly_replay(spark, _folder()))
+    assert plan.count("Exchange hashpartitioning") == 2  # staging and master

@@ -137,28 +137,27 @@ def weekly_replay(master: DataFrame, staging: DataFrame, keys=OBSERVATION_KEY) -
     counts and flags are the overall winner's. A key missing from the
     starting master was inserted by the first run that saw it: the run of
     the week of its earliest snapshot time, which saw exactly the key's rows
-    of that week. So the winner per (key, snapshot week) is computed first;
-    per key, the earliest week's winner gives the insert-only columns and
-    the greatest winner gives the counts. Both steps are aggregations with
-    map-side partial aggregation, with no loop over weeks and no window over
-    a key's rows.
+    of that week. So one aggregation finds two rows per key: the greatest
+    version gives the counts, and the greatest one of the earliest week gives the
+    insert-only columns. It drops superseded versions map-side, so staging is
+    shuffled once, with no loop over weeks and no window over a key's rows.
     """
     keys = list(keys)
     rest = [c for c in staging.columns if c not in keys and c != "snapshot_time"]
-    snapshot_week = F.trunc(F.to_date("snapshot_time"), "week")
-    per_week = staging.groupBy(*keys, snapshot_week.alias("_week")).agg(
-        F.max(F.struct("snapshot_time", *rest)).alias("_v")
-    )
-    agg = per_week.groupBy(*keys).agg(
-        F.max("_v").alias("_w"),
-        F.min(F.struct("_week", "_v")).alias("_f"),
+    # Columns after the last insert-only one can't change which values the first run inserted.
+    inserted = rest[: 1 + max(rest.index(c) for c in MASTER_COLUMNS if c not in (*keys, *UPDATABLE_COLUMNS))]
+    # Earlier weeks rank higher, and rows without a snapshot time count as loaded before all others.
+    earliness = F.coalesce(-F.unix_date(F.trunc(F.to_date("snapshot_time"), "week")), F.lit(2**31 - 1))
+    agg = staging.groupBy(*keys).agg(
+        F.max(F.struct("snapshot_time", *rest)).alias("_w"),
+        F.max(F.struct(earliness.alias("_earliness"), "snapshot_time", *inserted)).alias("_f"),
     )
 
     # Counts and flags from the overall winner, the rest from the first run's.
     def pick(c):
         if c in keys:
             return F.col(c)
-        return (F.col("_w." + c) if c in UPDATABLE_COLUMNS else F.col("_f._v." + c)).alias(c)
+        return F.col(("_w." if c in UPDATABLE_COLUMNS else "_f.") + c).alias(c)
 
     winners = agg.select(*[pick(c) for c in MASTER_COLUMNS])
     return merge_winners(master, winners, keys)
