@@ -8,17 +8,18 @@ from velolake.sources.tables import read_table
 ROWS = 5_000_000  # 40 MB of numbers that do not compress
 
 
-def test_no_task_reads_a_whole_table(spark, tmp_path):
+def test_no_task_reads_or_fetches_a_whole_table(spark, tmp_path):
     rows = spark.range(0, ROWS, 1, 1).select(F.xxhash64("id").alias("x"))
     rows.write.option("parquet.block.size", 1 << 22).parquet(f"{tmp_path}/numbers.parquet")
     # As on a table so large that every task gets as much as it may.
-    large = {"spark.sql.files.minPartitionNum": "1"}
+    large = {"spark.sql.files.minPartitionNum": "1", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
     try:
         for key, value in large.items():
             spark.conf.set(key, value)
         numbers = read_table(configure(spark), str(tmp_path), "numbers")
         read = numbers.select(F.spark_partition_id().alias("task")).distinct().count()
+        fetched = numbers.repartition("x").select(F.spark_partition_id().alias("task")).distinct().count()
     finally:
         for key in large:
             spark.conf.unset(key)
-    assert read >= 3
+    assert read >= 3 and fetched >= 3
