@@ -14,8 +14,9 @@ from velolake.operators import merge, utilization
 from velolake.operators.audits import file_layout
 from velolake.operators.contract import with_verdict
 from velolake.operators.stations import clean_stations
+from velolake.operators.versions import newest_versions
 from velolake.plans import jobs
-from velolake.schemas import MASTER_COLUMNS, STAGING_COLUMNS
+from velolake.schemas import MASTER_COLUMNS, STAGING_COLUMNS, UPDATABLE_COLUMNS
 from velolake.session import checkpoint_root, new_run_dir
 from velolake.sources.feed import read_silver_files
 from velolake.sources.tables import Lake
@@ -194,6 +195,22 @@ def test_weekly_merges_keep_files_apart_by_station(spark, sf0001):
     assert sorted((r.event_date, r.rows, r.first_station_id, r.last_station_id) for r in found) == sorted(map(tuple, expected.collect()))
 
 
+def test_a_merge_shuffles_once(spark, sf0001, monkeypatch):
+    """Rows go straight into the ranges in which master keeps them."""
+    lake, merged = jobs.bootstrap_lake(Lake(spark, new_run_dir(spark, "merge")), *(spark.read.parquet(f"{sf0001}/station_{t}.parquet") for t in ("staging", "master"))), []
+    monkeypatch.setattr(Lake, "overwrite_partitions", lambda self, name, rows, **named: merged.append(rows))
+    jobs.merge_master(lake)
+    assert merged[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_weekly_merges_give_the_newest_counts(spark, sf0001):
+    master, staging = (spark.read.parquet(f"{sf0001}/station_{t}.parquet") for t in ("master", "staging"))
+    lake = jobs.bootstrap_lake(Lake(spark, new_run_dir(spark, "weekly")), master=master)
+    jobs.merge_weekly(lake, staging)
+    columns = ["station_id", "timestamp", *UPDATABLE_COLUMNS]
+    assert_same_rows(spark_rows(lake.read("master").select(*columns)), spark_rows(merge.merge_winners(master, newest_versions(staging)).select(*columns)), "counts")
+
+
 def test_silver_records_how_many_entries_it_dropped(spark, tmp_path):
     folder, lake = _folder(), _lake(spark, tmp_path)
     checked = with_verdict(spark.read.parquet(f"{folder}/feed_docs.parquet"), Q.FEED_CONTRACT)

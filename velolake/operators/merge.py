@@ -4,18 +4,20 @@ The upsert mirrors a SQL ``MERGE`` keyed on ``(station_id, timestamp)``:
 only the newest staged version of a key takes part; a matched key takes the
 winner's counts and flags (NULL included) and keeps master's network, name,
 position and uid; an unmatched key is inserted whole; master rows without a
-staged version stay. It is one full outer join of master with the winners,
-so it is a pure function that can be rerun, and rerunning it on its own
-output changes nothing.
+staged version stay. Both tables are brought together by key once, so it is a
+pure function that can be rerun, and rerunning it on its own output changes
+nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.operators.versions import newest_versions
-from velolake.schemas import MASTER_COLUMNS, OBSERVATION_KEY, UPDATABLE_COLUMNS
+from velolake.schemas import MASTER_COLUMNS, OBSERVATION_KEY, STAGING_COLUMNS, UPDATABLE_COLUMNS
 
 
 def _tag(df: DataFrame, prefix: str, flag: str) -> DataFrame:
@@ -49,6 +51,45 @@ def merge_winners(
     return joined.select(*out)
 
 
+def candidates(master: DataFrame, staging: DataFrame) -> DataFrame:
+    """The rows of both tables in one, with ``_staged`` to tell them apart: what :func:`settle` decides on."""
+    kept = master.withColumn("_staged", F.lit(False))
+    return kept.unionByName(staging.withColumn("_staged", F.lit(True)), allowMissingColumns=True)
+
+
+def settle(
+    rows: DataFrame,
+    keys=OBSERVATION_KEY,
+    order_by: str = "snapshot_time",
+    update_cols=UPDATABLE_COLUMNS,
+) -> DataFrame:
+    """The merged rows of :func:`candidates`.
+
+    Rows that lie in ranges of their keys stay where they are, so nothing is
+    shuffled again. ``keys`` may begin with a column that follows from the others.
+    """
+    keys = list(keys)
+    rest = [c for c in STAGING_COLUMNS if c not in keys and c != order_by]
+    # Keys match by plain equality, so a missing one matches nothing in the other table.
+    apart = F.col("_staged") & reduce(Column.__or__, (F.col(k).isNull() for k in keys))
+    of_key = Window.partitionBy(*keys, apart).orderBy("_staged")
+    winner = F.max(F.when(F.col("_staged"), F.struct(order_by, *rest)))
+    decided = rows.withColumns({
+        "_winner": winner.over(of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "_place": F.row_number().over(of_key),
+    })
+    # Master's rows come first, so a staged row in first place has no match there.
+    decided = decided.where("NOT _staged OR _place = 1")
+
+    def value(column: str) -> Column:
+        if column in keys:
+            return F.col(column)
+        taken = F.col("_staged") if column not in update_cols else F.col("_winner").isNotNull()
+        return F.when(taken, F.col(f"_winner.{column}")).otherwise(F.col(column)).alias(column)
+
+    return decided.select(*map(value, MASTER_COLUMNS))
+
+
 def upsert(
     master: DataFrame,
     staging: DataFrame,
@@ -57,8 +98,7 @@ def upsert(
     update_cols=UPDATABLE_COLUMNS,
 ) -> DataFrame:
     """The whole new master after merging the newest staged versions."""
-    winners = newest_versions(staging, keys, order_by)
-    return merge_winners(master, winners, keys, update_cols)
+    return settle(candidates(master, staging), keys, order_by, update_cols)
 
 
 def _key_presence(master: DataFrame, staging: DataFrame, keys) -> DataFrame:
