@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from velolake.session import configure
+from velolake.session import FIRST_PARTITIONS, configure
 from velolake.sources.tables import read_table
 
 ROWS = 5_000_000  # 40 MB of numbers that do not compress
@@ -23,3 +23,17 @@ def test_no_task_reads_or_fetches_a_whole_table(spark, tmp_path):
         for key in large:
             spark.conf.unset(key)
     assert read >= 3 and fetched >= 3
+
+
+def test_few_shuffle_partitions_do_not_make_large_tasks(spark):
+    changed = {"spark.sql.shuffle.partitions": "2", FIRST_PARTITIONS: "2", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {key: spark.conf.get(key, None) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        numbers = configure(spark).range(0, ROWS, 1, 4).select(F.xxhash64("id").alias("x"))
+        fetched = numbers.repartition("x").select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert fetched >= 3
