@@ -16,7 +16,7 @@ from velolake.operators.contract import with_verdict
 from velolake.operators.stations import clean_stations
 from velolake.operators.versions import newest_versions
 from velolake.plans import jobs
-from velolake.schemas import MASTER_COLUMNS, STAGING_COLUMNS, UPDATABLE_COLUMNS
+from velolake.schemas import MASTER_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA, UPDATABLE_COLUMNS
 from velolake.session import checkpoint_root, new_run_dir
 from velolake.sources.feed import read_silver_files
 from velolake.sources.tables import Lake
@@ -89,6 +89,24 @@ def test_merge_rewrites_only_affected_dates(spark, tmp_path):
     assert_same_rows(spark_rows(lake.read("master").select(*MASTER_COLUMNS)), spark_rows(expected), "master")
 
 
+def test_merge_deals_one_date_into_many_ranges(spark, tmp_path):
+    values = {"timestamp": "timestamp'2025-03-01 10:00:00'", "snapshot_time": "timestamp'2025-03-01 11:00:00'", "station_id": "cast(id as string)"}
+    staged = spark.range(3000).selectExpr(*(f"{values.get(f.name, 'null')} AS {f.name}" for f in STAGING_SCHEMA.fields))
+    lake = jobs.bootstrap_lake(Lake(spark, str(tmp_path)), staged)
+    # Tasks as full as on a large table, where ranges are not put together.
+    full = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64b", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    before = {key: spark.conf.get(key) for key in full}
+    try:
+        for key, value in full.items():
+            spark.conf.set(key, value)
+        jobs.merge_master(lake)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert lake.read("master").count() == 3000
+    assert len(glob.glob(f"{tmp_path}/master/event_date=2025-03-01/*.parquet")) > 200
+
+
 def test_history_rerun_replaces_its_own_output(spark, tmp_path):
     lake = _lake(spark, tmp_path)
     checked = with_verdict(spark.read.parquet(f"{_folder()}/feed_docs.parquet"), Q.FEED_CONTRACT)
