@@ -22,7 +22,7 @@ def test_no_task_reads_or_fetches_a_whole_table(spark, tmp_path):
     finally:
         for key in large:
             spark.conf.unset(key)
-    assert read >= 3 and fetched >= 3
+    assert read >= 8 and fetched >= 5
 
 
 def test_few_shuffle_partitions_do_not_make_large_tasks(spark):
