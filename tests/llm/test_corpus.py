@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from velolake.llm import cleaning, language, packing, quality_model, quality_rul
 from velolake.llm.near_duplicates import near_duplicate_groups
 from velolake.llm.repeated_bytes import remove_repeated_bytes
 from velolake.llm.repeated_words import remove_repeated_words
+from velolake.llm.texts import covered
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, block string, score string, n_chars long"
@@ -217,3 +219,14 @@ def test_cleaning_steps_keep_columns_with_clashing_names(docs):
     assert cut.columns == docs.columns and cut.where("block != 'b' OR score != 's' OR n_chars != length(text)").isEmpty()
     kept = cleaning.keep_first_of_groups(docs)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 4
+
+
+def test_covered_units_take_few_bytes_each():
+    tracemalloc.start()
+    try:
+        found = covered(np.array([5, 20, 999_990]), 50, 1_000_000)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.flatnonzero(found).tolist() == [*range(5, 70), *range(999_990, 1_000_000)]
+    assert most < 4_000_000

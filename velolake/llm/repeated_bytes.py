@@ -23,12 +23,14 @@ from pyspark.sql import types as T
 from velolake.llm.blocks import ANSWERS, Keys, answered, by_doc_id, in_blocks, mark_crowded, mark_shared
 from velolake.llm.repeated_words import least_within
 from velolake.llm.suffixes import common_prefixes, sorted_suffixes
-from velolake.llm.texts import Texts, covered, mixed
+from velolake.llm.texts import Texts, mixed, spread
 
 PART = 24
 LONGEST_SEGMENT = 200
 #: Bytes whose hashes are held at a time.
 STRETCH = 1 << 19
+#: Segments whose strings are marked at a time.
+MARKED = 1 << 12
 #: Shards of segments for each block.
 SHARDS = 4
 #: A part with more distinct segments than this is crowded.
@@ -52,8 +54,9 @@ class _Segments:
         self.texts = texts = Texts(column.chunk(0) if column.num_chunks == 1 else column.combine_chunks())
         at_each = np.ndarray(len(texts.data) + 1, "<u8", texts.padded, strides=(1,))
         strings = np.diff(texts.offsets) - length + 1
-        whole = np.zeros(len(texts.data), bool)
-        whole[_ragged(texts.offsets[:-1][strings > 0], strings[strings > 0])] = True
+        whole = np.ones(len(texts.data), bool)
+        cut_off = np.minimum(np.diff(texts.offsets), length - 1)
+        whole[_ragged(texts.offsets[1:] - cut_off, cut_off)] = False
         first = np.zeros(len(texts.data), bool)
         first[texts.offsets[:-1][strings > 0]] = True
         starts, parts = [], []
@@ -112,12 +115,14 @@ class _Strings:
         np.minimum.at(least, strings.which, rank)
         return rank > least[strings.which]
 
-    def gone(self, marks: np.ndarray) -> np.ndarray:
-        """Where strings start that go, by the marks of the strings of the distinct contents."""
-        segments, same = self.segments, self.contents.which
-        counts, begins = segments.counts[self.which], np.cumsum(self.counts) - self.counts
-        later = segments.rank[self.which] > segments.rank[self.first][same]
-        return _ragged(segments.starts[self.which], counts)[marks[_ragged(begins[same], counts)] | np.repeat(later, counts)]
+    def mark_gone(self, marks: np.ndarray, gone: np.ndarray) -> None:
+        """Marks in ``gone`` where strings start that go, by the marks of the strings of the distinct contents."""
+        segments, begins = self.segments, np.cumsum(self.counts) - self.counts
+        for a in range(0, len(self.which), MARKED):
+            which, same = self.which[a : a + MARKED], self.contents.which[a : a + MARKED]
+            counts = segments.counts[which]
+            later = segments.rank[which] > segments.rank[self.first[same]]
+            gone[_ragged(segments.starts[which], counts)[marks[_ragged(begins[same], counts)] | np.repeat(later, counts)]] = True
 
 
 def _repeated(segments: _Segments, blocks: int, answers: pa.Table) -> tuple[_Strings, _Strings]:
@@ -197,18 +202,21 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, whole_characters: b
         strings = crowded.hashes(SHARDS * blocks)
         in_segment = whole.contents.marked(_of_level(answers, IN_SEGMENT), whole.counts)
         by_hash = strings.marked(_of_level(answers, BY_HASH))[strings.which] | crowded.later(strings)
-        gone = covered(np.concatenate([whole.gone(in_segment), crowded.gone(by_hash)]), length, len(data))
-        if whole_characters and len(data):
-            characters = np.flatnonzero((data & 0xC0) != 0x80)
-            gone = np.repeat(np.logical_or.reduceat(gone, characters), np.diff(np.append(characters, len(data))))
+        gone = np.zeros(len(data), bool)
+        whole.mark_gone(in_segment, gone)
+        crowded.mark_gone(by_hash, gone)
+        gone = spread(gone, length)
+        if whole_characters:
+            fill_characters(gone, data)
         starts_run = gone.copy()
         starts_run[1:] &= ~gone[:-1]
         begin = texts.offsets[:-1][np.diff(texts.offsets) > 0]
         starts_run[begin] = gone[begin]
-        ends = np.concatenate([[0], np.cumsum(~gone)])[texts.offsets]
+        removed = texts.per_text(gone)
+        ends = texts.offsets - np.concatenate([[0], np.cumsum(removed)])
         kept = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])]).cast(pa.binary())
         out = segments.table.drop_columns("block")
-        for name, column in zip(added, (kept, np.diff(texts.offsets), texts.per_text(gone), texts.per_text(starts_run)), strict=True):
+        for name, column in zip(added, (kept, np.diff(texts.offsets), removed, texts.per_text(starts_run)), strict=True):
             out = out.append_column(name, pa.array(column))
         return out
 
@@ -219,6 +227,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, whole_characters: b
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(remove, T.StructType([*clear.schema, *fields]))
 
 
+def fill_characters(gone: np.ndarray, data: np.ndarray) -> None:
+    """Marks all bytes of every character that has a marked one."""
+    inside = (data[1:] & 0xC0) == 0x80
+    for one, other in ((gone[:-1], gone[1:]), (gone[1:], gone[:-1])):
+        while (more := inside & other & ~one).any():
+            one |= more
+
+
 def copies_of_earlier(text: bytes, counts: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
     """Marks the strings of each segment that a segment of a smaller owner also has.
 

@@ -42,7 +42,8 @@ class Texts:
 
     def per_text(self, marks: np.ndarray) -> np.ndarray:
         """How many marked bytes each text has."""
-        total = np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])
+        total = np.zeros(len(marks) + 1, np.int64)
+        np.cumsum(marks, out=total[1:])
         return np.diff(total[self.offsets])
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,10 +111,19 @@ def window_hashes(units: np.ndarray, length: int) -> np.ndarray:
 
 def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
     """Marks the units that lie in a window of ``length`` from any of the starts."""
-    edge = np.zeros(total + 1, np.int64)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, np.minimum(starts + length, total), -1)
-    return np.cumsum(edge[:-1]) > 0
+    out = np.zeros(total, bool)
+    out[starts] = True
+    return spread(out, length)
+
+
+def spread(starts: np.ndarray, length: int) -> np.ndarray:
+    """The same for starts that are marked, in place and with a byte for each unit."""
+    size = 1
+    while size < length:
+        step = min(size, length - size)
+        starts[step:] |= starts[:-step]
+        size += step
+    return starts
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
