@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from velolake.llm import cleaning, language, packing, quality_model, quality_rules, repeated_bytes, token_files, vector_search, word_bpe
+from velolake.llm import cleaning, language, packing, pieces, quality_model, quality_rules, repeated_bytes, token_files, vector_search, word_bpe
 from velolake.llm.near_duplicates import near_duplicate_groups
 from velolake.llm.repeated_bytes import remove_repeated_bytes
 from velolake.llm.repeated_words import remove_repeated_words
-from velolake.llm.texts import covered
+from velolake.llm.texts import Texts, covered
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, block string, score string, n_chars long"
@@ -221,6 +221,20 @@ def test_cleaning_steps_keep_columns_with_clashing_names(docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 4
 
 
+def test_full_memory_keeps_pieces_that_came_again(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 0)
+    asked = []
+
+    def lengths(new):
+        asked.append(new)
+        return [[len(p)] for p in new]
+
+    encoder = pieces.PieceEncoder(lengths)
+    found = [encoder.encode(Texts(pa.array([text])))[0].tolist() for text in ("one three", "one seven", "one eleven")]
+    assert found == [[3, 6], [3, 6], [3, 7]]
+    assert asked == [["one", " three"], [" seven"], [" eleven"]]
+
+
 def test_covered_units_take_few_bytes_each():
     tracemalloc.start()
     try:

@@ -9,6 +9,7 @@ those of its pieces in order, and each distinct piece is encoded only once.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ IS_LETTER = np.zeros(256, bool)
 IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
 IS_PUNCTUATION = np.zeros(256, bool)
 IS_PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
-#: Bytes of pieces and their tokens that a Python worker remembers before it starts afresh, and what each entry takes besides.
+#: Bytes of pieces and their tokens after which a Python worker keeps only pieces that came again, and what each entry takes besides.
 REMEMBERED_BYTES = 64 << 20
 ENTRY_BYTES = 200
 
@@ -50,7 +51,7 @@ def distinct_pieces(texts: Texts, whole: Sequence[bytes] = ()) -> tuple[np.ndarr
     ends = np.append(starts, len(data))
     pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
     coded = pieces.dictionary_encode()
-    return coded.indices.to_numpy(), coded.dictionary.to_pylist(), np.searchsorted(starts, texts.offsets)
+    return coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist(), np.searchsorted(starts, texts.offsets)
 
 
 class PieceEncoder:
@@ -66,12 +67,15 @@ class PieceEncoder:
         """All ids in order (unsigned 32-bit), and where each text's ids begin and the last ends."""
         codes, pieces, begin = distinct_pieces(texts, self.whole)
         if self.known_bytes > REMEMBERED_BYTES:
-            self.known.clear()
-            self.known_bytes = 0
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
+            self.known_bytes = sum(len(p) + len(ids) + ENTRY_BYTES for p, ids in self.known.items())
         new = [p for p in pieces if p not in self.known]
-        for piece, ids in zip(new, self.encode_new(new), strict=True):
-            self.known[piece] = found = np.array(ids, "<u4").tobytes()
-            self.known_bytes += len(piece) + len(found) + ENTRY_BYTES
+        found = self.encode_new(new)
+        packed, begin_new = np.fromiter(chain.from_iterable(found), "<u4").tobytes(), 0
+        for piece, ids in zip(new, found, strict=True):
+            end = begin_new + 4 * len(ids)
+            self.known[piece], begin_new = packed[begin_new:end], end
+        self.known_bytes += len(packed) + sum(map(len, new)) + ENTRY_BYTES * len(new)
         packed = [self.known[p] for p in pieces]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         table = np.frombuffer(b"".join(packed), "<u4")
