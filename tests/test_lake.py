@@ -198,6 +198,15 @@ def test_bodies_are_not_shuffled(spark, tmp_path):
     assert "Exchange" not in lake._laid_out("bronze", docs, "a")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_checked_documents_are_read_a_few_at_a_time(spark):
+    # Bodies made up for the test: 190 KB each that hardly compress, all in one task.
+    body = "array_join(transform(sequence(1, 3000), i -> sha2(concat(id, '-', i), 256)), '') AS body"
+    docs = spark.range(0, 100, 1, 1).selectExpr("'a' AS source", "cast(id AS string) AS snapshot_name", "timestamp'2025-03-01 10:00:00' AS fetched_at", body)
+    with jobs.checked_documents(docs, Q.FEED_CONTRACT) as checked:
+        per_task = checked.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert per_task[0] == 100 and per_task[1] <= 50
+
+
 def test_weekly_merges_keep_files_apart_by_station(spark, sf0001):
     """Many small ranges, so that dates are spread over several files."""
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
