@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from velolake.llm.pieces import PieceEncoder
@@ -45,13 +46,16 @@ def special_tokens(tokenizer_json: str) -> list[str]:
 
 def byte_symbols(words: list[str]) -> list[str]:
     """The words, which hold no newline, in the printable characters that byte-level vocabularies use for bytes."""
-    return "\n".join(words).encode().decode("latin-1").translate(_SYMBOLS).split("\n") if words else []
+    return _SYMBOLS[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le").split("\n") if words else []
 
 
 # Printable Latin-1 characters stand for themselves, all other bytes in order for the characters from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_SYMBOLS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE) if b != 0x0A}
 _BYTES = {0x100 + i: b for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+# The character for each byte, in UTF-16; the newline between words stays.
+_SYMBOLS = np.arange(256, dtype="<u2")
+_SYMBOLS[[*_BYTES.values()]] = [*_BYTES]
+_SYMBOLS[0x0A] = 0x0A
 
 
 def token_bytes(token: str) -> bytes:
