@@ -37,3 +37,12 @@ def test_few_shuffle_partitions_do_not_make_large_tasks(spark):
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     assert fetched >= 3
+
+
+def test_larger_tables_are_dealt_into_more_partitions(spark):
+    before = spark.conf.get(FIRST_PARTITIONS)
+    try:
+        found = [int(configure(spark, size).conf.get(FIRST_PARTITIONS)) for size in (1 << 20, 1 << 30, 6 << 30)]
+    finally:
+        spark.conf.set(FIRST_PARTITIONS, before)
+    assert found == [int(before), 512, 3072]

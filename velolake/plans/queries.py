@@ -27,7 +27,7 @@ from velolake.operators.versions import newest_versions
 from velolake.plans import jobs
 from velolake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, MASTER_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
 from velolake.session import configure, new_run_dir
-from velolake.sources.tables import Lake, read_table
+from velolake.sources.tables import Lake, read_table, table_bytes
 from velolake.streaming import jobs as streams
 from velolake.streaming import silences
 
@@ -43,8 +43,9 @@ FORECAST_FROM = dt.datetime(2025, 3, 3)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    configure(spark)
-    return read_table(spark, folder, name)
+    table = read_table(configure(spark), folder, name)
+    configure(spark, table_bytes(spark, folder, name))
+    return table
 
 
 def _run_lake(spark: SparkSession, name: str) -> Lake:
