@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from velolake.session import FIRST_PARTITIONS, configure
-from velolake.sources.tables import read_table
+from velolake.sources.tables import read_table, short_ranges
 
 ROWS = 5_000_000  # 40 MB of numbers that do not compress
 
@@ -39,6 +39,20 @@ def test_few_shuffle_partitions_do_not_make_large_tasks(spark):
     assert fetched >= 3
 
 
+def test_tasks_fetch_less_of_rows_in_ranges(spark):
+    whole = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = spark.conf.get(whole)
+    numbers = configure(spark).range(0, ROWS, 1, 4).select(F.xxhash64("id").alias("x"))
+    try:
+        spark.conf.set(whole, "false")
+        by_hash = numbers.repartition("x").select(F.spark_partition_id().alias("task")).distinct().count()
+        with short_ranges(spark):
+            in_ranges = numbers.repartitionByRange("x").select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set(whole, before)
+    assert in_ranges > 1.5 * by_hash
+
+
 def test_larger_tables_are_dealt_into_more_partitions(spark):
     before = spark.conf.get(FIRST_PARTITIONS)
     try:
